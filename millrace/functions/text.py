@@ -21,14 +21,12 @@ def replace_invalid_utf8(c: Column, replacement: str = "^") -> Column:
 def truncate_utf8_bytes(c: Column, max_bytes: int) -> Column:
     """Keep at most ``max_bytes`` UTF-8 bytes, never half a character.
 
-    Cutting the encoded bytes can split the last character; decoding the cut
-    bytes marks that split as U+FFFD, which is then dropped.  Text that fits is
-    returned as it is.
+    The raw bytes are cut; a character split by the cut shows up as an invalid
+    tail, which ``make_valid_utf8`` turns into U+FFFD and which is then
+    dropped.  Text that fits is returned as it is.
     """
-    raw = F.encode(c, "UTF-8")
-    cut = F.decode(F.substring(raw, 1, max_bytes), "UTF-8")
-    # A split multi-byte tail decodes to one or more U+FFFD at the very end.
-    cut = F.regexp_replace(cut, "�+$", "")
+    cut = F.substring(c.cast("binary"), 1, max_bytes).cast("string")
+    cut = F.regexp_replace(F.make_valid_utf8(cut), "\uFFFD+$", "")
     return F.when(F.octet_length(c) <= max_bytes, c).otherwise(cut)
 
 
