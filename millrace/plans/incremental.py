@@ -179,8 +179,10 @@ def published_versions(spark: SparkSession, table_base: str) -> list[int]:
 
 # SQL statements of the same results over the tables as views.
 
-_NOTE_SQL = ("CASE WHEN note IS NULL THEN NULL ELSE rtrim(decode(CASE WHEN octet_length(note) <= 256 "
-             "THEN encode(note) ELSE encode(note)[1:256] END), ' ') END")
+# Longest character prefix of at most 256 UTF-8 bytes, then trailing blanks removed.
+_NOTE_SQL = ("CASE WHEN note IS NULL THEN NULL WHEN strlen(note) <= 256 THEN rtrim(note, ' ') "
+             "ELSE rtrim(left(note, (SELECT max(k) FROM range(0, 257) t(k) "
+             "WHERE strlen(left(note, k::BIGINT)) <= 256)::BIGINT), ' ') END")
 
 MISSED_LATE_ROWS_SQL = """
 SELECT s.id, s.created_at, s.updated_at FROM app_records s

@@ -7,13 +7,8 @@ from millrace.operators import incremental as inc
 from millrace.plans import incremental as plans
 from tests.oracle import assert_same, duck_connection
 
-_NOTE = ("CASE WHEN note IS NULL THEN NULL WHEN strlen(note) <= 256 THEN rtrim(note, ' ') "
-         "ELSE rtrim(left(note, (SELECT max(k) FROM range(0, 257) t(k) "
-         "WHERE strlen(left(note, k::BIGINT)) <= 256)::BIGINT), ' ') END")
-
-
 def _sql(sql):
-    return sql.replace(plans._NOTE_SQL, _NOTE)
+    return sql
 
 
 CASES = [
