@@ -40,12 +40,13 @@ def build_session(master: str | None = None, app_name: str = "millrace",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``; jobs never fall back to
-    a machine-local folder, because other executors could not read it.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``); jobs never fall back to a machine-local
+    folder, because other executors could not read it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that cut lineage or stage "
@@ -53,6 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
+    """Use the session's checkpoint folder, or ``default`` where none is set."""
+    path = spark.sparkContext.getCheckpointDir() or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        spark.sparkContext.setCheckpointDir(default)
+        path = spark.sparkContext.getCheckpointDir()
+    return path
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared directory for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")

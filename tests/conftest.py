@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from millrace.session import build_session
+from millrace.session import build_session, ensure_checkpoint_dir
 
 
 def _data_root() -> str:
@@ -23,10 +23,7 @@ def spark():
     spark = build_session(master="local[4]", app_name="millrace-tests", shuffle_partitions=4,
                           extra={"spark.driver.memory": "4g"})
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="millrace-tests-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="millrace-tests-"))
     yield spark
 
 
