@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,26 @@ def desc_nulls_last(c: Column) -> list[Column]:
 def desc_ts_nulls_last(c: Column) -> list[Column]:
     """Sort-key parts ordering a timestamp ``c`` descending, nulls last."""
     return [c.isNull(), -F.unix_micros(c.cast("timestamp"))]
+
+
+def assign_sequence_ids(df: DataFrame, order_cols: list[str], start: int, name: str) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (a unique key).
+
+    No global window: rows are range-partitioned and sorted by the key, each
+    partition numbers its rows locally, and per-partition row counts (one small
+    row per partition) give each partition its offset.  The numbered rows are
+    checkpointed so that a recomputation after a lost executor cannot number
+    them differently.
+    """
+    tagged = (df.sort(*order_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    # One row per partition: a size bound that does not grow with the rows.
+    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    return numbered.withColumn(name, (F.lit(start) + F.col("_off") + F.col("_pos")).cast("bigint")) \
+        .drop("_pid", "_pos", "_off")
