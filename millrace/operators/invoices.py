@@ -224,3 +224,22 @@ def merge_mart(mart: DataFrame, batch: DataFrame, discounts: DataFrame) -> DataF
     replaced_ids = fresh.select(F.col("id").alias("_rid"))
     kept = mart.join(replaced_ids, mart["id"] == replaced_ids["_rid"], "left_anti")
     return kept.unionByName(invoice_mart(fresh, discounts)).select(*MART_COLUMNS)
+
+
+def mart_rows_with_version(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Mart rows plus the version keys of the invoice row they came from.
+
+    ``_rv`` is the raw resource_version and ``_synced`` the sync time; the
+    current mart keeps, per id, the rows of the greatest ``(_rv, _synced)``.
+    Works on a streaming ``invoices`` joined to a static ``discounts``.
+    """
+    inv = invoices.withColumn("_rv", F.col("resource_version")).withColumn("_synced", F.col("_fivetran_synced"))
+    inv = star_except(inv, CONNECTOR_COLUMNS)
+    return attach_coupons(inv, discounts).select(*mart_projection(), "_rv", "_synced")
+
+
+def current_mart(log: DataFrame) -> DataFrame:
+    """The mart from a log of versioned mart rows: the latest version of each invoice."""
+    key = F.struct("_rv", "_synced")
+    latest = log.groupBy("id").agg(F.max(key).alias("_latest"))
+    return (log.join(latest, "id").where(key == F.col("_latest")).select(*MART_COLUMNS))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file URI as Spark reports it, with %XX escapes decoded ('+' stays '+')."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scan_xml_documents(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Each file under ``path`` as one ``(file_path, content, arrived_at)`` row.
 
@@ -16,7 +21,7 @@ def scan_xml_documents(spark: SparkSession, path: str, pattern: str | None = Non
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.text(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"),
+    return df.select(decoded_path(F.col("_metadata.file_path")).alias("file_path"),
                      F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
 

@@ -75,3 +75,80 @@ def materialize_table(df: DataFrame, schema: str, name: str) -> str:
     full = f"`{schema}`.`{name}`"
     df.write.mode("overwrite").format("parquet").saveAsTable(full)
     return full
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def committed_children(spark: SparkSession, base: str, prefix: str,
+                       marker: str = "_SUCCESS") -> list[tuple[int, str]]:
+    """``(n, path)`` of the ``<prefix>=<n>`` folders under ``base`` holding ``marker``."""
+    fs, p, jvm = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix + "="):
+            try:
+                n = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
+                out.append((n, st.getPath().toString()))
+    return sorted(out)
+
+
+def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Write ``df`` as ``<base>/batch=<id>`` unless that batch is already committed.
+
+    Used from ``foreachBatch``: a micro-batch replayed after a failure finds its
+    folder complete and writes nothing, so each batch lands exactly once.
+    """
+    path = f"{base.rstrip('/')}/batch={batch_id}"
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    df.write.format(fmt).mode("overwrite").save(path)
+    return True
+
+
+def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet") -> DataFrame:
+    """All committed batch folders under ``base`` as one DataFrame (empty if none)."""
+    paths = [p for _, p in committed_children(spark, base, "batch")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(paths)
+
+
+def write_tables_version(tables: dict[str, DataFrame], base: str, n: int | None = None) -> str | None:
+    """Publish several tables together as ``<base>/version=<n>/<table>``.
+
+    The version counts only once its commit marker exists, written after every
+    table, so readers see all tables of a version or none.  With an explicit
+    ``n`` an already committed version is left alone (``None`` is returned).
+    """
+    spark = next(iter(tables.values())).sparkSession
+    done = committed_children(spark, base, "version", COMMIT_MARKER)
+    if n is None:
+        n = done[-1][0] + 1 if done else 0
+    elif any(v == n for v, _ in done):
+        return None
+    path = f"{base.rstrip('/')}/version={n}"
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    _touch(spark, f"{path}/{COMMIT_MARKER}")
+    return path
+
+
+def read_tables_version(spark: SparkSession, base: str, names: list[str]) -> tuple[int, dict[str, DataFrame]] | None:
+    """The newest committed version's tables, or ``None`` when there is none."""
+    done = committed_children(spark, base, "version", COMMIT_MARKER)
+    if not done:
+        return None
+    n, path = done[-1]
+    return n, {name: spark.read.parquet(f"{path}/{name}") for name in names}
