@@ -207,3 +207,9 @@ WITH f AS (
 )
 SELECT *, reason IS NOT NULL AS quarantined FROM r
 """
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Learned prediction of each day's recurring revenue, scored on held-out days."""
+    from millrace.operators.forecast import revenue_forecast as forecast
+    return forecast(_charges(spark, root))

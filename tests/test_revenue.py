@@ -85,3 +85,13 @@ def test_approx_customers_within_bounds(spark, data_root):
             assert got[d] == n
         else:
             assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_forecast_beats_fixed_rule_and_last_week_on_held_out_days(spark, data_root):
+    from millrace.operators.forecast import holdout_errors
+    f = plans.revenue_forecast(spark, f"{data_root}/sf0.01")
+    e = holdout_errors(f).first()
+    assert e.days >= 30
+    assert e.model_mae < e.fixed_rule_mae
+    assert e.model_mae < e.last_week_mae
+    assert f.where(~F.col("holdout")).count() > f.where(F.col("holdout")).count()
