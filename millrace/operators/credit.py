@@ -164,8 +164,11 @@ def parse_reports(files: DataFrame) -> DataFrame:
     well-formed once wrapped).  Each file is judged alone.
     """
     doc = F.from_xml(wrapped_report(F.col("content")), report_schema(), XML_OPTIONS)
+    # The document comes out of a generator so that later filters on it stay
+    # above the parse: pushed below a projection they would parse every file
+    # a second time.
     return (files.withColumn("report_id", report_id(F.col("file_path")))
-            .withColumn("doc", doc)
+            .select("*", F.explode(F.array(doc)).alias("doc"))
             .withColumn("parsed", F.col(f"doc.{CORRUPT}").isNull()))
 
 

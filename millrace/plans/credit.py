@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import credit as cr
 from millrace.sources.reports import sink_report_json
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread
 
 AS_OF = "2025-01-01"
 # Percentiles reported for the risk score.
@@ -15,7 +15,7 @@ RISK_PERCENTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return cr.parse_reports(read_table(spark, root, "report_files"))
+    return cr.parse_reports(spread(read_table(spark, root, "report_files")))
 
 
 def credit_report_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -108,14 +108,25 @@ def _content_groups(files: DataFrame) -> DataFrame:
                                                    F.octet_length("content").cast("string")))
 
 
+def _file_keys(files: DataFrame, *extra: str) -> DataFrame:
+    """``(file_path, arrived_at, _digest, *extra)`` per file, checkpointed.
+
+    The documents are hashed (and parsed, when asked) once; the grouping and
+    the join back read the small checkpointed keys, and the join is a plain
+    shuffle join that adaptive execution splits when one content is very
+    common.
+    """
+    keyed = _content_groups(files).select("file_path", "arrived_at", "_digest", *extra)
+    return keyed.checkpoint(eager=True)
+
+
 def duplicate_report_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Files delivered more than once with identical content.
 
-    Content is compared through its digest, so only 70-byte keys cross the
+    Content is compared through its digest, so only short keys cross the
     shuffle, not the documents.
     """
-    files = _content_groups(read_table(spark, root, "report_files").select("file_path", "arrived_at", "content"))
-    keyed = files.select("file_path", "arrived_at", "_digest")
+    keyed = _file_keys(read_table(spark, root, "report_files"))
     groups = (keyed.groupBy("_digest")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min_by("file_path", F.struct("arrived_at", "file_path")).alias("first_path"))
@@ -127,10 +138,10 @@ def duplicate_report_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def report_intake_daily(spark: SparkSession, root: str) -> DataFrame:
     """Files per UTC arrival date: parsed, rejected, repeats and distinct contents."""
-    parsed = _content_groups(_parsed(spark, root)).select("file_path", "arrived_at", "_digest", "parsed")
-    first_seen = (parsed.groupBy("_digest")
+    keyed = _file_keys(_parsed(spark, root), "parsed")
+    first_seen = (keyed.groupBy("_digest")
                   .agg(F.min(F.struct("arrived_at", "file_path")).alias("_first")))
-    judged = parsed.join(first_seen, "_digest").withColumn(
+    judged = keyed.join(first_seen, "_digest").withColumn(
         "_repeat", F.struct("arrived_at", "file_path") > F.col("_first"))
     return (judged.groupBy(F.to_date("arrived_at").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("files"),

@@ -156,3 +156,94 @@ def test_decode_codes(spark):
     assert [(r.tradeline_no, r.account_type, r.industry_code, r.industry_name, r.pay_status, r.pay_status_name)
             for r in rows] == [(1, "Revolving", "BC", "Bank Card", "4", "120+ Days Late"),
                                (2, None, "ZZ", None, None, None)]
+
+
+def _rows(root):
+    return [(p, c, a) for p, c, a in _files(root)]
+
+
+def test_intake_daily_matches_plain_count(spark, folder):
+    root, parsed = folder
+    files = sorted(_rows(root), key=lambda r: (r[2], r[0]))
+    seen, want = set(), {}
+    for p, c, a in files:
+        d = want.setdefault(a.date(), {"files": 0, "rejected": 0, "repeats": 0, "contents": set()})
+        d["files"] += 1
+        d["rejected"] += parsed[p] is None
+        d["repeats"] += c in seen
+        d["contents"].add(c)
+        seen.add(c)
+    got = {r.arrival_date: r for r in plans.report_intake_daily(spark, root).collect()}
+    assert set(got) == set(want)
+    for day, w in want.items():
+        g = got[day]
+        assert (g.files, g.rejected, g.parsed, g.repeats, g.distinct_contents) == \
+            (w["files"], w["rejected"], w["files"] - w["rejected"], w["repeats"], len(w["contents"]))
+
+
+def test_risk_bands_and_quantiles(spark, folder):
+    import math
+    root, parsed = folder
+    scores, bands = [], {}
+    for p, doc in parsed.items():
+        if doc is None:
+            continue
+        s = xo.borrower(doc)["risk_score"]
+        snap = xo.snapshot(doc)
+        band = None if s is None else 50 * math.floor(s / 50)
+        b = bands.setdefault(band, {"n": 0, "open": [], "derog": []})
+        b["n"] += 1
+        if snap["open_account_pct"] is not None:
+            b["open"].append(snap["open_account_pct"])
+        if snap["deragatory_account_pct"] is not None:
+            b["derog"].append(snap["deragatory_account_pct"])
+        if s is not None:
+            scores.append(s)
+    got = {r.band_start: r for r in plans.risk_score_bands(spark, root).collect()}
+    assert set(got) == set(bands)
+    for k, b in bands.items():
+        g = got[k]
+        assert g.reports == b["n"]
+        mean = (lambda xs: sum(xs) / len(xs) if xs else None)
+        for have, want in ((g.avg_open_account_pct, mean(b["open"])), (g.avg_deragatory_account_pct, mean(b["derog"]))):
+            assert (have is None and want is None) or abs(have - want) < 1e-9
+    q = {r.percentile: r.risk_score for r in plans.risk_score_quantiles(spark, root).collect()}
+    scores.sort()
+    n = len(scores)
+    for p, v in q.items():
+        ranks = [i + 1 for i, s in enumerate(scores) if s == v]
+        target = math.ceil(p * n)
+        assert any(abs(r - target) <= 0.01 * n + 1e-9 for r in ranks) or n == 0
+
+
+def test_portfolio_totals_and_codes(spark, folder):
+    root, parsed = folder
+    want = {}
+    for p, doc in parsed.items():
+        if doc is None:
+            continue
+        for feature, counts in xo.label_counts(doc).items():
+            for label, n in counts.items():
+                w = want.setdefault((feature, label), [0, 0])
+                w[0] += 1
+                w[1] += n
+    got = {(r.feature, r.label): [r.reports, r.occurrences]
+           for r in plans.portfolio_label_totals(spark, root).collect()}
+    assert got == want
+    decoded = plans.decode_tradeline_codes(spark, root).collect()
+    n_parts = sum(len(xo.path(doc, "TrueLinkCreditReportType", "TradeLinePartition"))
+                  for doc in parsed.values() if doc is not None)
+    assert len(decoded) == n_parts
+    for r in decoded:
+        assert (r.industry_name is None) == (r.industry_code not in cr.INDUSTRY_NAMES)
+        assert (r.pay_status_name is None) == (r.pay_status not in cr.PAY_STATUS_NAMES)
+
+
+def test_flatten_and_sections(spark, sf001):
+    flat = plans.flatten_reports(spark, sf001)
+    assert "Borrower_Birth_date" in flat.columns and "Snapshot_TotalAccounts" in flat.columns
+    assert dict(flat.dtypes)["SB168Frozen"].startswith("struct")
+    sections = plans.report_fields_by_section(spark, sf001)
+    assert {"Snapshot", "Borrower", "Sources"} <= set(sections.columns)
+    row = sections.select("Snapshot.TotalAccounts", "Borrower.Birth_date").first()
+    assert row is not None
