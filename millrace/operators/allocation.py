@@ -13,9 +13,18 @@ and a lost executor never repeats earlier rounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+
+# Rounds between checkpoints of the remaining candidates; in between, each
+# round only adds an anti-join against its own (checkpointed) refusals.
+CHECKPOINT_EVERY = 4
+
 
 class AllocationDidNotConverge(RuntimeError):
     pass
@@ -46,22 +55,26 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
 
     by_member = Window.partitionBy("member_id").orderBy(pref.asc())
     by_title = Window.partitionBy("dvd_id").orderBy(F.col("priority").asc())
-    refused = cand.select("member_id", "dvd_id").limit(0)
-    for _ in range(max_rounds):
-        active = cand.join(refused, ["member_id", "dvd_id"], "left_anti")
+    active = cand
+    for round_no in range(1, max_rounds + 1):
+        # Each member proposes to their best titles that have not refused them.
         proposals = (active.withColumn("_m", F.row_number().over(by_member))
                      .where(F.col("_m") <= max_allowance)
                      .where(F.col("_m") <= F.col("allowance"))
                      .drop("_m"))
+        # Each title holds its best proposers up to its stock.
         held = (proposals.withColumn("_t", F.row_number().over(by_title))
                 .where(F.col("_t") <= max_stock)
                 .where(F.col("_t") <= F.col("stock"))
                 .drop("_t"))
-        new_refusals = (proposals.join(held.select("member_id", "dvd_id"), ["member_id", "dvd_id"], "left_anti")
-                        .select("member_id", "dvd_id")).checkpoint(eager=True)
-        if new_refusals.isEmpty():
+        refused = (proposals.join(held.select("member_id", "dvd_id"), ["member_id", "dvd_id"], "left_anti")
+                   .select("member_id", "dvd_id")).checkpoint(eager=True)
+        if refused.isEmpty():
+            log.info("queue allocation settled after %d rounds", round_no)
             held = held.checkpoint(eager=True)
             return held.select("member_id", "dvd_id",
                                F.row_number().over(by_member).cast("int").alias("ship_order"))
-        refused = refused.unionByName(new_refusals).checkpoint(eager=True)
+        active = active.join(refused, ["member_id", "dvd_id"], "left_anti")
+        if round_no % CHECKPOINT_EVERY == 0:
+            active = active.checkpoint(eager=True)
     raise AllocationDidNotConverge(f"allocation did not settle within {max_rounds} rounds")

@@ -314,3 +314,12 @@ def members_waiting_for_stock(allowance: DataFrame, queue: DataFrame, next_stock
             .join(queued, "member_id")
             .join(next_stock.where(F.col("next_dvd_id").isNull()).select("member_id"), "member_id", "left_semi")
             .select("member_id", "allowance", "queued"))
+
+
+def usable_queue(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the queue into rows shipping can use and the flagged rows (with reasons)."""
+    flagged = queue_validation(queue, members, dvd)
+    cols = ["member_id", "dvd_id", "queue_position", "added_at"]
+    # Multiset difference: nulls compare equal and repeated rows are kept.
+    usable = queue.select(*cols).exceptAll(flagged.select(*cols))
+    return usable, flagged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators import fulfilment as ff
 from millrace.operators import rentals as rt
 from millrace.session import scratch_path
-from millrace.sources.sinks import write_version
+from millrace.sources.sinks import write_tables_version
 from millrace.sources.tables import read_table
 
 AS_OF = rt.AS_OF
@@ -112,7 +112,7 @@ def inventory_conservation(spark: SparkSession, root: str, as_of: str = AS_OF) -
 def rental_fulfilment(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Process the batch and publish every changed table as one new state version.
 
-    Returns the rows of each published table, read back from the new version.
+    Returns the rows of each published table, counted from the new version.
     """
     batch = _batch(spark, root, as_of)
     base = scratch_path(spark, "rental-state")
@@ -125,14 +125,14 @@ def rental_fulfilment(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
 
 
 def publish_state(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write all tables as ``table=<name>`` parts of one new version folder."""
-    parts = None
-    for name, df in tables.items():
-        packed = df.select(F.lit(name).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
-        parts = packed if parts is None else parts.unionByName(packed)
-    path = write_version(parts, base)
-    return (spark.read.parquet(path).groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
-            .select("table", "rows"))
+    """Write all tables as one new committed version; return their row counts."""
+    path = write_tables_version(tables, base)
+    counts = None
+    for name in tables:
+        c = spark.read.parquet(f"{path}/{name}").agg(F.count(F.lit(1)).alias("rows")) \
+            .select(F.lit(name).alias("table"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
 
 
 def title_demand(spark: SparkSession, root: str) -> DataFrame:

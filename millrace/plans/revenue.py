@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import revenue as rev
+from millrace.sources.sinks import append_once, write_split
 from millrace.sources.tables import read_table
 
 
@@ -12,6 +13,17 @@ def _charges(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "charges")
 
 
+def deliver_alert(spark: SparkSession, root: str, alerts_path: str,
+                  as_of: str = "2024-07-16 18:00:00") -> int:
+    """Append yesterday's alert row to the alerts table (once per revenue date)."""
+    return append_once(revenue_alert(spark, root, as_of), alerts_path, ["revenue_date"])
+
+
+def split_quarantine(spark: SparkSession, root: str, accepted_path: str, quarantined_path: str):
+    """Write charges fit for reporting and quarantined charges to separate tables."""
+    return write_split(charge_quarantine(spark, root), "quarantined", accepted_path, quarantined_path)
+
+
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Charge count and revenue per Pacific-time date for recurring charges."""
     return rev.daily_revenue(_charges(spark, root))

@@ -10,6 +10,7 @@ safe, and a failed write leaves the previous version current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -152,3 +153,33 @@ def read_tables_version(spark: SparkSession, base: str, names: list[str]) -> tup
         return None
     n, path = done[-1]
     return n, {name: spark.read.parquet(f"{path}/{name}") for name in names}
+
+
+def write_split(df: DataFrame, flag: str, kept_path: str, flagged_path: str) -> tuple[str, str]:
+    """Write rows with ``flag`` false and true to two separate tables, in one pass over ``df``.
+
+    Both tables come from one checkpoint of ``df``, so they always partition
+    the same input rows.
+    """
+    snap = df.checkpoint(eager=True)
+    snap.where(~F.col(flag)).drop(flag).write.mode("errorifexists").parquet(kept_path)
+    snap.where(F.col(flag)).write.mode("errorifexists").parquet(flagged_path)
+    return kept_path, flagged_path
+
+
+def append_once(df: DataFrame, table_path: str, key: list[str]) -> int:
+    """Append rows whose ``key`` is not in the table yet; returns the rows added.
+
+    Rerunning with the same rows adds nothing, so a retried delivery never
+    duplicates an entry.
+    """
+    spark = df.sparkSession
+    fresh = df
+    if path_exists(spark, table_path):
+        existing = spark.read.parquet(table_path).select(*key)
+        fresh = df.join(existing, key, "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    n = fresh.count()
+    if n:
+        fresh.write.mode("append").parquet(table_path)
+    return n

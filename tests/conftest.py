@@ -20,8 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="millrace-warehouse-")
     spark = build_session(master="local[4]", app_name="millrace-tests", shuffle_partitions=4,
-                          extra={"spark.driver.memory": "4g"})
+                          extra={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse})
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="millrace-tests-"))
     yield spark
