@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.timefns import days_between, ntz_literal
+from millrace.operators.common import expand_counts
 
 AS_OF = "2024-12-31 12:00:00"
 RETURN, LOST = 0, 1
@@ -283,7 +284,13 @@ def member_plan_check(members: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def queue_validation(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> DataFrame:
-    """Queue rows shipping cannot use as they stand, each with its reason."""
+    """Queue rows shipping cannot use as they stand, each with its reason.
+
+    Repeats and ties are found with aggregates joined back to the rows (the
+    first row of a repeated title is the smallest (position, added_at)), not
+    with windows, so one member with a very long queue is reduced map-side
+    and its join can be split by adaptive execution.
+    """
     cols = ["member_id", "dvd_id", "queue_position", "added_at"]
     known_m = members.select(F.col("member_id").alias("_m"))
     known_d = dvd.select(F.col("dvd_id").alias("_d"))
@@ -293,17 +300,24 @@ def queue_validation(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> Da
     early = (F.when(F.col("dvd_id").isNull(), "null_title")
              .when(F.col("_m").isNull(), "unknown_member")
              .when(F.col("_d").isNull(), "unknown_title"))
-    q = q.withColumn("_r", early)
-    clean = F.col("_r").isNull()
-    w_pair = (Window.partitionBy("member_id", "dvd_id", clean)
-              .orderBy("queue_position", "added_at"))
-    q = q.withColumn("_r", F.when(clean & (F.row_number().over(w_pair) > 1), "repeated_title")
-                     .otherwise(F.col("_r")))
-    clean = F.col("_r").isNull()
-    w_pos = Window.partitionBy("member_id", "queue_position", clean)
-    q = q.withColumn("_r", F.when(clean & (F.count(F.lit(1)).over(w_pos) > 1), "tied_position")
-                     .otherwise(F.col("_r")))
-    return q.where(F.col("_r").isNotNull()).select(*cols, F.col("_r").alias("reason"))
+    q = q.withColumn("_r", early).drop("_m", "_d")
+    # Identical rows are collapsed to one row with a count, then split again.
+    clean = (q.where(F.col("_r").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    firsts = (clean.groupBy("member_id", "dvd_id")
+              .agg(F.min(F.struct("queue_position", "added_at")).alias("_first")))
+    clean = clean.join(firsts, ["member_id", "dvd_id"]).withColumn(
+        "_is_first", F.struct("queue_position", "added_at") == F.col("_first"))
+    repeats = clean.select(*cols, (F.col("_copies") - F.col("_is_first").cast("bigint")).alias("_n"))
+    repeated = expand_counts(repeats.where(F.col("_n") > 0), "_n") \
+        .select(*cols, F.lit("repeated_title").alias("_r"))
+    rest = clean.where(F.col("_is_first")).select(*cols)
+    ties = (rest.groupBy("member_id", "queue_position").agg(F.count(F.lit(1)).alias("_at_pos"))
+            .where(F.col("_at_pos") > 1))
+    tied = rest.join(ties, ["member_id", "queue_position"], "left_semi") \
+        .select(*cols, F.lit("tied_position").alias("_r"))
+    flagged = (q.where(F.col("_r").isNotNull()).select(*cols, "_r")
+               .unionByName(repeated).unionByName(tied))
+    return flagged.select(*cols, F.col("_r").alias("reason"))
 
 
 def members_waiting_for_stock(allowance: DataFrame, queue: DataFrame, next_stock: DataFrame) -> DataFrame:
