@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_equal_rows(a: Column, b: Column) -> Column:
-    """True when two structs are equal field by field, nulls equal to nulls."""
-    return a.eqNullSafe(b)
-
-
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 50_000) -> DataFrame:
     """Emit each row ``count_col`` times, dropping the count column.
 
@@ -31,34 +24,11 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 50_000) -> DataFra
             .drop("_copy", "_chunk", "_in_chunk", count_col))
 
 
-def first_by_order(df: DataFrame, keys: Iterable[str], order: list[Column]) -> DataFrame:
-    """Keep one row per key: the smallest under ``order`` (a total order).
-
-    Implemented as ``min_by`` over a struct of the sort keys, so the work is a
-    partial + final hash aggregate rather than a sort of every group.
-    """
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    row = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*keys).agg(F.min_by(row, sort_key).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
 def asc_nulls_first(c: Column) -> list[Column]:
     """Sort-key parts ordering ``c`` ascending with nulls first."""
     return [c.isNotNull(), c]
 
 
-def asc_nulls_last(c: Column) -> list[Column]:
-    return [c.isNull(), c]
-
-
-def desc_nulls_last(c: Column) -> list[Column]:
-    """Sort-key parts ordering a numeric ``c`` descending, nulls last."""
-    return [c.isNull(), -c]
-
-
 def desc_ts_nulls_last(c: Column) -> list[Column]:
     """Sort-key parts ordering a timestamp ``c`` descending, nulls last."""
     return [c.isNull(), -F.unix_micros(c.cast("timestamp"))]

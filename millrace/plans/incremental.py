@@ -18,7 +18,7 @@ from millrace.operators import incremental as inc
 from millrace.session import scratch_path
 from millrace.sources.archive import (clear_staging, read_archive_day, sink_dated_archive,
                                       stage)
-from millrace.sources.sinks import complete_versions, path_exists, write_version
+from millrace.sources.sinks import path_exists, write_version
 from millrace.sources.tables import read_table
 
 RUN_DATE = "2025-01-01"
@@ -173,75 +173,3 @@ def replace_target(df: DataFrame, table_base: str) -> str:
     return write_version(df, table_base)
 
 
-def published_versions(spark: SparkSession, table_base: str) -> list[int]:
-    return complete_versions(spark, table_base)
-
-
-# SQL statements of the same results over the tables as views.
-
-# Longest character prefix of at most 256 UTF-8 bytes, then trailing blanks removed.
-_NOTE_SQL = ("CASE WHEN note IS NULL THEN NULL WHEN strlen(note) <= 256 THEN rtrim(note, ' ') "
-             "ELSE rtrim(left(note, (SELECT max(k) FROM range(0, 257) t(k) "
-             "WHERE strlen(left(note, k::BIGINT)) <= 256)::BIGINT), ' ') END")
-
-MISSED_LATE_ROWS_SQL = """
-SELECT s.id, s.created_at, s.updated_at FROM app_records s
-WHERE s.id <= (SELECT COALESCE(MAX(id), 0) FROM dwh_records)
-  AND s.id NOT IN (SELECT id FROM dwh_records)
-"""
-
-CHANGED_AFTER_LOAD_SQL = """
-WITH t AS (SELECT id, MAX(updated_at) AS target_updated_at FROM dwh_records GROUP BY id)
-SELECT s.id, date_trunc('second', s.updated_at) AS source_updated_at, t.target_updated_at
-FROM app_records s JOIN t USING (id)
-WHERE s.updated_at IS NOT NULL
-  AND (t.target_updated_at IS NULL OR date_trunc('second', s.updated_at) > t.target_updated_at)
-"""
-
-LOAD_RECONCILIATION_SQL = """
-WITH m AS (SELECT COALESCE(MAX(id), 0) AS mark FROM dwh_records),
-t AS (SELECT id, MAX(updated_at) AS tu FROM dwh_records GROUP BY id)
-SELECT (SELECT mark FROM m) AS mark,
-  (SELECT COUNT(*) FROM app_records) AS source_rows,
-  (SELECT COUNT(*) FROM dwh_records) AS target_rows,
-  (SELECT COUNT(DISTINCT id) FROM dwh_records) AS target_ids,
-  (SELECT COUNT(*) FROM dwh_records) - (SELECT COUNT(DISTINCT id) FROM dwh_records) AS repeated_rows,
-  (SELECT COUNT(*) FROM app_records WHERE id > (SELECT mark FROM m)) AS pending,
-  (SELECT COUNT(*) FROM app_records WHERE id <= (SELECT mark FROM m)
-      AND id NOT IN (SELECT id FROM dwh_records)) AS missing,
-  (SELECT COUNT(*) FROM app_records s JOIN t USING (id) WHERE s.updated_at IS NOT NULL
-      AND (t.tu IS NULL OR date_trunc('second', s.updated_at) > t.tu)) AS changed,
-  (SELECT COUNT(*) FROM t WHERE id NOT IN (SELECT id FROM app_records)) AS orphans
-"""
-
-_DEDUP_ORDER = ("updated_at DESC NULLS LAST, created_at DESC NULLS LAST, status NULLS FIRST, "
-                "note NULLS FIRST, account_ref NULLS FIRST, plan_code NULLS FIRST, "
-                "amount_cents NULLS FIRST")
-
-TARGET_DEDUPLICATE_SQL = f"""
-SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents, note FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY {_DEDUP_ORDER}) AS rn FROM dwh_records
-) x WHERE rn = 1
-"""
-
-FULL_RELOAD_SQL = f"""
-SELECT id, date_trunc('second', created_at) AS created_at, date_trunc('second', updated_at) AS updated_at,
-       account_ref, status, plan_code, amount_cents, {_NOTE_SQL} AS note
-FROM app_records
-"""
-
-INCREMENTAL_LOAD_SQL = f"""
-SELECT * FROM dwh_records
-UNION ALL
-SELECT * FROM ({FULL_RELOAD_SQL}) s WHERE id > (SELECT COALESCE(MAX(id), 0) FROM dwh_records)
-"""
-
-INCREMENTAL_UPSERT_LATEST_SQL = f"""
-SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents, note FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, src,
-         created_at DESC NULLS LAST, status NULLS FIRST, note NULLS FIRST, account_ref NULLS FIRST,
-         plan_code NULLS FIRST, amount_cents NULLS FIRST) AS rn
-  FROM (SELECT *, 1 AS src FROM ({FULL_RELOAD_SQL}) s
-        UNION ALL SELECT *, 2 AS src FROM dwh_records) u
-) x WHERE rn = 1
-"""

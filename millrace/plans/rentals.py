@@ -212,14 +212,6 @@ def member_rental_lookup(spark: SparkSession, root: str, as_of: str = AS_OF) ->
                      "next_dvd_of(member_id) AS next_dvd_id FROM lookup_members")
 
 
-def run_batch_to(spark: SparkSession, root: str, out_base: str, as_of: str = AS_OF) -> DataFrame:
-    """Process ``rental_actions`` from ``root`` and publish the state under ``out_base``."""
-    batch = _batch(spark, root, as_of)
-    tables = {"dvd": batch.state.dvd, "rental": batch.state.rental,
-              "rental_queue": batch.state.rental_queue, "lost_dvd_history": batch.lost_items}
-    return publish_state(spark, out_base, tables)
-
-
 # SQL statements of the same results over the tables as views.
 
 _COUNTS = """

@@ -247,3 +247,23 @@ def test_flatten_and_sections(spark, sf001):
     assert {"Snapshot", "Borrower", "Sources"} <= set(sections.columns)
     row = sections.select("Snapshot.TotalAccounts", "Borrower.Birth_date").first()
     assert row is not None
+
+
+def test_reports_read_from_a_folder_and_written_as_json(spark, tmp_path):
+    import json
+
+    from millrace.sources.reports import scan_xml_documents
+    # Made-up reports for the test, with a blank, a plus sign and an upper-case extension in names.
+    folder = tmp_path / "in box" / "2024"
+    folder.mkdir(parents=True)
+    (folder / "rpt 1+a.xml").write_text('<Snapshot TotalAccounts="2" OpenAccounts="1"/>', encoding="utf-8")
+    (folder / "rpt-2.XML").write_text('<TrueLinkCreditReportType><Borrower>', encoding="utf-8")
+    files = scan_xml_documents(spark, str(tmp_path))
+    names = sorted(r.file_path.rsplit("/", 1)[-1] for r in files.collect())
+    assert names == ["rpt 1+a.xml", "rpt-2.XML"]
+    out, rej = str(tmp_path / "features"), str(tmp_path / "rejects")
+    plans.write_credit_features(spark, files, out, rej)
+    lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert [(x["report_id"], x["total_accounts"], x["open_account_pct"]) for x in lines] == [("rpt 1+a", 2, 0.5)]
+    assert "risk_score" in lines[0] and lines[0]["risk_score"] is None
+    assert [r.report_id for r in spark.read.parquet(rej).collect()] == ["rpt-2.XML"]
