@@ -18,7 +18,10 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 50_000) -> DataFra
                .withColumn("_chunk", F.explode("_chunks"))
                .withColumn("_in_chunk", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk))
                .drop("_chunks"))
-    spread = chunked.repartition("_chunk", *[c for c in df.columns if c != count_col])
+    # The chunk rows are tiny while their output is large, so the partition
+    # count is fixed: adaptive execution would otherwise coalesce them into one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(tasks, "_chunk", *[c for c in df.columns if c != count_col])
     return (spread
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_in_chunk").cast("int"))))
             .drop("_copy", "_chunk", "_in_chunk", count_col))
