@@ -167,9 +167,23 @@ def parse_reports(files: DataFrame) -> DataFrame:
     # The document comes out of a generator so that later filters on it stay
     # above the parse: pushed below a projection they would parse every file
     # a second time.
-    return (files.withColumn("report_id", report_id(F.col("file_path")))
-            .select("*", F.explode(F.array(doc)).alias("doc"))
-            .withColumn("parsed", F.col(f"doc.{CORRUPT}").isNull()))
+    parsed = (files.withColumn("report_id", report_id(F.col("file_path")))
+              .select("*", F.explode(F.array(doc)).alias("doc"))
+              .withColumn("parsed", F.col(f"doc.{CORRUPT}").isNull()))
+    return with_paths(parsed)
+
+
+# Element lists every feature walks, computed once per report as columns so
+# that no feature rebuilds the chain of nested lookups.
+PATH_COLUMNS = ("_truelink", "_borrowers", "_partitions", "_tradelines", "_granted")
+
+
+def with_paths(parsed: DataFrame) -> DataFrame:
+    tl = F.col("doc.TrueLinkCreditReportType")
+    level1 = parsed.select("*", tl.alias("_truelink"), kids(tl, "Borrower").alias("_borrowers"),
+                           kids(tl, "TradeLinePartition").alias("_partitions"))
+    level2 = level1.withColumn("_tradelines", kids(F.col("_partitions"), "Tradeline"))
+    return level2.withColumn("_granted", kids(F.col("_tradelines"), "GrantedTrade"))
 
 
 def reject_reason(content: Column) -> Column:
@@ -210,29 +224,24 @@ def n_of(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0))
 
 
-def truelink(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return doc["TrueLinkCreditReportType"]
+def truelink() -> Column:
+    return F.col("_truelink")
 
 
-def borrowers(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return kids(truelink(doc), "Borrower")
+def borrowers() -> Column:
+    return F.col("_borrowers")
 
 
-def partitions(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return kids(truelink(doc), "TradeLinePartition")
+def partitions() -> Column:
+    return F.col("_partitions")
 
 
-def tradelines(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return kids(partitions(doc), "Tradeline")
+def tradelines() -> Column:
+    return F.col("_tradelines")
 
 
-def granted_trades(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return kids(tradelines(doc), "GrantedTrade")
+def granted_trades() -> Column:
+    return F.col("_granted")
 
 
 def non_empty(c: Column) -> Column:
@@ -264,37 +273,67 @@ def characters(s: Column) -> Column:
     return F.regexp_extract_all(s, F.lit("(?s)(.)"), 1)
 
 
-def pay_history_statuses(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return present_labels(F.transform(kids(granted_trades(doc), "PayStatusHistory"),
-                                      lambda h: h["status"]))
+# The label lists below are written as SQL expressions: each is handed to the
+# JVM in one call instead of one call per lambda and field access, which keeps
+# building the plan fast for fifteen nested histograms.
+
+def _kids_sql(arr: str, name: str) -> str:
+    return f"flatten(filter(transform({arr}, x -> x.`{name}`), a -> a IS NOT NULL))"
+
+
+def _present_sql(arr: str) -> str:
+    return f"filter({arr}, x -> x IS NOT NULL AND x != '')"
 
 
-def monthly_statuses(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    months = kids(kids(granted_trades(doc), "PayStatusHistory"), "MonthlyPayStatus")
-    return present_labels(F.transform(months, lambda m: m["status"]))
+_FALLBACK_SQL = "c -> coalesce(nullif(c.abbreviation, ''), nullif(c.description, ''))"
 
 
-def label_arrays(doc: Column | None = None) -> dict[str, Column]:
-    """The label list behind each of the fifteen histograms."""
-    doc = F.col("doc") if doc is None else doc
-    factors = kids(kids(borrowers(doc), "CreditScore"), "CreditScoreFactor")
+def histogram_sql(arr: str) -> str:
+    """SQL for ``array<string>`` -> ``map<string,bigint>`` label counts (empty map for none)."""
+    safe = f"coalesce({arr}, array())"
+    return (f"map_from_entries(transform(array_distinct({safe}), "
+            f"v -> struct(v AS key, CAST(size(filter({safe}, y -> y = v)) AS BIGINT) AS value)))")
+
+
+def _history_sql() -> str:
+    return _kids_sql("_granted", "PayStatusHistory")
+
+
+def label_arrays_sql() -> dict[str, str]:
+    """SQL of the label list behind each of the fifteen histograms."""
+    factors = _kids_sql(_kids_sql("_borrowers", "CreditScore"), "CreditScoreFactor")
     out = {
-        "factor_type_counts": present_labels(F.transform(factors, lambda f: f["FactorType"])),
-        "account_type_counts": F.transform(partitions(doc),
-                                           lambda p: F.coalesce(p["accountTypeDescription"], F.lit(""))),
+        "factor_type_counts": _present_sql(f"transform({factors}, f -> f.FactorType)"),
+        "account_type_counts": "transform(_partitions, p -> coalesce(p.accountTypeDescription, ''))",
     }
     for tag, feature in TRADELINE_CODES:
-        out[feature] = present_labels(F.transform(kids(tradelines(doc), tag), label_fallback))
+        out[feature] = _present_sql(f"transform({_kids_sql('_tradelines', tag)}, {_FALLBACK_SQL})")
     for tag, feature in GRANTED_CODES:
-        out[feature] = present_labels(F.transform(kids(granted_trades(doc), tag), label_fallback))
-    out["pay_status_history"] = F.flatten(F.transform(pay_history_statuses(doc), characters))
-    codes = kids(kids(truelink(doc), "Message"), "Code")
-    out["messages"] = present_labels(F.transform(codes, lambda c: c["symbol"]))
+        out[feature] = _present_sql(f"transform({_kids_sql('_granted', tag)}, {_FALLBACK_SQL})")
+    out["pay_status_history"] = pay_history_chars_sql()
+    codes = _kids_sql(_kids_sql("_truelink", "Message"), "Code")
+    out["messages"] = _present_sql(f"transform({codes}, c -> c.symbol)")
     return out
 
 
+def pay_history_chars_sql() -> str:
+    """Every character of every non-empty PayStatusHistory status, blanks included."""
+    statuses = _present_sql(f"transform({_history_sql()}, h -> h.status)")
+    return f"flatten(transform({statuses}, s -> regexp_extract_all(s, '(?s)(.)', 1)))"
+
+
+def monthly_statuses_sql() -> str:
+    months = _kids_sql(_history_sql(), "MonthlyPayStatus")
+    return _present_sql(f"transform({months}, m -> m.status)")
+
+
+def empty_histories_sql() -> str:
+    """Tradelines whose GrantedTrade has a PayStatusHistory without attributes or children."""
+    inner = _kids_sql("t.GrantedTrade", "PayStatusHistory")
+    return (f"coalesce(size(filter(_tradelines, t -> exists({inner}, h -> h.startDate IS NULL "
+            f"AND h.status IS NULL AND h.MonthlyPayStatus IS NULL))), 0)")
+
+
 # ---------------------------------------------------------------- features
 
 _DIGITS = r"^[0-9]+$"
@@ -302,41 +341,44 @@ _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def snapshot_text(doc: Column | None = None) -> Column:
-    """The first Snapshot's attributes as text, one field per attribute.
+def snapshot_text_sql() -> str:
+    """SQL of the first Snapshot's attributes as text, one field per attribute.
 
     Field names are resolved without regard to case, so the two spellings of
     an attribute are renamed by position before they are read.
     """
-    doc = F.col("doc") if doc is None else doc
     positional = ",".join(f"{n}__{case}:string" for n, _ in SNAPSHOT_FIELDS for case in ("upper", "lower"))
-    snap = first(doc["Snapshot"]).cast(f"struct<{positional}>")
-    return F.when(snap.isNotNull(), F.struct(*[
-        F.coalesce(snap[f"{n}__upper"], snap[f"{n}__lower"]).alias(camel_case(n))
-        for n, _ in SNAPSHOT_FIELDS]))
+    raw = f"CAST(get(doc.Snapshot, 0) AS struct<{positional}>)"
+    fields = ", ".join(f"'{camel_case(n)}', coalesce({raw}.{n}__upper, {raw}.{n}__lower)"
+                       for n, _ in SNAPSHOT_FIELDS)
+    return f"CASE WHEN {raw} IS NOT NULL THEN named_struct({fields}) END"
+
+
+def snapshot_text() -> Column:
+    return F.expr(snapshot_text_sql())
 
 
-def snapshot_columns(doc: Column | None = None) -> list[Column]:
-    """The 25 snapshot totals, typed, then the three account ratios."""
-    doc = F.col("doc") if doc is None else doc
-    snap = snapshot_text(doc)
-    cols = []
+def snapshot_columns_sql(snap: str = "_snap") -> list[tuple[str, str]]:
+    """``(column, SQL)`` of the 25 typed snapshot totals."""
+    out = []
     for name, kind in SNAPSHOT_FIELDS:
-        raw = snap[camel_case(name)]
+        raw = f"{snap}.`{camel_case(name)}`"
         if kind == "int":
-            v = F.when(raw.rlike(_DIGITS), raw.try_cast("bigint"))
+            sql = f"CASE WHEN {raw} RLIKE '{_DIGITS}' THEN try_cast({raw} AS BIGINT) END"
         elif kind == "money":
-            v = F.when(raw.rlike(_DECIMAL), raw.try_cast("decimal(18,2)"))
+            sql = f"CASE WHEN {raw} RLIKE '{_DECIMAL}' THEN try_cast({raw} AS DECIMAL(18,2)) END"
         elif name == "utilization":
-            v = F.when(raw.rlike("^0+$"), F.lit("100%")).otherwise(raw)
+            sql = f"CASE WHEN {raw} RLIKE '^0+$' THEN '100%' ELSE {raw} END"
         else:
-            v = raw
-        cols.append(v.alias(name))
-    return cols
+            sql = raw
+        out.append((name, sql))
+    return out
 
 
 def with_snapshot(parsed: DataFrame) -> DataFrame:
-    out = parsed.select("*", *snapshot_columns())
+    """Adds the typed snapshot totals and the three account ratios."""
+    out = parsed.withColumn("_snap", snapshot_text())
+    out = out.select("*", *[F.expr(sql).alias(name) for name, sql in snapshot_columns_sql()])
     return out.select(
         "*",
         ratio_half_up(F.col("total_closed_accounts"), F.col("total_accounts")).alias("closed_account_pct"),
@@ -348,76 +390,73 @@ SNAPSHOT_OUTPUT = [n for n, _ in SNAPSHOT_FIELDS] + [
     "closed_account_pct", "open_account_pct", "deragatory_account_pct"]
 
 
-def iso_date(c: Column) -> Column:
+def iso_date_sql(c: str) -> str:
     """A strict ``yyyy-MM-dd`` date; anything else (2019-02-30, 'unknown', '') is null."""
-    return F.when(c.rlike(_ISO_DATE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))).cast("date")
+    return f"CAST(CASE WHEN {c} RLIKE '{_ISO_DATE}' THEN try_to_timestamp({c}, 'yyyy-MM-dd') END AS DATE)"
 
 
 EMPLOYER_TYPE = "array<struct<name:string,dateUpdated:string>>"
 
 
-def borrower_columns(as_of: str, doc: Column | None = None) -> list[Column]:
-    """Name, inquiry date, address tenure, age, previous addresses, employers, score."""
-    doc = F.col("doc") if doc is None else doc
-    as_of_date = F.lit(as_of).cast("date")
-    b = borrowers(doc)
-    inquiry = first(kids(kids(kids(truelink(doc), "Sources"), "Source"), "InquiryDate"))
-    name = first(first(kids(b, "BorrowerName"))["Name"])
-    parts = F.filter(F.array(name["first"], name["middle"], name["last"]), lambda p: non_empty(p))
-    username = F.nullif(F.array_join(parts, " "), F.lit(""))
-    address_date = iso_date(first(kids(b, "BorrowerAddress"))["dateReported"])
-    birth = iso_date(first(kids(b, "Birth"))["date"])
-    age_days = F.datediff(as_of_date, birth)
-    age = F.round(age_days.cast("decimal(12,0)") / F.lit(365), 2).cast("double")
-    employers = F.coalesce(kids(b, "Employer"), F.array().cast(EMPLOYER_TYPE))
-    employer_map = F.map_from_entries(F.transform(
-        employers,
-        lambda e, i: F.struct(F.concat(F.lit("employer_"), (i + 1).cast("string")).alias("key"),
-                              F.struct(F.coalesce(e["name"], F.lit("Unknown")).alias("name"),
-                                       F.coalesce(e["dateUpdated"], F.lit("Unknown")).alias("dateUpdated"))
-                              .alias("value"))))
-    score = first(kids(b, "CreditScore"))["riskScore"]
-    return [
-        F.coalesce(inquiry, F.lit("")).alias("inquiry_date"),
-        username.alias("username"),
-        F.datediff(as_of_date, address_date).alias("days_current_address"),
-        n_of(kids(b, "PreviousAddress")).cast("int").alias("num_previous_addresses"),
-        age.alias("users_age"),
-        employer_map.alias("recent_employers"),
-        F.when(score.rlike(r"^[+-]?[0-9]+$"), score.try_cast("int")).alias("risk_score"),
-    ]
+def with_borrower(parsed: DataFrame, as_of: str) -> DataFrame:
+    """Adds name, inquiry date, address tenure, age, previous addresses, employers, score."""
+    day = f"CAST('{as_of}' AS DATE)"
+    inquiry = _kids_sql(_kids_sql(_kids_sql("_truelink", "Sources"), "Source"), "InquiryDate")
+    first_of = {
+        "_name": f"get(get({_kids_sql('_borrowers', 'BorrowerName')}, 0).Name, 0)",
+        "_address": f"get({_kids_sql('_borrowers', 'BorrowerAddress')}, 0).dateReported",
+        "_birth": f"get({_kids_sql('_borrowers', 'Birth')}, 0).date",
+        "_score": f"get({_kids_sql('_borrowers', 'CreditScore')}, 0).riskScore",
+    }
+    step = parsed.select("*", *[F.expr(sql).alias(name) for name, sql in first_of.items()])
+    employers = f"coalesce({_kids_sql('_borrowers', 'Employer')}, CAST(array() AS {EMPLOYER_TYPE}))"
+    cols = {
+        "inquiry_date": f"coalesce(get({inquiry}, 0), '')",
+        "username": "nullif(array_join(filter(array(_name.first, _name.middle, _name.last), "
+                    "p -> p IS NOT NULL AND p != ''), ' '), '')",
+        "days_current_address": f"datediff({day}, {iso_date_sql('_address')})",
+        "num_previous_addresses": f"CAST(coalesce(size({_kids_sql('_borrowers', 'PreviousAddress')}), 0) AS INT)",
+        "users_age": f"CAST(round(CAST(datediff({day}, {iso_date_sql('_birth')}) AS DECIMAL(12,0)) / 365, 2) AS DOUBLE)",
+        "recent_employers": f"map_from_entries(transform({employers}, (e, i) -> struct("
+                            "concat('employer_', CAST(i + 1 AS STRING)) AS key, "
+                            "named_struct('name', coalesce(e.name, 'Unknown'), "
+                            "'dateUpdated', coalesce(e.dateUpdated, 'Unknown')) AS value)))",
+        "risk_score": "CASE WHEN _score RLIKE '^[+-]?[0-9]+$' THEN try_cast(_score AS INT) END",
+    }
+    out = step.select("*", *[F.expr(sql).alias(name) for name, sql in cols.items()])
+    return out.drop(*first_of)
 
 
 BORROWER_OUTPUT = ["inquiry_date", "username", "days_current_address", "num_previous_addresses",
                    "users_age", "recent_employers", "risk_score"]
 
 
-def histogram_columns(doc: Column | None = None) -> list[Column]:
-    doc = F.col("doc") if doc is None else doc
-    arrays = label_arrays(doc)
-    return [histogram(arrays[f]).alias(f) for f in HISTOGRAM_FEATURES]
+def with_labels(parsed: DataFrame) -> DataFrame:
+    """Adds one ``_lab_<feature>`` label list per histogram."""
+    return parsed.select("*", *[F.expr(sql).alias(f"_lab_{f}") for f, sql in label_arrays_sql().items()])
+
+
+def histogram_columns() -> list[Column]:
+    """The fifteen histograms, from the label lists of :func:`with_labels`."""
+    return [F.expr(histogram_sql(f"_lab_{f}")).alias(f) for f in HISTOGRAM_FEATURES]
 
 
 def label_counts_long(parsed: DataFrame) -> DataFrame:
     """``(file_path, report_id, feature, label, n)`` for every counted label."""
-    arrays = label_arrays()
-    per_feature = F.array(*[F.struct(F.lit(f).alias("feature"), histogram(arrays[f]).alias("h"))
+    per_feature = F.array(*[F.struct(F.lit(f).alias("feature"), F.expr(histogram_sql(f"_lab_{f}")).alias("h"))
                             for f in HISTOGRAM_FEATURES])
-    return (parsed.select("file_path", "report_id", F.inline(per_feature))
+    return (with_labels(parsed).select("file_path", "report_id", F.inline(per_feature))
             .select("file_path", "report_id", "feature", F.explode("h").alias("label", "n")))
 
 
 def pay_history_with_monthly(parsed: DataFrame) -> DataFrame:
     """Status counts including monthly statuses, and the empty-history count."""
-    chars = F.flatten(F.transform(pay_history_statuses(), characters))
-    counts = histogram(F.concat(chars, monthly_statuses()))
-    empty_history = F.filter(
-        tradelines(),
-        lambda t: F.exists(kids(t["GrantedTrade"], "PayStatusHistory"),
-                           lambda h: h["startDate"].isNull() & h["status"].isNull() &
-                           h["MonthlyPayStatus"].isNull()))
-    return parsed.select("file_path", "report_id", counts.alias("status_counts"),
-                         n_of(empty_history).cast("int").alias("missing_histories"))
+    lists = parsed.select("file_path", "report_id", F.expr(pay_history_chars_sql()).alias("_chars"),
+                          F.expr(monthly_statuses_sql()).alias("_months"),
+                          F.expr(empty_histories_sql()).cast("int").alias("missing_histories"))
+    return lists.select("file_path", "report_id",
+                        F.expr(histogram_sql("concat(_chars, _months)")).alias("status_counts"),
+                        "missing_histories")
 
 
 def _lookup(codes: dict[str, str], key: Column) -> Column:
@@ -448,9 +487,8 @@ def report_employers(parsed: DataFrame) -> DataFrame:
                        F.coalesce(F.col("e.dateUpdated"), F.lit("Unknown")).alias("date_updated"))
 
 
-def borrowers_employers(doc: Column | None = None) -> Column:
-    doc = F.col("doc") if doc is None else doc
-    return kids(borrowers(doc), "Employer")
+def borrowers_employers() -> Column:
+    return kids(borrowers(), "Employer")
 
 
 FEATURE_COLUMNS = (
@@ -466,8 +504,8 @@ FEATURE_COLUMNS = (
 def credit_features(parsed: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """The fifty-field feature record of every parsing file, plus its ids."""
     snap = with_snapshot(accepted(parsed))
-    out = snap.select("file_path", "report_id", *SNAPSHOT_OUTPUT, *borrower_columns(as_of),
-                      *histogram_columns())
+    out = with_labels(with_borrower(snap, as_of)).select(
+        "file_path", "report_id", *SNAPSHOT_OUTPUT, *BORROWER_OUTPUT, *histogram_columns())
     return out.select("file_path", "report_id", *FEATURE_COLUMNS)
 
 

@@ -44,8 +44,8 @@ def credit_snapshot_features(spark: SparkSession, root: str) -> DataFrame:
 
 def borrower_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Borrower name, inquiry date, tenure, age, addresses, employers and score."""
-    parsed = cr.accepted(_parsed(spark, root))
-    return parsed.select("file_path", "report_id", *cr.borrower_columns(as_of))
+    parsed = cr.with_borrower(cr.accepted(_parsed(spark, root)), as_of)
+    return parsed.select("file_path", "report_id", *cr.BORROWER_OUTPUT)
 
 
 def report_label_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +76,8 @@ def portfolio_label_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scores_and_ratios(spark: SparkSession, root: str) -> DataFrame:
-    parsed = cr.with_snapshot(cr.accepted(_parsed(spark, root)))
-    return parsed.select("file_path", *cr.borrower_columns(AS_OF)[-1:],
-                         "open_account_pct", "deragatory_account_pct")
+    parsed = cr.with_borrower(cr.with_snapshot(cr.accepted(_parsed(spark, root))), AS_OF)
+    return parsed.select("file_path", "risk_score", "open_account_pct", "deragatory_account_pct")
 
 
 def risk_score_bands(spark: SparkSession, root: str) -> DataFrame:
