@@ -243,3 +243,19 @@ def current_mart(log: DataFrame) -> DataFrame:
     key = F.struct("_rv", "_synced")
     latest = log.groupBy("id").agg(F.max(key).alias("_latest"))
     return (log.join(latest, "id").where(key == F.col("_latest")).select(*MART_COLUMNS))
+
+
+def invoice_coupon_fanout(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Invoices whose mart rows multiply because several document-level coupons match.
+
+    ``inflated_total`` is what summing ``total`` over the mart gives for the
+    invoice; ``total`` is the invoice's own amount.
+    """
+    per_invoice = (document_coupons(discounts).groupBy("invoice_id")
+                   .agg(F.count(F.lit(1)).alias("coupons"), sum_cents(F.col("amount"), 19).alias("discount"))
+                   .where(F.col("coupons") >= 2))
+    return (invoices.join(per_invoice, F.col("id") == F.col("invoice_id"))
+            .select("id", "customer_id", "coupons", "discount",
+                    cents_to_currency(F.col("total")).alias("total"),
+                    (cents_to_currency(F.col("total"), 28) * F.col("coupons")).cast("decimal(28,2)")
+                    .alias("inflated_total")))

@@ -337,3 +337,20 @@ def usable_queue(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> tuple[
     # Multiset difference: nulls compare equal and repeated rows are kept.
     usable = queue.select(*cols).exceptAll(flagged.select(*cols))
     return usable, flagged
+
+
+def allowance_disagreements(members: DataFrame, membership: DataFrame, rental: DataFrame,
+                            as_of: str = AS_OF) -> DataFrame:
+    """Members whose allowance under the original rules differs from the corrected one.
+
+    Shows how many members the original function's defects (its shipping
+    window, NULL when nothing is out, NULL for equal limits, negative values)
+    actually affect, and how.
+    """
+    fixed = rental_allowance(members, membership, rental, as_of)
+    compat = rental_allowance_compat(members, membership, rental, as_of).select(
+        "member_id", "shipped_in_window", F.col("allowance").alias("compat_allowance"))
+    return (fixed.join(compat, "member_id")
+            .where(~F.col("allowance").eqNullSafe(F.col("compat_allowance")))
+            .select("member_id", "allowance", "compat_allowance", "shipped_this_month",
+                    "shipped_in_window", "out_now"))

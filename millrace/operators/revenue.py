@@ -72,11 +72,10 @@ def alert_rows(daily: DataFrame, threshold: int = HIGH_VOLUME_COUNT,
                        F.when(F.col("count") >= threshold, F.lit(high))
                         .otherwise(F.lit(low)).cast("bigint")))
     message = F.format_string(
-        "Revenue for %s %s: $%s from %d charges; expected $%s "
-        f"(goals ${low_goal:,} on a normal day, ${high_goal:,} on a high-volume day).",
+        "Revenue for %s %s: %s from %d charges; expected %d "
+        f"(goals {low_goal:,} on a normal day, {high_goal:,} on a high-volume day).",
         F.col("day_of_week"), F.date_format("revenue_date", "yyyy-MM-dd"),
-        F.coalesce(F.col("revenue_text"), F.lit("n/a")), F.col("count"),
-        F.format_number(F.col("expected"), 0))
+        F.coalesce(F.col("revenue_text"), F.lit("n/a")), F.col("count"), F.col("expected"))
     return out.select("revenue_date", "day_of_week", "revenue", "revenue_text",
                       "count", "expected", message.alias("message"))
 
@@ -263,3 +262,16 @@ def charge_quarantine(charges: DataFrame) -> DataFrame:
     out = early.unionByName(kept).unionByName(copies)
     return out.select(*cols, "reason", F.col("reason").isNotNull().alias("quarantined"))
 
+
+
+def charge_currency_variants(charges: DataFrame) -> DataFrame:
+    """Currency codes as stored, grouped by their upper-case trimmed form.
+
+    A code with several spellings ('usd', 'USD ') splits revenue between
+    groups in any report that groups by the raw value.
+    """
+    return (charges.withColumn("currency", F.upper(F.trim(F.col("currency_code"))))
+            .groupBy("currency")
+            .agg(F.count_distinct("currency_code").alias("spellings"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.sum("revenue").cast("decimal(28,2)").alias("revenue")))

@@ -74,6 +74,11 @@ def soft_deleted_in_mart(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "invoice_discount"))
 
 
+def invoice_coupon_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices with several document-level coupons and the total the mart inflates to."""
+    return inv.invoice_coupon_fanout(read_table(spark, root, "invoice"), read_table(spark, root, "invoice_discount"))
+
+
 def _ts(col: str) -> str:
     return f"CAST(to_timestamp({col}) AT TIME ZONE 'UTC' AS TIMESTAMP)"
 
@@ -167,3 +172,17 @@ LEFT JOIN invoice_discount d
   ON d.invoice_id = i.id AND d.entity_id IS NOT NULL AND d.entity_type = 'document_level_coupon'
 WHERE i._fivetran_deleted OR COALESCE(d._fivetran_deleted, FALSE)
 """
+
+INVOICE_COUPON_FANOUT_SQL = """
+WITH d AS (
+  SELECT invoice_id, COUNT(*) AS coupons,
+         CAST(SUM(CAST(amount AS DECIMAL(20,0))) / 100 AS DECIMAL(19,2)) AS discount
+  FROM invoice_discount WHERE entity_id IS NOT NULL AND entity_type = 'document_level_coupon'
+  GROUP BY 1 HAVING COUNT(*) >= 2
+)
+SELECT i.id, i.customer_id, d.coupons, d.discount,
+       CAST(CAST(i.total AS DECIMAL(19,0)) / 100 AS DECIMAL(19,2)) AS total,
+       CAST(CAST(CAST(i.total AS DECIMAL(28,0)) / 100 AS DECIMAL(28,2)) * d.coupons AS DECIMAL(28,2))
+         AS inflated_total
+FROM invoice i JOIN d ON d.invoice_id = i.id
+"""

@@ -212,6 +212,12 @@ def member_rental_lookup(spark: SparkSession, root: str, as_of: str = AS_OF) ->
                      "next_dvd_of(member_id) AS next_dvd_id FROM lookup_members")
 
 
+def allowance_disagreements(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Members whose allowance differs between the original and the corrected rules."""
+    return rt.allowance_disagreements(_t(spark, root, "members"), _t(spark, root, "membership"),
+                                      _t(spark, root, "rental"), as_of)
+
+
 # SQL statements of the same results over the tables as views.
 
 _COUNTS = """
@@ -411,3 +417,11 @@ POPULAR_TITLES_APPROX_SQL = """
 SELECT dvd_id, COUNT(*) AS rentals FROM rental GROUP BY dvd_id
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM rental)
 """
+
+ALLOWANCE_DISAGREEMENTS_SQL = f"""
+WITH a AS ({RENTAL_ALLOWANCE_SQL}), c AS ({RENTAL_ALLOWANCE_COMPAT_SQL})
+SELECT a.member_id, a.allowance, c.allowance AS compat_allowance, a.shipped_this_month,
+       c.shipped_in_window, a.out_now
+FROM a JOIN c USING (member_id)
+WHERE a.allowance IS DISTINCT FROM c.allowance
+"""

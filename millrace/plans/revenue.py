@@ -221,7 +221,18 @@ SELECT *, reason IS NOT NULL AS quarantined FROM r
 """
 
 
+def charge_currency_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Currency codes grouped by normalised form, with their spellings."""
+    return rev.charge_currency_variants(_charges(spark, root))
+
+
 def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Learned prediction of each day's recurring revenue, scored on held-out days."""
     from millrace.operators.forecast import revenue_forecast as forecast
     return forecast(_charges(spark, root))
+
+CHARGE_CURRENCY_VARIANTS_SQL = """
+SELECT upper(trim(currency_code)) AS currency, COUNT(DISTINCT currency_code) AS spellings,
+       COUNT(*) AS rows, CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue
+FROM charges GROUP BY 1
+"""

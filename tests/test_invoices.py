@@ -12,6 +12,7 @@ CASES = [
     (plans.discount_type_summary, plans.DISCOUNT_TYPE_SUMMARY_SQL),
     (plans.invoice_charge_reconciliation, plans.INVOICE_CHARGE_RECONCILIATION_SQL),
     (plans.soft_deleted_in_mart, plans.SOFT_DELETED_IN_MART_SQL),
+    (plans.invoice_coupon_fanout, plans.INVOICE_COUPON_FANOUT_SQL),
 ]
 
 

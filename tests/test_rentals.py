@@ -21,6 +21,7 @@ CASES = [
     (plans.members_waiting_for_stock, plans.MEMBERS_WAITING_FOR_STOCK_SQL),
     (plans.member_rental_lookup, plans.MEMBER_RENTAL_LOOKUP_SQL),
     (plans.popular_titles_approx, plans.POPULAR_TITLES_APPROX_SQL),
+    (plans.allowance_disagreements, plans.ALLOWANCE_DISAGREEMENTS_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (plans.top_customers_by_revenue, plans.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (plans.duplicate_charges, plans.DUPLICATE_CHARGES_SQL),
     (plans.charge_quarantine, plans.CHARGE_QUARANTINE_SQL),
+    (plans.charge_currency_variants, plans.CHARGE_CURRENCY_VARIANTS_SQL),
 ]
 
 
