@@ -18,7 +18,7 @@ from millrace.operators import incremental as inc
 from millrace.session import scratch_path
 from millrace.sources.archive import (clear_staging, read_archive_day, sink_dated_archive,
                                       stage)
-from millrace.sources.sinks import path_exists, write_version
+from millrace.sources.sinks import attempt_path, committed_children, is_committed, write_version
 from millrace.sources.tables import read_table
 
 RUN_DATE = "2025-01-01"
@@ -29,9 +29,9 @@ class WarehouseTable:
     """A warehouse table: its existing content plus the batches loads appended.
 
     ``base`` is what the table held before these loads (read-only here);
-    ``appended_root`` receives one ``batch=<mark>`` folder per committed load.
-    A batch folder becomes visible with its ``_SUCCESS`` marker, so a batch is
-    appended whole or not at all, and a rerun for the same mark writes nothing.
+    ``appended_root`` receives one ``batch=<mark>-<attempt>`` folder per load.
+    A batch becomes visible with its ``_SUCCESS`` marker, so it is appended
+    whole or not at all, and a rerun for the same mark writes nothing.
     """
 
     spark: SparkSession
@@ -39,19 +39,7 @@ class WarehouseTable:
     appended_root: str
 
     def batch_paths(self) -> list[str]:
-        fs_paths = []
-        if not path_exists(self.spark, self.appended_root):
-            return fs_paths
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
-        root = jvm.org.apache.hadoop.fs.Path(self.appended_root)
-        fs = root.getFileSystem(conf)
-        for st in fs.listStatus(root):
-            p = st.getPath()
-            if st.isDirectory() and p.getName().startswith("batch=") and \
-                    fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                fs_paths.append(p.toString())
-        return sorted(fs_paths)
+        return [p for _, p in committed_children(self.spark, self.appended_root, "batch")]
 
     def read(self) -> DataFrame:
         out = self.base
@@ -61,10 +49,11 @@ class WarehouseTable:
         return out
 
     def append_batch(self, df: DataFrame, mark: int) -> bool:
-        path = os.path.join(self.appended_root, f"batch={mark}")
-        if path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+        """Append ``df`` as the batch starting at ``mark``, unless it is already committed."""
+        if is_committed(self.spark, self.appended_root, "batch", mark):
             return False
-        df.select(*self.base.columns).write.mode("overwrite").parquet(path)
+        df.select(*self.base.columns).write.mode("errorifexists").parquet(
+            attempt_path(self.appended_root, "batch", mark))
         return True
 
 
@@ -85,8 +74,8 @@ def load_table(spark: SparkSession, name: str, source: DataFrame, target: Wareho
     if rows == 0:
         return 0
     lines = read_archive_day(spark, archive_root, name, run_date)
-    staging_path = os.path.join(staging_root, name)
-    staged = stage(inc.archive_fields_by_position(lines, archive_schema(target.base)), staging_path)
+    staged, staging_path = stage(inc.archive_fields_by_position(lines, archive_schema(target.base)),
+                                 staging_root, name)
     target.append_batch(inc.append_new(target.base, staged, mark), mark)
     clear_staging(spark, staging_path)
     return rows
@@ -105,8 +94,8 @@ def replay_archive(spark: SparkSession, name: str, target: WarehouseTable, archi
     """Load a run date's archive after a stopped run, appending only rows not loaded yet."""
     mark = inc.high_watermark(target.read())
     lines = read_archive_day(spark, archive_root, name, run_date)
-    staging_path = os.path.join(staging_root, name)
-    staged = stage(inc.archive_fields_by_position(lines, archive_schema(target.base)), staging_path)
+    staged, staging_path = stage(inc.archive_fields_by_position(lines, archive_schema(target.base)),
+                                 staging_root, name)
     fresh = inc.append_new(target.base, staged, mark).cache()
     n = fresh.count()
     if n:
@@ -173,3 +162,71 @@ def replace_target(df: DataFrame, table_base: str) -> str:
     return write_version(df, table_base)
 
 
+# SQL statements of the same results over the tables as views.
+
+# Longest character prefix of at most 256 UTF-8 bytes, then trailing blanks removed.
+_NOTE_SQL = ("CASE WHEN note IS NULL THEN NULL WHEN strlen(note) <= 256 THEN rtrim(note, ' ') "
+             "ELSE rtrim(left(note, (SELECT max(k) FROM range(0, 257) t(k) "
+             "WHERE strlen(left(note, k::BIGINT)) <= 256)::BIGINT), ' ') END")
+
+MISSED_LATE_ROWS_SQL = """
+SELECT s.id, s.created_at, s.updated_at FROM app_records s
+WHERE s.id <= (SELECT COALESCE(MAX(id), 0) FROM dwh_records)
+  AND s.id NOT IN (SELECT id FROM dwh_records)
+"""
+
+CHANGED_AFTER_LOAD_SQL = """
+WITH t AS (SELECT id, MAX(updated_at) AS target_updated_at FROM dwh_records GROUP BY id)
+SELECT s.id, date_trunc('second', s.updated_at) AS source_updated_at, t.target_updated_at
+FROM app_records s JOIN t USING (id)
+WHERE s.updated_at IS NOT NULL
+  AND (t.target_updated_at IS NULL OR date_trunc('second', s.updated_at) > t.target_updated_at)
+"""
+
+LOAD_RECONCILIATION_SQL = """
+WITH m AS (SELECT COALESCE(MAX(id), 0) AS mark FROM dwh_records),
+t AS (SELECT id, MAX(updated_at) AS tu FROM dwh_records GROUP BY id)
+SELECT (SELECT mark FROM m) AS mark,
+  (SELECT COUNT(*) FROM app_records) AS source_rows,
+  (SELECT COUNT(*) FROM dwh_records) AS target_rows,
+  (SELECT COUNT(DISTINCT id) FROM dwh_records) AS target_ids,
+  (SELECT COUNT(*) FROM dwh_records) - (SELECT COUNT(DISTINCT id) FROM dwh_records) AS repeated_rows,
+  (SELECT COUNT(*) FROM app_records WHERE id > (SELECT mark FROM m)) AS pending,
+  (SELECT COUNT(*) FROM app_records WHERE id <= (SELECT mark FROM m)
+      AND id NOT IN (SELECT id FROM dwh_records)) AS missing,
+  (SELECT COUNT(*) FROM app_records s JOIN t USING (id) WHERE s.updated_at IS NOT NULL
+      AND (t.tu IS NULL OR date_trunc('second', s.updated_at) > t.tu)) AS changed,
+  (SELECT COUNT(*) FROM t WHERE id NOT IN (SELECT id FROM app_records)) AS orphans
+"""
+
+_DEDUP_ORDER = ("updated_at DESC NULLS LAST, created_at DESC NULLS LAST, status NULLS FIRST, "
+                "note NULLS FIRST, account_ref NULLS FIRST, plan_code NULLS FIRST, "
+                "amount_cents NULLS FIRST")
+
+TARGET_DEDUPLICATE_SQL = f"""
+SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents, note FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY {_DEDUP_ORDER}) AS rn FROM dwh_records
+) x WHERE rn = 1
+"""
+
+FULL_RELOAD_SQL = f"""
+SELECT id, date_trunc('second', created_at) AS created_at, date_trunc('second', updated_at) AS updated_at,
+       account_ref, status, plan_code, amount_cents, {_NOTE_SQL} AS note
+FROM app_records
+"""
+
+INCREMENTAL_LOAD_SQL = f"""
+SELECT * FROM dwh_records
+UNION ALL
+SELECT * FROM ({FULL_RELOAD_SQL}) s WHERE id > (SELECT COALESCE(MAX(id), 0) FROM dwh_records)
+"""
+
+INCREMENTAL_UPSERT_LATEST_SQL = f"""
+SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents, note FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, src,
+         created_at DESC NULLS LAST, status NULLS FIRST, note NULLS FIRST, account_ref NULLS FIRST,
+         plan_code NULLS FIRST, amount_cents NULLS FIRST) AS rn
+  FROM (SELECT *, 1 AS src FROM ({FULL_RELOAD_SQL}) s
+        UNION ALL SELECT *, 2 AS src FROM dwh_records) u
+) x WHERE rn = 1
+"""

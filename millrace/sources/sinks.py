@@ -9,6 +9,8 @@ safe, and a failed write leaves the previous version current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def committed_children(spark: SparkSession, base: str, prefix: str,
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(prefix + "="):
             try:
-                n = int(name.split("=", 1)[1])
+                n = int(name.split("=", 1)[1].split("-", 1)[0])
             except ValueError:
                 continue
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
@@ -105,16 +107,29 @@ def committed_children(spark: SparkSession, base: str, prefix: str,
     return sorted(out)
 
 
+def attempt_path(base: str, prefix: str, n: int) -> str:
+    """A new folder for one attempt at writing ``<prefix>=<n>`` under ``base``.
+
+    Every attempt writes its own folder and nothing is overwritten: an attempt
+    that failed half way leaves an uncommitted folder that readers skip.
+    """
+    return f"{base.rstrip('/')}/{prefix}={n}-{uuid.uuid4().hex[:12]}"
+
+
+def is_committed(spark: SparkSession, base: str, prefix: str, n: int, marker: str = "_SUCCESS") -> bool:
+    return any(v == n for v, _ in committed_children(spark, base, prefix, marker))
+
+
 def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write ``df`` as ``<base>/batch=<id>`` unless that batch is already committed.
+    """Write ``df`` as batch ``batch_id`` under ``base`` unless that batch is already committed.
 
     Used from ``foreachBatch``: a micro-batch replayed after a failure finds its
-    folder complete and writes nothing, so each batch lands exactly once.
+    batch committed and writes nothing, so each batch lands exactly once.
     """
-    path = f"{base.rstrip('/')}/batch={batch_id}"
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if is_committed(spark, base, "batch", batch_id):
         return False
-    df.write.format(fmt).mode("overwrite").save(path)
+    df.write.format(fmt).mode("errorifexists").save(attempt_path(base, "batch", batch_id))
     return True
 
 
@@ -127,7 +142,7 @@ def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet") -
 
 
 def write_tables_version(tables: dict[str, DataFrame], base: str, n: int | None = None) -> str | None:
-    """Publish several tables together as ``<base>/version=<n>/<table>``.
+    """Publish several tables together as version ``n`` under ``base``.
 
     The version counts only once its commit marker exists, written after every
     table, so readers see all tables of a version or none.  With an explicit
@@ -139,9 +154,9 @@ def write_tables_version(tables: dict[str, DataFrame], base: str, n: int | None
         n = done[-1][0] + 1 if done else 0
     elif any(v == n for v, _ in done):
         return None
-    path = f"{base.rstrip('/')}/version={n}"
+    path = attempt_path(base, "version", n)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
     _touch(spark, f"{path}/{COMMIT_MARKER}")
     return path
 

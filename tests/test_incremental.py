@@ -65,7 +65,8 @@ def test_rerun_adds_nothing_and_empty_target_starts_at_zero(spark, tmp_path):
     assert second.collect()[0]["rows"] == 0
     assert target.read().count() == 2
     # The staging table is left empty and the archive holds the day's batch.
-    assert spark.read.parquet(str(tmp_path / "stage" / "records")).count() == 0
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "stage" / "records"))
+    assert staged.count() == 0
     assert spark.read.text(str(tmp_path / "arch" / "records" / "event_date=2025-01-01")).count() == 2
 
 

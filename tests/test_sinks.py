@@ -41,7 +41,7 @@ def test_versions_replace_atomically(spark, sf001, tmp_path):
 def test_table_versions_publish_all_or_nothing(spark, tmp_path):
     base = str(tmp_path / "state")
     a = spark.range(3).withColumnRenamed("id", "x")
-    assert write_tables_version({"a": a, "b": a}, base, 1).endswith("version=1")
+    assert "/version=1-" in write_tables_version({"a": a, "b": a}, base, 1)
     assert write_tables_version({"a": a, "b": a}, base, 1) is None
     os.makedirs(tmp_path / "state" / "version=2" / "a")
     n, tables = read_tables_version(spark, base, ["a", "b"])
