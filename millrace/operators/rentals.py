@@ -40,6 +40,33 @@ def rental_counts(rental: DataFrame, as_of: str = AS_OF) -> DataFrame:
         F.count(F.when(F.col("returned_date").isNull(), True)).alias("out_now"))
 
 
+def _allowance_inputs(members: DataFrame, membership: DataFrame, rental: DataFrame, as_of: str) -> DataFrame:
+    return _plans(members, membership).join(rental_counts(rental, as_of), "member_id", "left")
+
+
+def _corrected_allowance() -> dict[str, Column]:
+    has_history = F.col("rentals").isNotNull()
+    shipped = F.coalesce(F.col("shipped_this_month"), F.lit(0))
+    out_now = F.coalesce(F.col("out_now"), F.lit(0))
+    capped = F.greatest(F.lit(0), F.least(F.col("limit_per_month") - shipped, F.col("dvd_at_time") - out_now))
+    return {"has_history": has_history,
+            "shipped_this_month": shipped.cast("bigint"),
+            "out_now": out_now.cast("bigint"),
+            "allowance": F.when(~has_history, F.col("dvd_at_time")).otherwise(capped).cast("int")}
+
+
+def _compat_allowance() -> dict[str, Column]:
+    has_history = F.col("rentals").isNotNull()
+    shipped = F.coalesce(F.col("shipped_in_window"), F.lit(0))
+    out_now = F.when(F.col("out_now") > 0, F.col("out_now"))
+    a = F.col("limit_per_month") - shipped
+    b = F.col("dvd_at_time") - out_now
+    pick = F.when(a < b, a).when(b < a, b)
+    return {"shipped_in_window": shipped.cast("bigint"),
+            "out_now": out_now.cast("bigint"),
+            "allowance": F.when(~has_history, F.col("dvd_at_time")).otherwise(pick).cast("int")}
+
+
 def rental_allowance(members: DataFrame, membership: DataFrame, rental: DataFrame,
                      as_of: str = AS_OF) -> DataFrame:
     """How many more discs each member may receive now.
@@ -47,17 +74,9 @@ def rental_allowance(members: DataFrame, membership: DataFrame, rental: DataFram
     Without history the at-a-time limit applies; otherwise the lesser of what
     is left of the monthly and the at-a-time limit, never below 0.
     """
-    counts = rental_counts(rental, as_of)
-    df = _plans(members, membership).join(counts, "member_id", "left")
-    has_history = F.col("rentals").isNotNull()
-    shipped = F.coalesce(F.col("shipped_this_month"), F.lit(0))
-    out_now = F.coalesce(F.col("out_now"), F.lit(0))
-    capped = F.greatest(F.lit(0), F.least(F.col("limit_per_month") - shipped, F.col("dvd_at_time") - out_now))
-    allowance = F.when(~has_history, F.col("dvd_at_time")).otherwise(capped)
-    return df.select("member_id", has_history.alias("has_history"),
-                     shipped.cast("bigint").alias("shipped_this_month"),
-                     out_now.cast("bigint").alias("out_now"),
-                     allowance.cast("int").alias("allowance"))
+    cols = _corrected_allowance()
+    return _allowance_inputs(members, membership, rental, as_of).select(
+        "member_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def rental_allowance_compat(members: DataFrame, membership: DataFrame, rental: DataFrame,
@@ -68,17 +87,9 @@ def rental_allowance_compat(members: DataFrame, membership: DataFrame, rental: D
     the previous and the current month; a member with nothing out counts NULL
     rentals out; equal limits give NULL; negatives stay.
     """
-    counts = rental_counts(rental, as_of)
-    df = _plans(members, membership).join(counts, "member_id", "left")
-    has_history = F.col("rentals").isNotNull()
-    shipped = F.coalesce(F.col("shipped_in_window"), F.lit(0))
-    out_now = F.when(F.col("out_now") > 0, F.col("out_now"))
-    a = F.col("limit_per_month") - shipped
-    b = F.col("dvd_at_time") - out_now
-    pick = F.when(a < b, a).when(b < a, b)
-    allowance = F.when(~has_history, F.col("dvd_at_time")).otherwise(pick)
-    return df.select("member_id", shipped.cast("bigint").alias("shipped_in_window"),
-                     out_now.cast("bigint").alias("out_now"), allowance.cast("int").alias("allowance"))
+    cols = _compat_allowance()
+    return _allowance_inputs(members, membership, rental, as_of).select(
+        "member_id", *[c.alias(n) for n, c in cols.items()])
 
 
 # ------------------------------------------------------------ queue lookups
@@ -241,13 +252,21 @@ def stock_history_audit(dvd: DataFrame, rental: DataFrame) -> DataFrame:
 
 
 def title_demand(dvd: DataFrame, queue: DataFrame, rental: DataFrame) -> DataFrame:
-    """Per title: members queueing it, members with it first, discs out, shortage."""
-    q = queue.where(F.col("dvd_id").isNotNull())
-    queued = q.groupBy("dvd_id").agg(F.count_distinct("member_id").alias("queued_members"))
-    firsts = (q.groupBy("member_id").agg(F.min(queue_order(q)).alias("_b"))
-              .groupBy(F.col("_b.dvd_id").alias("dvd_id")).agg(F.count(F.lit(1)).alias("first_choice")))
+    """Per title: members queueing it, members with it first, discs out, shortage.
+
+    One pass over the queue: rows are reduced to one row per member and title
+    (its best position), each member's first title is marked with a window
+    over those pairs, and a per-title aggregate counts both.
+    """
+    pairs = (queue.where(F.col("dvd_id").isNotNull()).groupBy("member_id", "dvd_id")
+             .agg(F.min("queue_position").alias("queue_position")))
+    order = F.struct("queue_position", "dvd_id")
+    marked = pairs.withColumn("_first", order == F.min(order).over(Window.partitionBy("member_id")))
+    per_title = marked.groupBy("dvd_id").agg(
+        F.count(F.lit(1)).alias("queued_members"),
+        F.count(F.when(F.col("_first"), True)).alias("first_choice"))
     out = open_rentals(rental).groupBy("dvd_id").agg(F.count(F.lit(1)).alias("open_rentals"))
-    d = dvd.join(queued, "dvd_id", "left").join(firsts, "dvd_id", "left").join(out, "dvd_id", "left")
+    d = dvd.join(per_title, "dvd_id", "left").join(out, "dvd_id", "left")
     qm = F.coalesce(F.col("queued_members"), F.lit(0))
     return d.select("dvd_id", "on_hand", qm.alias("queued_members"),
                     F.coalesce(F.col("first_choice"), F.lit(0)).alias("first_choice"),
@@ -286,47 +305,56 @@ def member_plan_check(members: DataFrame, membership: DataFrame) -> DataFrame:
 def queue_validation(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> DataFrame:
     """Queue rows shipping cannot use as they stand, each with its reason.
 
-    Repeats and ties are found with aggregates joined back to the rows (the
-    first row of a repeated title is the smallest (position, added_at)), not
-    with windows, so one member with a very long queue is reduced map-side
-    and its join can be split by adaptive execution.
+    One pass over the queue: identical rows are collapsed into counts, the
+    first row of each member and title (smallest position, then earliest
+    added_at) and the positions shared by several first rows are found with
+    windows over those collapsed rows, keyed finely by member and title or by
+    member and position, and the flagged copies are expanded again over many
+    tasks.
     """
     cols = ["member_id", "dvd_id", "queue_position", "added_at"]
-    known_m = members.select(F.col("member_id").alias("_m"))
-    known_d = dvd.select(F.col("dvd_id").alias("_d"))
+    known_m = members.select(F.col("member_id").alias("_m")).distinct()
+    known_d = dvd.select(F.col("dvd_id").alias("_d")).distinct()
     q = (queue.select(*cols)
          .join(known_m, F.col("member_id") == F.col("_m"), "left")
          .join(known_d, F.col("dvd_id") == F.col("_d"), "left"))
     early = (F.when(F.col("dvd_id").isNull(), "null_title")
              .when(F.col("_m").isNull(), "unknown_member")
              .when(F.col("_d").isNull(), "unknown_title"))
-    q = q.withColumn("_r", early).drop("_m", "_d")
-    # Identical rows are collapsed to one row with a count, then split again.
-    clean = (q.where(F.col("_r").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
-    firsts = (clean.groupBy("member_id", "dvd_id")
-              .agg(F.min(F.struct("queue_position", "added_at")).alias("_first")))
-    clean = clean.join(firsts, ["member_id", "dvd_id"]).withColumn(
-        "_is_first", F.struct("queue_position", "added_at") == F.col("_first"))
-    repeats = clean.select(*cols, (F.col("_copies") - F.col("_is_first").cast("bigint")).alias("_n"))
-    repeated = expand_counts(repeats.where(F.col("_n") > 0), "_n") \
-        .select(*cols, F.lit("repeated_title").alias("_r"))
-    rest = clean.where(F.col("_is_first")).select(*cols)
-    ties = (rest.groupBy("member_id", "queue_position").agg(F.count(F.lit(1)).alias("_at_pos"))
-            .where(F.col("_at_pos") > 1))
-    tied = rest.join(ties, ["member_id", "queue_position"], "left_semi") \
-        .select(*cols, F.lit("tied_position").alias("_r"))
-    flagged = (q.where(F.col("_r").isNotNull()).select(*cols, "_r")
-               .unionByName(repeated).unionByName(tied))
-    return flagged.select(*cols, F.col("_r").alias("reason"))
-
-
-def members_waiting_for_stock(allowance: DataFrame, queue: DataFrame, next_stock: DataFrame) -> DataFrame:
-    """Members who may receive discs and have a queue, but nothing in it is on hand."""
-    queued = (queue.where(F.col("dvd_id").isNotNull()).groupBy("member_id")
-              .agg(F.count(F.lit(1)).alias("queued")))
+    groups = q.withColumn("_early", early).groupBy(*cols, "_early").agg(F.count(F.lit(1)).alias("_n"))
+    clean = F.col("_early").isNull()
+    spread = F.struct(F.lit(1).alias("k"), F.xxhash64(*cols).alias("a"), F.lit(None).cast("bigint").alias("b"))
+    by_pair = Window.partitionBy(F.when(clean, F.struct(F.lit(0).alias("k"), F.col("member_id").alias("a"),
+                                                         F.col("dvd_id").alias("b"))).otherwise(spread))
+    order = F.struct("queue_position", "added_at")
+    g = groups.withColumn("_first", clean & (order == F.min(F.when(clean, order)).over(by_pair)))
+    by_position = Window.partitionBy(F.when(F.col("_first"), F.struct(
+        F.lit(0).alias("k"), F.col("member_id").alias("a"),
+        F.col("queue_position").cast("bigint").alias("b"))).otherwise(spread))
+    g = g.withColumn("_at_position", F.count(F.when(F.col("_first"), True)).over(by_position))
+    first_reason = F.when(F.col("_first") & (F.col("_at_position") > 1), F.lit("tied_position"))
+    parts = F.when(~clean, F.array(F.struct(F.col("_early").alias("reason"), F.col("_n").alias("n")))) \
+        .when(F.col("_first"), F.array(
+            F.struct(first_reason.alias("reason"), F.lit(1).cast("bigint").alias("n")),
+            F.struct(F.lit("repeated_title").alias("reason"), (F.col("_n") - 1).alias("n")))) \
+        .otherwise(F.array(F.struct(F.lit("repeated_title").alias("reason"), F.col("_n").alias("n"))))
+    rows = (g.select(*cols, F.inline(parts)).where(F.col("reason").isNotNull() & (F.col("n") > 0))
+            .withColumnRenamed("n", "_copies"))
+    return expand_counts(rows, "_copies").select(*cols, "reason")
+
+
+def members_waiting_for_stock(allowance: DataFrame, queue: DataFrame, dvd: DataFrame) -> DataFrame:
+    """Members who may receive discs and have a queue, but nothing in it is on hand.
+
+    One pass over the queue counts each member's titled rows and finds whether
+    any of them is in stock.
+    """
+    in_stock = dvd.where(F.col("on_hand") >= 1).select(F.col("dvd_id").alias("_stocked")).distinct()
+    q = queue.where(F.col("dvd_id").isNotNull()).join(in_stock, F.col("dvd_id") == F.col("_stocked"), "left")
+    per_member = q.groupBy("member_id").agg(F.count(F.lit(1)).alias("queued"),
+                                            F.count("_stocked").alias("_stocked_rows"))
     return (allowance.where(F.col("allowance") >= 1).select("member_id", "allowance")
-            .join(queued, "member_id")
-            .join(next_stock.where(F.col("next_dvd_id").isNull()).select("member_id"), "member_id", "left_semi")
+            .join(per_member.where(F.col("_stocked_rows") == 0), "member_id")
             .select("member_id", "allowance", "queued"))
 
 
@@ -345,12 +373,11 @@ def allowance_disagreements(members: DataFrame, membership: DataFrame, rental: D
 
     Shows how many members the original function's defects (its shipping
     window, NULL when nothing is out, NULL for equal limits, negative values)
-    actually affect, and how.
+    actually affect, and how.  Both allowances come from one pass over rentals.
     """
-    fixed = rental_allowance(members, membership, rental, as_of)
-    compat = rental_allowance_compat(members, membership, rental, as_of).select(
-        "member_id", "shipped_in_window", F.col("allowance").alias("compat_allowance"))
-    return (fixed.join(compat, "member_id")
-            .where(~F.col("allowance").eqNullSafe(F.col("compat_allowance")))
-            .select("member_id", "allowance", "compat_allowance", "shipped_this_month",
-                    "shipped_in_window", "out_now"))
+    fixed, compat = _corrected_allowance(), _compat_allowance()
+    both = _allowance_inputs(members, membership, rental, as_of).select(
+        "member_id", fixed["allowance"].alias("allowance"), compat["allowance"].alias("compat_allowance"),
+        fixed["shipped_this_month"].alias("shipped_this_month"),
+        compat["shipped_in_window"].alias("shipped_in_window"), fixed["out_now"].alias("out_now"))
+    return both.where(~F.col("allowance").eqNullSafe(F.col("compat_allowance")))

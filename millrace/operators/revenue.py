@@ -238,32 +238,31 @@ def charge_quarantine(charges: DataFrame) -> DataFrame:
 
     Rules, each looking only at rows no earlier rule flagged: null id, null
     revenue, null type, extra copies of a fully repeated row, and ids shared by
-    rows that differ.  Identical rows are collapsed with a count (a partial
-    aggregate) and expanded again at the end, so a heavily repeated row never
-    sits whole in one task.
+    rows that differ.  One scan: identical rows are collapsed into one row with
+    a count (a partial aggregate), ids with several distinct clean rows are
+    found with a window over those collapsed rows, and every input row is
+    emitted again by expanding the counts over many tasks, so a heavily
+    repeated row never sits whole in one task.
     """
     cols = CHARGE_COLUMNS
-    rule = (F.when(F.col("charge_id").isNull(), "null_id")
-            .when(F.col("revenue").isNull(), "null_revenue")
-            .when(F.col("charge_type").isNull(), "null_type"))
-    flagged = charges.withColumn("reason", rule)
-
-    early = flagged.where(F.col("reason").isNotNull())
-    rest = flagged.where(F.col("reason").isNull()).drop("reason")
-    groups = rest.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    conflicts = (groups.groupBy("charge_id").agg(F.count(F.lit(1)).alias("_variants"))
-                 .where(F.col("_variants") > 1).select("charge_id", F.lit(True).alias("_conflict")))
-    judged = groups.join(conflicts, "charge_id", "left")
-    kept = judged.select(*cols, F.when(F.col("_conflict"), "conflicting_id")
-                         .cast("string").alias("reason"))
-    extra = (judged.where(F.col("_n") > 1)
-             .select(*cols, F.lit("duplicate").alias("reason"), (F.col("_n") - 1).alias("_n")))
-    copies = expand_counts(extra, "_n")
-    out = early.unionByName(kept).unionByName(copies)
+    early = (F.when(F.col("charge_id").isNull(), "null_id")
+             .when(F.col("revenue").isNull(), "null_revenue")
+             .when(F.col("charge_type").isNull(), "null_type"))
+    groups = charges.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_early", early)
+    # Flagged rows are spread by a hash of the row rather than all sharing the null id.
+    key = F.when(F.col("_early").isNull(), F.struct(F.lit(0).alias("k"), F.col("charge_id").alias("v"))) \
+        .otherwise(F.struct(F.lit(1).alias("k"), F.xxhash64(*cols).alias("v")))
+    variants = F.count(F.when(F.col("_early").isNull(), True)).over(Window.partitionBy(key))
+    judged = groups.withColumn("_variants", variants)
+    first_reason = F.coalesce(F.col("_early"), F.when(F.col("_variants") > 1, F.lit("conflicting_id")))
+    copies_reason = F.coalesce(F.col("_early"), F.lit("duplicate"))
+    parts = F.array(
+        F.struct(first_reason.alias("reason"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(copies_reason.alias("reason"), (F.col("_n") - 1).alias("n")))
+    rows = judged.select(*cols, F.inline(parts)).withColumnRenamed("n", "_copies")
+    out = expand_counts(rows, "_copies")
     return out.select(*cols, "reason", F.col("reason").isNotNull().alias("quarantined"))
 
-
-
 def charge_currency_variants(charges: DataFrame) -> DataFrame:
     """Currency codes as stored, grouped by their upper-case trimmed form.
 

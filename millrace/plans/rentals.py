@@ -51,7 +51,9 @@ def validate_rental_actions(spark: SparkSession, root: str) -> DataFrame:
 def rental_closures(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The open rental each accepted action closes."""
     rental = _t(spark, root, "rental")
-    validated = rt.validate_rental_actions(_t(spark, root, "rental_actions"), rental)
+    # Validated actions are read twice below; checkpointing them keeps one pass
+    # over the rentals for validation.
+    validated = rt.validate_rental_actions(_t(spark, root, "rental_actions"), rental).checkpoint(eager=True)
     return rt.rental_closures(validated, rental, as_of)
 
 
@@ -186,7 +188,7 @@ def title_turnaround(spark: SparkSession, root: str) -> DataFrame:
 def members_waiting_for_stock(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Members with an allowance and a queue but nothing in it on hand."""
     return rt.members_waiting_for_stock(rental_allowance(spark, root, as_of), _t(spark, root, "rental_queue"),
-                                        next_in_stock(spark, root))
+                                        _t(spark, root, "dvd"))
 
 
 def register_rental_functions(spark: SparkSession, root: str, as_of: str = AS_OF) -> None:
