@@ -169,6 +169,17 @@ def apply_closures(rental: DataFrame, closures: DataFrame) -> DataFrame:
             .select(*rental.columns))
 
 
+def apply_returns_compat(rental: DataFrame, validated: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Returns as the original procedure applied them: every rental of the member and
+    title, open or closed, is stamped with ``as_of``; losses close nothing."""
+    returned = (accepted_actions(validated).where(F.col("action") == RETURN)
+                .select("member_id", "dvd_id").distinct().withColumn("_hit", F.lit(True)))
+    return (rental.join(returned, ["member_id", "dvd_id"], "left")
+            .withColumn("returned_date", F.when(F.col("_hit"), ntz_literal(as_of))
+                        .otherwise(F.col("returned_date")))
+            .select(*rental.columns))
+
+
 def record_lost_items(validated: DataFrame, members: DataFrame, membership: DataFrame,
                       start_id: int = 1) -> DataFrame:
     """One charged history record per accepted loss, ids rising with action_id."""
@@ -187,14 +198,20 @@ def inventory_deltas(validated: DataFrame) -> DataFrame:
         F.count(F.when(F.col("action") == LOST, True)).alias("_losses"))
 
 
-def apply_inventory_deltas(dvd: DataFrame, validated: DataFrame) -> DataFrame:
-    """Stock counters after the batch's accepted returns and losses."""
+def apply_inventory_deltas(dvd: DataFrame, validated: DataFrame, compat: bool = False) -> DataFrame:
+    """Stock counters after the batch's accepted returns and losses.
+
+    Corrected: a return moves a disc from on rent to on hand, a loss from on
+    rent to lost.  ``compat=True`` keeps the original procedure's counters,
+    where neither lowers on_rent.
+    """
     d = dvd.join(inventory_deltas(validated), "dvd_id", "left")
     r = F.coalesce(F.col("_returns"), F.lit(0))
     lost = F.coalesce(F.col("_losses"), F.lit(0))
+    on_rent = F.col("on_rent") if compat else F.col("on_rent") - r - lost
     return d.select("dvd_id", "title",
                     (F.col("on_hand") + r).cast("int").alias("on_hand"),
-                    (F.col("on_rent") - r - lost).cast("int").alias("on_rent"),
+                    on_rent.cast("int").alias("on_rent"),
                     (F.col("lost") + lost).cast("int").alias("lost"),
                     "release_year")
 
