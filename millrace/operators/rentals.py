@@ -81,7 +81,7 @@ def rental_allowance(members: DataFrame, membership: DataFrame, rental: DataFram
 
 def rental_allowance_compat(members: DataFrame, membership: DataFrame, rental: DataFrame,
                             as_of: str = AS_OF) -> DataFrame:
-    """The allowance as the original rental function computed it, defects included.
+    """The allowance under the legacy rental rules, defects included.
 
     The shipping window runs between the midnights that start the last days of
     the previous and the current month; a member with nothing out counts NULL
@@ -170,7 +170,7 @@ def apply_closures(rental: DataFrame, closures: DataFrame) -> DataFrame:
 
 
 def apply_returns_compat(rental: DataFrame, validated: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Returns as the original procedure applied them: every rental of the member and
+    """Returns under the legacy rules: every rental of the member and
     title, open or closed, is stamped with ``as_of``; losses close nothing."""
     returned = (accepted_actions(validated).where(F.col("action") == RETURN)
                 .select("member_id", "dvd_id").distinct().withColumn("_hit", F.lit(True)))
@@ -202,7 +202,7 @@ def apply_inventory_deltas(dvd: DataFrame, validated: DataFrame, compat: bool =
     """Stock counters after the batch's accepted returns and losses.
 
     Corrected: a return moves a disc from on rent to on hand, a loss from on
-    rent to lost.  ``compat=True`` keeps the original procedure's counters,
+    rent to lost.  ``compat=True`` keeps the legacy counters,
     where neither lowers on_rent.
     """
     d = dvd.join(inventory_deltas(validated), "dvd_id", "left")
@@ -386,9 +386,9 @@ def usable_queue(queue: DataFrame, members: DataFrame, dvd: DataFrame) -> tuple[
 
 def allowance_disagreements(members: DataFrame, membership: DataFrame, rental: DataFrame,
                             as_of: str = AS_OF) -> DataFrame:
-    """Members whose allowance under the original rules differs from the corrected one.
+    """Members whose allowance under the legacy rules differs from the corrected one.
 
-    Shows how many members the original function's defects (its shipping
+    Shows how many members the legacy rules' defects (its shipping
     window, NULL when nothing is out, NULL for equal limits, negative values)
     actually affect, and how.  Both allowances come from one pass over rentals.
     """

@@ -32,7 +32,7 @@ def rental_allowance(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 
 def rental_allowance_compat(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """The allowance as the original function computed it, for comparison."""
+    """The allowance under the legacy rules, defects included, for comparison."""
     return rt.rental_allowance_compat(_t(spark, root, "members"), _t(spark, root, "membership"),
                                       _t(spark, root, "rental"), as_of)
 
@@ -215,7 +215,7 @@ def member_rental_lookup(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 
 def allowance_disagreements(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Members whose allowance differs between the original and the corrected rules."""
+    """Members whose allowance differs between the legacy and the corrected rules."""
     return rt.allowance_disagreements(_t(spark, root, "members"), _t(spark, root, "membership"),
                                       _t(spark, root, "rental"), as_of)
 

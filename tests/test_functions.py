@@ -63,5 +63,5 @@ def test_compat_and_corrected_returns_and_losses(spark):
     got = {r.rental_id: r.returned_date for r in closed.collect()}
     assert got[1] == t and got[2] == dt.datetime(2024, 12, 31, 12) and got[3] == dt.datetime(2024, 12, 31, 12)
     old = {r.rental_id: r.returned_date for r in rt.apply_returns_compat(rental, v, "2024-12-31 12:00:00").collect()}
-    # The original procedure restamps the earlier return too and leaves the lost disc's rental open.
+    # The legacy rules restamp the earlier return too and leaves the lost disc's rental open.
     assert old == {1: dt.datetime(2024, 12, 31, 12), 2: dt.datetime(2024, 12, 31, 12), 3: None}
