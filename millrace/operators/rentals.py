@@ -122,7 +122,11 @@ def validate_rental_actions(actions: DataFrame, rental: DataFrame) -> DataFrame:
     """Accept or reject each action; the first k per member and title are accepted.
 
     k is the number of that member's open rentals of the title, so a second
-    action on the same open rental is rejected as repeated.
+    action on the same open rental is rejected as repeated.  Ranking keeps
+    only the first ``max k`` actions of each member and title per task before
+    the shuffle (a window group limit), so a member and title with a flood of
+    repeated actions never sorts them all in one task; the ranked rows are
+    joined back by action id.
     """
     open_pairs = (open_rentals(rental).groupBy("member_id", "dvd_id")
                   .agg(F.count(F.lit(1)).alias("_open")))
@@ -132,12 +136,19 @@ def validate_rental_actions(actions: DataFrame, rental: DataFrame) -> DataFrame:
              .when(F.col("dvd_id").isNull(), "null_title")
              .when(F.col("_open").isNull(), "not_on_rent"))
     df = df.withColumn("_early", early)
-    w = Window.partitionBy("member_id", "dvd_id", F.col("_early").isNull()).orderBy("action_id")
-    rank = F.when(F.col("_early").isNull(), F.row_number().over(w))
-    reason = F.coalesce(F.col("_early"), F.when(rank > F.col("_open"), F.lit("repeated")))
-    return df.select("action_id", "member_id", "dvd_id", "action",
-                     reason.isNull().alias("valid"), reason.alias("reason"),
-                     rank.alias("pair_rank"))
+    eligible = df.where(F.col("_early").isNull())
+    bound = eligible.agg(F.max("_open").alias("k")).first()["k"]
+    max_open = int(bound) if bound is not None else 0
+    w = Window.partitionBy("member_id", "dvd_id").orderBy("action_id")
+    ranked = (eligible.select("action_id", "member_id", "dvd_id", "_open")
+              .withColumn("pair_rank", F.row_number().over(w))
+              .where(F.col("pair_rank") <= max_open)
+              .where(F.col("pair_rank") <= F.col("_open"))
+              .select("action_id", "pair_rank"))
+    out = df.join(ranked, "action_id", "left")
+    reason = F.coalesce(F.col("_early"), F.when(F.col("pair_rank").isNull(), F.lit("repeated")))
+    return out.select("action_id", "member_id", "dvd_id", "action",
+                      reason.isNull().alias("valid"), reason.alias("reason"), "pair_rank")
 
 
 def accepted_actions(validated: DataFrame) -> DataFrame:
@@ -151,10 +162,15 @@ def rental_closures(validated: DataFrame, rental: DataFrame, as_of: str = AS_OF)
     rental_id); closed rentals are stamped with ``as_of``.
     """
     acts = accepted_actions(validated)
+    bound = acts.agg(F.max("pair_rank").alias("k")).first()["k"]
+    max_rank = int(bound) if bound is not None else 0
     w = Window.partitionBy("member_id", "dvd_id").orderBy("rental_id")
+    # Only the first max_rank open rentals of a member and title can be paired,
+    # so the ranking keeps at most that many per task before the shuffle.
     ranked = (open_rentals(rental).join(acts.select("member_id", "dvd_id").distinct(),
                                         ["member_id", "dvd_id"], "left_semi")
-              .select("rental_id", "member_id", "dvd_id", F.row_number().over(w).alias("pair_rank")))
+              .select("rental_id", "member_id", "dvd_id", F.row_number().over(w).alias("pair_rank"))
+              .where(F.col("pair_rank") <= max_rank))
     return (acts.join(ranked, ["member_id", "dvd_id", "pair_rank"])
             .select("action_id", "rental_id", "member_id", "dvd_id",
                     F.when(F.col("action") == RETURN, "return").otherwise("lost").alias("kind"),
