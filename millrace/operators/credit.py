@@ -220,10 +220,6 @@ def first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def n_of(arr: Column) -> Column:
-    return F.coalesce(F.size(arr), F.lit(0))
-
-
 def truelink() -> Column:
     return F.col("_truelink")
 
@@ -236,47 +232,12 @@ def partitions() -> Column:
     return F.col("_partitions")
 
 
-def tradelines() -> Column:
-    return F.col("_tradelines")
-
-
-def granted_trades() -> Column:
-    return F.col("_granted")
-
-
-def non_empty(c: Column) -> Column:
-    return c.isNotNull() & (c != F.lit(""))
-
-
 def label_fallback(coded: Column) -> Column:
     """A coded element's label: its abbreviation, else its description; empty is absent."""
     return F.coalesce(F.nullif(coded["abbreviation"], F.lit("")),
                       F.nullif(coded["description"], F.lit("")))
 
 
-def present_labels(labels: Column) -> Column:
-    return F.filter(labels, lambda x: non_empty(x))
-
-
-def histogram(labels: Column) -> Column:
-    """``array<string>`` -> ``map<string,bigint>`` of label counts; empty map for none."""
-    safe = F.coalesce(labels, F.array().cast("array<string>"))
-    entries = F.transform(F.array_distinct(safe),
-                          lambda v: F.struct(v.alias("key"),
-                                             F.size(F.filter(safe, lambda x: x == v)).cast("bigint")
-                                             .alias("value")))
-    return F.map_from_entries(entries)
-
-
-def characters(s: Column) -> Column:
-    """Every character of a string as an array (blanks included)."""
-    return F.regexp_extract_all(s, F.lit("(?s)(.)"), 1)
-
-
-# The label lists below are written as SQL expressions: each is handed to the
-# JVM in one call instead of one call per lambda and field access, which keeps
-# building the plan fast for fifteen nested histograms.
-
 def _kids_sql(arr: str, name: str) -> str:
     return f"flatten(filter(transform({arr}, x -> x.`{name}`), a -> a IS NOT NULL))"
 
@@ -511,21 +472,6 @@ def credit_features(parsed: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
 
 # ----------------------------------------------------- flattening by name
 
-def flatten_struct_columns(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Lift each struct column's fields one level to ``<parent><sep><child>`` columns.
-
-    Arrays stay whole; non-struct columns are kept as they are.
-    """
-    out = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StructType):
-            for child in field.dataType.fields:
-                out.append(F.col(field.name)[child.name].alias(f"{field.name}{sep}{child.name}"))
-        else:
-            out.append(F.col(field.name))
-    return df.select(*out)
-
-
 # Elements a report holds once; flattening takes their first occurrence.
 SINGULAR = ("Sources", "Borrower", "Birth", "CreditScore", "SB168Frozen")
 # Kept as one nested column when flattening.
