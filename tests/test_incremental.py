@@ -80,3 +80,19 @@ def test_archive_keeps_nulls_and_order(spark, tmp_path):
     obj = json.loads(line)
     assert list(obj) == inc.RECORD_COLUMNS
     assert obj["updated_at"] is None and obj["created_at"] == "2024-05-01 10:00:00"
+
+
+def test_every_configured_table_is_loaded_and_counted(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    app = spark.read.parquet(f"{sf001}/app_records.parquet")
+    dwh = spark.read.parquet(f"{sf001}/dwh_records.parquet")
+    tables = {
+        "accounts": (app, plans.WarehouseTable(spark, dwh, str(tmp_path / "wh" / "accounts"))),
+        "accounts_copy": (app, plans.WarehouseTable(spark, dwh.limit(0), str(tmp_path / "wh" / "copy"))),
+    }
+    counts = {r.table: r.rows for r in plans.run_incremental_load(
+        spark, tables, str(tmp_path / "arch"), str(tmp_path / "stage")).collect()}
+    mark = dwh.agg(F.max("id")).first()[0]
+    assert counts == {"accounts": app.where(F.col("id") > mark).count(),
+                      "accounts_copy": app.where(F.col("id") > 0).count()}
+    assert tables["accounts_copy"][1].read().count() == counts["accounts_copy"]
