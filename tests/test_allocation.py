@@ -84,3 +84,16 @@ def test_batch_conserves_discs_and_numbers_rentals(spark, sf001):
     assert not any((r.member_id, r.dvd_id) in shipped for r in left)
     stock = plans.rental_fulfilment(spark, sf001)
     assert {r.table for r in stock.collect()} >= {"dvd", "rental", "rental_queue"}
+
+
+def test_matches_serial_rule_under_heavy_contention(spark):
+    rng = random.Random(11)
+    for _ in range(4):
+        members = list(range(rng.randint(5, 9)))
+        titles = list(range(rng.randint(2, 4)))
+        served = {m: p for m, p in zip(members, rng.sample(range(1000), len(members)))}
+        allowance = {m: rng.choice([1, 2, 3]) for m in members}
+        stock = {t: rng.choice([1, 1, 2]) for t in titles}
+        queue = [(m, t, rng.randint(1, 9)) for m in members for t in titles if rng.random() < 0.8]
+        assert _run(spark, served, allowance, queue, stock) == \
+            serve_one_at_a_time(served, allowance, queue, stock)
