@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.timefns import ntz_micros
+
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 50_000) -> DataFrame:
     """Emit each row ``count_col`` times, dropping the count column.
@@ -34,7 +36,7 @@ def asc_nulls_first(c: Column) -> list[Column]:
 
 def desc_ts_nulls_last(c: Column) -> list[Column]:
     """Sort-key parts ordering a timestamp ``c`` descending, nulls last."""
-    return [c.isNull(), -F.unix_micros(c.cast("timestamp"))]
+    return [c.isNull(), -ntz_micros(c)]
 
 
 def assign_sequence_ids(df: DataFrame, order_cols: list[str], start: int, name: str) -> DataFrame:

@@ -10,6 +10,8 @@ hot customer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,8 +125,7 @@ OVERDUE_STATUSES = ("payment_due", "not_paid")
 
 def overdue_invoices(invoices: DataFrame, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Per customer and currency, unpaid invoices past due at ``as_of``."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    as_of_epoch = F.unix_seconds(as_of_ts.cast("timestamp"))
+    as_of_epoch = F.lit(int(dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc).timestamp()))
     overdue = invoices.where(
         F.col("status").isin(list(OVERDUE_STATUSES)) & (F.col("amount_due") > 0) &
         F.col("due_date").isNotNull() & (F.col("due_date") < as_of_epoch) &

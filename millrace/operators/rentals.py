@@ -28,7 +28,7 @@ def _plans(members: DataFrame, membership: DataFrame) -> DataFrame:
 def rental_counts(rental: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per member, in one pass: rentals, shipped in as_of's month, and still out."""
     t = ntz_literal(as_of)
-    month_start = F.date_trunc("month", t).cast("timestamp_ntz")
+    month_start = F.trunc(F.to_date(t), "month").cast("timestamp_ntz")
     next_month = F.add_months(month_start, 1).cast("timestamp_ntz")
     last_prev = F.last_day(F.add_months(t, -1)).cast("timestamp_ntz")
     last_this = F.last_day(t).cast("timestamp_ntz")

@@ -103,8 +103,8 @@ def revenue_alert(charges: DataFrame, as_of: str = "2024-07-16 18:00:00",
     One row, or none when no matching charge falls on the target date.
     """
     lo, hi = _utc_window_for_date(as_of)
-    near = charges.where((F.col("charge_date") >= F.lit(lo).cast("timestamp_ntz")) &
-                         (F.col("charge_date") < F.lit(hi).cast("timestamp_ntz")))
+    near = charges.where((F.col("charge_date") >= ntz_literal(lo.isoformat(sep=" "))) &
+                         (F.col("charge_date") < ntz_literal(hi.isoformat(sep=" "))))
     daily = daily_revenue(near, zone, types).where(F.col("revenue_date") == target_date(as_of, zone))
     return alert_rows(daily, threshold=threshold)
 

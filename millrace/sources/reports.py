@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.timefns import instant_to_utc_wall
+
 
 def decoded_path(uri: Column) -> Column:
     """A file URI as Spark reports it, with %XX escapes decoded ('+' stays '+')."""
@@ -23,7 +25,7 @@ def scan_xml_documents(spark: SparkSession, path: str, pattern: str | None = Non
     df = reader.text(path)
     return df.select(decoded_path(F.col("_metadata.file_path")).alias("file_path"),
                      F.col("value").alias("content"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+                     instant_to_utc_wall(F.col("_metadata.file_modification_time")).alias("arrived_at"))
 
 
 def sink_report_json(features: DataFrame, path: str) -> None:

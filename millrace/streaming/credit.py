@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.timefns import instant_to_utc_wall
+
 from millrace.operators import credit as cr
 from millrace.sources.reports import decoded_path
 from millrace.sources.sinks import read_batches, write_batch_once
@@ -24,7 +26,7 @@ def report_file_stream(spark: SparkSession, landing: str, max_files: int | None
     files = reader.load(landing)
     return files.select(decoded_path(F.col("_metadata.file_path")).alias("file_path"),
                         F.col("value").alias("content"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+                        instant_to_utc_wall(F.col("_metadata.file_modification_time")).alias("arrived_at"))
 
 
 def run_credit_report_stream(spark: SparkSession, landing: str, features: str, rejects: str,
