@@ -60,20 +60,21 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
     active = cand
     for round_no in range(1, max_rounds + 1):
         # Each member proposes to their best titles that have not refused them.
+        # Both are bounded (allowance rows per member), so each is written once
+        # per round rather than recomputed by every later step of the round.
         proposals = (active.withColumn("_m", F.row_number().over(by_member))
                      .where(F.col("_m") <= max_allowance)
                      .where(F.col("_m") <= F.col("allowance"))
-                     .drop("_m"))
+                     .drop("_m")).checkpoint(eager=True)
         # Each title holds its best proposers up to its stock.
         held = (proposals.withColumn("_t", F.row_number().over(by_title))
                 .where(F.col("_t") <= max_stock)
                 .where(F.col("_t") <= F.col("stock"))
-                .drop("_t"))
+                .drop("_t")).checkpoint(eager=True)
         refused = (proposals.join(held.select("member_id", "dvd_id"), ["member_id", "dvd_id"], "left_anti")
-                   .select("member_id", "dvd_id")).checkpoint(eager=True)
+                   .select("member_id", "dvd_id"))
         if refused.isEmpty():
             log.info("queue allocation settled after %d rounds", round_no)
-            held = held.checkpoint(eager=True)
             return held.select("member_id", "dvd_id",
                                F.row_number().over(by_member).cast("int").alias("ship_order"))
         # A full title only ever swaps holders for better-placed members, so the
