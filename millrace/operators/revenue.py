@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.money import round_whole, thousands_text
@@ -169,9 +169,7 @@ def late_charge_impact(charges: DataFrame, zone: str = ZONE,
     midnight that ends its revenue date.
     """
     df = with_revenue_date(matching_charges(charges, types), zone)
-    day_end_utc = utc_of_local(F.date_add("revenue_date", 1).cast("timestamp_ntz"), zone)
-    on_time = F.col("loaded_at") < day_end_utc + F.expr("INTERVAL 24 HOURS")
-    return (df.withColumn("_on_time", on_time)
+    return (df.withColumn("_on_time", _on_time(zone))
             .groupBy("revenue_date")
             .agg(F.sum("revenue").cast("decimal(28,2)").alias("final_revenue"),
                  F.sum(F.when(F.col("_on_time"), F.col("revenue"))).cast("decimal(28,2)")
@@ -181,6 +179,28 @@ def late_charge_impact(charges: DataFrame, zone: str = ZONE,
                  .alias("late_revenue")))
 
 
+def _on_time(zone: str) -> Column:
+    """Loaded within 24 hours after the local midnight that ends the revenue date."""
+    day_end_utc = utc_of_local(F.date_add("revenue_date", 1).cast("timestamp_ntz"), zone)
+    return F.col("loaded_at") < day_end_utc + F.expr("INTERVAL 24 HOURS")
+
+
+def late_arrivals_by_load_day(charges: DataFrame, zone: str = ZONE,
+                              types: Iterable[str] = RECURRING_TYPES) -> DataFrame:
+    """Per UTC load date: matching charges loaded, how many arrived after their day closed,
+    their revenue and the largest lag in days between revenue date and load date.
+
+    Sizes how long a daily figure must wait before it is final.
+    """
+    df = with_revenue_date(matching_charges(charges, types), zone) \
+        .withColumn("load_date", F.to_date("loaded_at")).withColumn("_late", ~_on_time(zone))
+    return df.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_late"), True)).alias("late_rows"),
+        F.sum(F.when(F.col("_late"), F.col("revenue"))).cast("decimal(28,2)").alias("late_revenue"),
+        F.max(F.when(F.col("_late"), F.datediff("load_date", "revenue_date"))).alias("max_lag_days"))
+
+
 def top_customers_by_revenue(charges: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the most revenue over all charges.
 

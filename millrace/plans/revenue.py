@@ -64,6 +64,11 @@ def late_charge_impact(spark: SparkSession, root: str) -> DataFrame:
     return rev.late_charge_impact(_charges(spark, root))
 
 
+def late_arrivals_by_load_day(spark: SparkSession, root: str) -> DataFrame:
+    """Charges per load date that arrived after their day closed, and how late."""
+    return rev.late_arrivals_by_load_day(_charges(spark, root))
+
+
 def duplicate_charges(spark: SparkSession, root: str) -> DataFrame:
     """Charge ids loaded more than once."""
     return rev.duplicate_charges(_charges(spark, root))
@@ -236,3 +241,19 @@ SELECT upper(trim(currency_code)) AS currency, COUNT(DISTINCT currency_code) AS
        COUNT(*) AS rows, CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue
 FROM charges GROUP BY 1
 """
+
+LATE_ARRIVALS_BY_LOAD_DAY_SQL = f"""
+WITH m AS (
+  SELECT *, {_LOCAL_DATE} AS revenue_date, CAST(loaded_at AS DATE) AS load_date FROM charges
+  WHERE charge_type IN ('recurring', 'retry')
+), t AS (
+  SELECT *, NOT (loaded_at < CAST(((CAST(revenue_date + 1 AS TIMESTAMP)
+             AT TIME ZONE 'America/Los_Angeles') AT TIME ZONE 'UTC') AS TIMESTAMP)
+             + INTERVAL 24 HOUR) AS late
+  FROM m
+)
+SELECT load_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+       CAST(SUM(revenue) FILTER (WHERE late) AS DECIMAL(28,2)) AS late_revenue,
+       CAST(MAX(CASE WHEN late THEN date_diff('day', revenue_date, load_date) END) AS INTEGER) AS max_lag_days
+FROM t GROUP BY 1
+"""

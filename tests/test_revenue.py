@@ -18,6 +18,7 @@ CASES = [
     (plans.duplicate_charges, plans.DUPLICATE_CHARGES_SQL),
     (plans.charge_quarantine, plans.CHARGE_QUARANTINE_SQL),
     (plans.charge_currency_variants, plans.CHARGE_CURRENCY_VARIANTS_SQL),
+    (plans.late_arrivals_by_load_day, plans.LATE_ARRIVALS_BY_LOAD_DAY_SQL),
 ]
 
 
