@@ -89,25 +89,27 @@ class Threshold(NamedTuple):
         return (self.under - self.over) * sizes // (self.under + self.over)
 
 
-@lru_cache(maxsize=16)
+@lru_cache(maxsize=1024)
+def band_from(threshold: Threshold, low: int) -> Band:
+    """The band whose least size is ``low``, with the number of segments that costs least."""
+    high = low * threshold.under // threshold.over
+    most = int(threshold.differences(2 * high))
+    best = (math.inf, 0, 0)
+    for spare in range(most + 2):
+        segments = most + 1 + spare
+        empty = segments * math.exp(-low / segments)  # expected for the smallest sets; near to Poisson
+        tail = 1 - sum(math.exp(i * math.log(empty) - empty - math.lgamma(i + 1)) for i in range(spare + 1))
+        best = min(best, (segments + max(tail, 0) * (low + most / 2), segments, spare))
+        if tail < 1e-4:
+            break
+    return Band(low, high, most, best[1], best[2], most // 2 + 1)
+
+
 def bands(threshold: Threshold, largest: int) -> list[Band]:
-    """Size bands up to ``largest``; similar sets lie in one band or in two neighbouring ones."""
-    out, low = [], 1
-    while not out or out[-2 if len(out) > 1 else -1].high < largest:
-        high = low * threshold.under // threshold.over
-        most = int(threshold.differences(2 * high))
-        options = []
-        for spare in range(most + 2):
-            segments = most + 1 + spare
-            empty = segments * math.exp(-low / segments)
-            tail, term = 1.0, math.exp(-empty)
-            for i in range(spare + 1):
-                tail -= term
-                term *= empty / (i + 1)
-            options.append((segments + max(tail, 0) * (low + most / 2), segments, spare))
-        _, segments, spare = min(options)
-        out.append(Band(low, high, most, segments, spare, most // 2 + 1))
-        low = high + 1
+    """Size bands up to ``largest`` and one more; similar sets lie in one band or in two neighbouring ones."""
+    out = [band_from(threshold, 1)]
+    while len(out) < 2 or out[-2].high < largest:
+        out.append(band_from(threshold, out[-1].high + 1))
     return out
 
 
@@ -234,28 +236,29 @@ def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str)
 def _compared(pairs: DataFrame, k: int, threshold: Threshold) -> DataFrame:
     """Add to ``centre_text, text`` pairs: ``linked``, and how the text's set differs from the centre's.
 
-    ``added`` and ``removed`` are the elements only the text or only the centre has.
+    ``added`` and ``removed`` are the elements only the text or only the centre has; they are
+    null where the pair has no ``others`` beside it.
     """
     kind = StructType([StructField("linked", LongType()), StructField("centre_size", LongType()),
                        StructField("size", LongType()), StructField("added", ArrayType(LongType())),
                        StructField("removed", ArrayType(LongType()))])
 
     @F.arrow_udf(kind)
-    def compare(centres: pa.Array, texts: pa.Array) -> pa.Array:
+    def compare(centres: pa.Array, texts: pa.Array, others: pa.Array) -> pa.Array:
         last, centre, out = None, np.zeros(0, np.uint64), []
-        for a, b in zip(centres, texts, strict=True):
+        for a, b, more in zip(centres, texts, others.to_pylist(), strict=True):
             if last is None or a != last:
                 last, centre = a, shingle_sets(*utf8(pa.array([a.as_py()], pa.string())), k).elements
             other = shingle_sets(*utf8(pa.array([b.as_py()], pa.string())), k).elements
             both = len(np.intersect1d(centre, other, assume_unique=True))
             out.append((int(threshold.links(both, len(centre) + len(other) - both)), len(centre), len(other),
-                        np.setdiff1d(other, centre, assume_unique=True).view(np.int64),
-                        np.setdiff1d(centre, other, assume_unique=True).view(np.int64)))
+                        np.setdiff1d(other, centre, assume_unique=True).view(np.int64) if more else None,
+                        np.setdiff1d(centre, other, assume_unique=True).view(np.int64) if more else None))
         columns = list(zip(*out, strict=True)) or [()] * 5
         types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], kind.names)
 
-    return pairs.withColumn("_c", compare("centre_text", "text")).drop("centre_text", "text").select("*", "_c.*").drop("_c")
+    return pairs.withColumn("_c", compare("centre_text", "text", "others")).drop("centre_text", "text").select("*", "_c.*").drop("_c")
 
 
 def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
@@ -275,6 +278,7 @@ def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
     any_member = n - F.greatest(F.lit(0), F.floor((n - most * larger / whole) / 2)) + 1
     base = compared.select("centre", "node", "size", "linked", "added", "removed", order.alias("_all"),
                            lone.cast("int").alias("_lone"), any_member.cast("int").alias("_any"))
+    base = base.where("added is not null")
     groups = base.where("linked = 0").select("centre").distinct()
     base = base.join(groups, "centre", "left_semi")
     left = (base.where("linked = 0").select("centre", F.col("node").alias("a"), F.explode(F.slice("_all", F.lit(1), F.col("_lone"))).alias("_e")))
@@ -323,11 +327,13 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
     documents = _identified(docs, k, doc_id, text)
     table = documents.select("doc", "size", "node").checkpoint()
     members = _shared_signatures(docs, k, threshold, text).checkpoint()
-    sizes = members.groupBy("signature").count()
+    sizes = members.groupBy("signature").count()  # at least 2
     weight = members.join(sizes, "signature").groupBy("node").agg(F.sum("count").alias("weight"))
     centres = (members.join(weight, "node").groupBy("signature")
-               .agg(F.max(F.struct("weight", "node")).alias("_best")).select("signature", F.col("_best.node").alias("centre")))
-    pairs = members.join(centres, "signature").where("node != centre").select("centre", "node").distinct().checkpoint()
+               .agg(F.max(F.struct("weight", "node")).alias("_best"), (F.count("node") > 2).alias("_others"))
+               .select("signature", F.col("_best.node").alias("centre"), "_others"))
+    pairs = (members.join(centres, "signature").where("node != centre")
+             .groupBy("centre", "node").agg(F.max("_others").alias("others")).checkpoint())
 
     involved = pairs.select("node").union(pairs.select("centre")).distinct()
     one_each = table.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
