@@ -233,64 +233,66 @@ def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str)
             .repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(shared, schema))
 
 
-def _compared(pairs: DataFrame, k: int, threshold: Threshold) -> DataFrame:
-    """Add to ``centre_text, text`` pairs: ``linked``, and how the text's set differs from the centre's.
-
-    ``added`` and ``removed`` are the elements only the text or only the centre has; they are
-    null where the pair has no ``others`` beside it.
+def _compared(pairs: DataFrame, texts: DataFrame, k: int, threshold: Threshold) -> DataFrame:
+    """Compare the sets of ``centre, node`` pairs: adds ``linked``, ``traits`` and ``n_any``.
+
+    Two members of a centre's group that are linked, although one is not linked to the centre, must
+    differ from the centre in much the same way.  ``traits`` are the first of a member's differences
+    in a fixed order (elements the centre lacks come first, as they are rarer), hashed
+    with the centre, and as many as such a pair needs to have one in common.  A member that is
+    compared with a lone one needs the first ``n_any`` only.  Both are null without ``others`` in the group.
     """
-    kind = StructType([StructField("linked", LongType()), StructField("centre_size", LongType()),
-                       StructField("size", LongType()), StructField("added", ArrayType(LongType())),
-                       StructField("removed", ArrayType(LongType()))])
+    kind = StructType([StructField("linked", LongType()), StructField("n_any", LongType()),
+                       StructField("traits", ArrayType(LongType()))])
 
     @F.arrow_udf(kind)
-    def compare(centres: pa.Array, texts: pa.Array, others: pa.Array) -> pa.Array:
+    def compare(centre_ids: pa.Array, centres: pa.Array, texts: pa.Array, others: pa.Array) -> pa.Array:
         last, centre, out = None, np.zeros(0, np.uint64), []
-        for a, b, more in zip(centres, texts, others.to_pylist(), strict=True):
-            if last is None or a != last:
-                last, centre = a, shingle_sets(*utf8(pa.array([a.as_py()], pa.string())), k).elements
-            other = shingle_sets(*utf8(pa.array([b.as_py()], pa.string())), k).elements
-            both = len(np.intersect1d(centre, other, assume_unique=True))
-            out.append((int(threshold.links(both, len(centre) + len(other) - both)), len(centre), len(other),
-                        np.setdiff1d(other, centre, assume_unique=True).view(np.int64) if more else None,
-                        np.setdiff1d(centre, other, assume_unique=True).view(np.int64) if more else None))
-        columns = list(zip(*out, strict=True)) or [()] * 5
-        types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+        for at, (name, more) in enumerate(zip(centre_ids.to_pylist(), others.to_pylist(), strict=True)):
+            if name != last:
+                last, centre = name, shingle_sets(*utf8(centres[at:at + 1]), k).elements
+            own = shingle_sets(*utf8(texts[at:at + 1]), k).elements
+            both = len(np.intersect1d(centre, own, assume_unique=True))
+            linked = int(threshold.links(both, len(centre) + len(own) - both))
+            if more:
+                differences = np.concatenate([np.setdiff1d(own, centre, assume_unique=True),
+                                              np.setdiff1d(centre, own, assume_unique=True)])
+                n_lone, n_any = trait_counts(len(differences), len(own), len(centre), threshold)
+                salt = mix(np.array([name], np.int64).view(np.uint64))
+                traits = mix(differences[:n_any if linked else n_lone] ^ salt)
+                out.append((linked, n_any, traits.view(np.int64)))
+            else:
+                out.append((linked, None, None))
+        columns = list(zip(*out, strict=True)) or [()] * 3
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], kind.names)
 
-    return pairs.withColumn("_c", compare("centre_text", "text", "others")).drop("centre_text", "text").select("*", "_c.*").drop("_c")
+    centre_texts = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+    return (pairs.join(texts, "node").join(centre_texts, "centre")
+            .select("centre", "node", compare("centre", "centre_text", "text", "others").alias("_c"))
+            .select("centre", "node", "_c.*"))
 
 
-def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links between members of a group of which at least one is not linked to the centre.
+def trait_counts(differences: int, size: int, centre_size: int, threshold: Threshold) -> tuple[int, int]:
+    """How many differences a lone member, and any member, must show so that no link beside the centre is missed.
 
-    Members differ from the centre by ``added`` and ``removed`` elements.  Two members are linked
-    if these differences overlap enough, which needs a common element among the first few of each
-    in any fixed order.  Added elements come first as they are the rarer ones.
+    If two members differ from the centre by m and n elements and from each other by at most D,
+    they have at least (m + n - D) / 2 of these differences in common, and m - n is at most D.  Sets
+    with c of their x and y elements in common share one of the first x - c + 1 and y - c + 1 in any order.
     """
-    most, whole = threshold.under - threshold.over, threshold.under + threshold.over
-    order = F.concat(F.sort_array("added"), F.sort_array("removed"))
-    n = F.size("added") + F.size("removed")
-    # The largest difference a linked partner may have, if the partner is as large as can be.
-    reach = F.floor(F.lit(most) * (F.col("size") + F.floor(F.col("size") * threshold.under / threshold.over)) / whole)
-    lone = F.greatest(F.lit(1), n - F.greatest(F.lit(1), n - reach) + 1)
-    larger = F.greatest(F.lit(0), F.col("size") - F.col("centre_size"))
-    any_member = n - F.greatest(F.lit(0), F.floor((n - most * larger / whole) / 2)) + 1
-    base = compared.select("centre", "node", "size", "linked", "added", "removed", order.alias("_all"),
-                           lone.cast("int").alias("_lone"), any_member.cast("int").alias("_any"))
-    base = base.where("added is not null")
-    groups = base.where("linked = 0").select("centre").distinct()
-    base = base.join(groups, "centre", "left_semi")
-    left = (base.where("linked = 0").select("centre", F.col("node").alias("a"), F.explode(F.slice("_all", F.lit(1), F.col("_lone"))).alias("_e")))
-    right = base.select("centre", F.col("node").alias("b"), F.explode(F.slice("_all", F.lit(1), F.col("_any"))).alias("_e"))
-    pairs = left.join(right, ["centre", "_e"]).where("a != b").select("centre", "a", "b").distinct()
-    side = lambda name: base.select("centre", F.col("node").alias(name), F.struct("size", "added", "removed").alias(f"_{name}"))
-    full = pairs.join(side("a"), ["centre", "a"]).join(side("b"), ["centre", "b"])
-    common = F.size(F.array_intersect("_a.added", "_b.added")) + F.size(F.array_intersect("_a.removed", "_b.removed"))
-    apart = sum(F.size(f"_{s}.{part}") for s in "ab" for part in ("added", "removed")) - 2 * common
-    total = F.col("_a.size") + F.col("_b.size")
-    # both = (total - apart) / 2 and either = (total + apart) / 2
-    return full.where(threshold.under * (total - apart) >= threshold.over * (total + apart)).select("a", "b")
+    most = int(threshold.differences(np.int64(size + size * threshold.under // threshold.over)))
+    n_lone = min(differences, most + 1)
+    larger = max(0, size - centre_size) * (threshold.under - threshold.over) / (threshold.under + threshold.over)
+    return n_lone, min(n_lone, differences - max(0, math.floor((differences - larger) / 2)) + 1)
+
+
+def _beside_centre(compared: DataFrame) -> DataFrame:
+    """Pairs ``centre, node`` of members that may be linked although one is not linked to their centre."""
+    traits = compared.select("node", "linked", "n_any", F.posexplode("traits").alias("at", "trait"))
+    lone = traits.where("linked = 0").select("trait", F.col("node").alias("centre"))
+    members = traits.where("at < n_any").select("trait", "node")
+    return (lone.join(members, "trait").where("node != centre")
+            .select(F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node")).distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -338,11 +340,12 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
     involved = pairs.select("node").union(pairs.select("centre")).distinct()
     one_each = table.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
     texts = (docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text"))
-             .join(one_each, "doc").dropDuplicates(["node"]).select("node", "text"))
-    compared = _compared(pairs.join(texts, "node").join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre"),
-                         k, threshold).checkpoint()
-    links = (compared.where("linked = 1").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-             .union(_beside_centre(compared, threshold)))
+             .join(one_each.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
+             .dropDuplicates(["node"]).select("node", "text").checkpoint())
+    compared = _compared(pairs, texts, k, threshold).checkpoint()
+    beside = _compared(_beside_centre(compared).withColumn("others", F.lit(False)), texts, k, threshold)
+    links = (compared.select("centre", "node", "linked").union(beside.select("centre", "node", "linked"))
+             .where("linked = 1").select(F.col("centre").alias("a"), F.col("node").alias("b")))
     component = connected_components(links)
     labelled = (table.join(component, "node", "left")
                 .withColumn("_group", F.coalesce("component", "node")))
