@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from millrace.llm.words import mix, shingles, slices, split_words, utf8
 from millrace.sources.tables import read_table
@@ -233,6 +233,27 @@ def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str)
             .repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(shared, schema))
 
 
+def _likely_in(df: DataFrame, column: str, wanted: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """Drop most rows whose ``column`` has no match in ``wanted``, before a join shuffles them.
+
+    The values' hashes are marked in a bitmap of fixed size (2 MB), whatever their number;
+    no match is ever dropped, and the join removes the rest.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(bits))
+    marks = (wanted.select(place.alias("at")).groupBy(F.floor(F.col("at") / 8).alias("byte"))
+             .agg(F.bit_or(F.expr("shiftleft(1, int(at % 8))")).alias("mark")).toArrow())
+    table = np.zeros(bits // 8, np.uint8)
+    table[marks["byte"].to_numpy()] = marks["mark"].to_numpy()
+    shared = df.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf(BooleanType())
+    def marked(at: pa.Array) -> pa.Array:
+        at = at.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return df.where(marked(place))
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, k: int, threshold: Threshold) -> DataFrame:
     """Compare the sets of ``centre, node`` pairs: adds ``linked``, ``traits`` and ``n_any``.
 
@@ -339,9 +360,9 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
 
     involved = pairs.select("node").union(pairs.select("centre")).distinct()
     one_each = table.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
-    texts = (docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text"))
+    texts = (_likely_in(docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text")), "doc", one_each)
              .join(one_each.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
-             .dropDuplicates(["node"]).select("node", "text").checkpoint())
+             .dropDuplicates(["_doc", "node"]).select("node", "text").checkpoint())
     compared = _compared(pairs, texts, k, threshold).checkpoint()
     beside = _compared(_beside_centre(compared).withColumn("others", F.lit(False)), texts, k, threshold)
     links = (compared.select("centre", "node", "linked").union(beside.select("centre", "node", "linked"))
