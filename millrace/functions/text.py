@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two code points that no text may hold; they stand for a genuine U+FFFD while invalid bytes are replaced.
+_KEPT = "\ufdd0\ufdd1"
+
 
 def rtrim_blanks(c: Column) -> Column:
     """Drop trailing U+0020 blanks only (tabs and newlines stay)."""
-    return F.regexp_replace(c, " +$", "")
+    return F.rtrim(c, F.lit(" "))
 
 
 def replace_invalid_utf8(c: Column, replacement: str = "^") -> Column:
     """Replace each invalid UTF-8 sequence by ``replacement``; valid text is untouched."""
-    fixed = F.replace(F.make_valid_utf8(c), F.lit("�"), F.lit(replacement))
+    marked = F.make_valid_utf8(F.replace(c, F.lit("\ufffd"), F.lit(_KEPT)))
+    fixed = F.replace(F.replace(marked, F.lit("\ufffd"), F.lit(replacement)), F.lit(_KEPT), F.lit("\ufffd"))
     return F.when(F.is_valid_utf8(c), c).otherwise(fixed)
 
 
 def truncate_utf8_bytes(c: Column, max_bytes: int) -> Column:
-    """Keep at most ``max_bytes`` UTF-8 bytes, never half a character.
+    """Keep at most ``max_bytes`` UTF-8 bytes of valid text, never half a character.
 
-    The raw bytes are cut; a character split by the cut shows up as an invalid
-    tail, which ``make_valid_utf8`` turns into U+FFFD and which is then
-    dropped.  Text that fits is returned as it is.
+    The cut moves back to where a character begins: the first byte left out must
+    not be a continuation byte (80 to BF), of which a character has at most three.
     """
-    cut = F.substring(c.cast("binary"), 1, max_bytes).cast("string")
-    cut = F.regexp_replace(F.make_valid_utf8(cut), "\uFFFD+$", "")
-    return F.when(F.octet_length(c) <= max_bytes, c).otherwise(cut)
+    data = c.cast("binary")
+    cut = F.lit(max_bytes - 3)
+    for size in (max_bytes - 2, max_bytes - 1, max_bytes):
+        splits = F.hex(F.substring(data, size + 1, 1)).rlike("^[89AB]")
+        cut = F.when(~splits, F.lit(size)).otherwise(cut)
+    return F.when(F.octet_length(c) <= max_bytes, c).otherwise(F.substring(data, F.lit(1), cut).cast("string"))
 
 
 def load_text(c: Column, max_bytes: int = 256) -> Column:
@@ -35,15 +42,9 @@ def load_text(c: Column, max_bytes: int = 256) -> Column:
     return rtrim_blanks(truncate_utf8_bytes(replace_invalid_utf8(c), max_bytes))
 
 
-
-
 def snake_case(name: str) -> str:
-    """Put '_' before each capital, lower it and strip a leading '_'.
-
-    ``TotalAccounts`` -> ``total_accounts``; ``DVDId`` -> ``d_v_d_id``.
-    """
-    out = "".join("_" + ch.lower() if ch.isupper() else ch for ch in name)
-    return out.lstrip("_")
+    """Lower-case a name with an underscore before each capital but a leading one."""
+    return re.sub(r"(?<=.)([A-Z])", r"_\1", name.lstrip("_")).lower()
 
 
 def camel_case(snake: str, first_upper: bool = True) -> str:

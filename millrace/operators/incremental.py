@@ -49,7 +49,8 @@ def normalize_for_load(df: DataFrame, text_bytes: dict[str, int] | None = None,
 
 def render_for_archive(df: DataFrame, timestamp_cols: tuple[str, ...] = ("created_at", "updated_at")) -> DataFrame:
     """Datetimes as 'yyyy-MM-dd HH:mm:ss' text, as the archive stores them."""
-    return df.select(*[(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if c in timestamp_cols
+    # A cast keeps wall time as it is; date_format() would read it in the session's zone.
+    return df.select(*[(F.substring(F.col(c).cast("string"), 1, 19) if c in timestamp_cols
                         else F.col(c)).alias(c) for c in df.columns])
 
 

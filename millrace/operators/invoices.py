@@ -227,23 +227,23 @@ def merge_mart(mart: DataFrame, batch: DataFrame, discounts: DataFrame) -> DataF
     return kept.unionByName(invoice_mart(fresh, discounts)).select(*MART_COLUMNS)
 
 
-def mart_rows_with_version(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Mart rows plus the version keys of the invoice row they came from.
+def versioned_invoices(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Each invoice row with all its coupons in one array, ready for a log of versions.
 
-    ``_rv`` is the raw resource_version and ``_synced`` the sync time; the
-    current mart keeps, per id, the rows of the greatest ``(_rv, _synced)``.
     Works on a streaming ``invoices`` joined to a static ``discounts``.
     """
-    inv = invoices.withColumn("_rv", F.col("resource_version")).withColumn("_synced", F.col("_fivetran_synced"))
-    inv = star_except(inv, CONNECTOR_COLUMNS)
-    return attach_coupons(inv, discounts).select(*mart_projection(), "_rv", "_synced")
+    coupons = (document_coupons(discounts).groupBy(F.col("invoice_id").alias("_of"))
+               .agg(F.collect_list(F.struct(F.col("amount").alias("_d_amount"),
+                                            F.col("discount_type").alias("_d_discount_type"))).alias("_coupons")))
+    return invoices.join(coupons, F.col("id") == F.col("_of"), "left").drop("_of")
 
 
 def current_mart(log: DataFrame) -> DataFrame:
-    """The mart from a log of versioned mart rows: the latest version of each invoice."""
-    key = F.struct("_rv", "_synced")
-    latest = log.groupBy("id").agg(F.max(key).alias("_latest"))
-    return (log.join(latest, "id").where(key == F.col("_latest")).select(*MART_COLUMNS))
+    """The mart from a log of versioned invoices: one latest row per id, however often it was delivered."""
+    latest = log.groupBy("id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "id"]),
+                                            F.struct("resource_version", "_fivetran_synced")).alias("_r"))
+    return (latest.select("id", "_r.*").select("*", F.explode_outer("_coupons").alias("_c")).select("*", "_c.*")
+            .select(*mart_projection()))
 
 
 def invoice_coupon_fanout(invoices: DataFrame, discounts: DataFrame) -> DataFrame:

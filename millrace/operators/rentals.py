@@ -48,7 +48,9 @@ def _corrected_allowance() -> dict[str, Column]:
     has_history = F.col("rentals").isNotNull()
     shipped = F.coalesce(F.col("shipped_this_month"), F.lit(0))
     out_now = F.coalesce(F.col("out_now"), F.lit(0))
-    capped = F.greatest(F.lit(0), F.least(F.col("limit_per_month") - shipped, F.col("dvd_at_time") - out_now))
+    # greatest() and least() skip nulls, but without both limits there is no allowance.
+    known = F.col("limit_per_month").isNotNull() & F.col("dvd_at_time").isNotNull()
+    capped = F.when(known, F.greatest(F.lit(0), F.least(F.col("limit_per_month") - shipped, F.col("dvd_at_time") - out_now)))
     return {"has_history": has_history,
             "shipped_this_month": shipped.cast("bigint"),
             "out_now": out_now.cast("bigint"),

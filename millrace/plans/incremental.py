@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import incremental as inc
 from millrace.session import scratch_path
-from millrace.sources.archive import (clear_staging, read_archive_day, sink_dated_archive,
+from millrace.sources.archive import (clear_staging, is_archived, read_archive_day, sink_dated_archive,
                                       stage)
 from millrace.sources.sinks import attempt_path, committed_children, is_committed, write_version
 from millrace.sources.tables import read_table
@@ -29,9 +29,10 @@ class WarehouseTable:
     """A warehouse table: its existing content plus the batches loads appended.
 
     ``base`` is what the table held before these loads (read-only here);
-    ``appended_root`` receives one ``batch=<mark>-<attempt>`` folder per load.
-    A batch becomes visible with its ``_SUCCESS`` marker, so it is appended
-    whole or not at all, and a rerun for the same mark writes nothing.
+    ``appended_root`` receives one ``batch=<number>-<attempt>`` folder per load,
+    numbered by the mark it started from or by a stream's batch.  A batch becomes
+    visible with its ``_SUCCESS`` marker, so it is appended whole or not at all,
+    and a rerun under the same number writes nothing.
     """
 
     spark: SparkSession
@@ -41,19 +42,21 @@ class WarehouseTable:
     def batch_paths(self) -> list[str]:
         return [p for _, p in committed_children(self.spark, self.appended_root, "batch")]
 
-    def read(self) -> DataFrame:
-        out = self.base
+    def appended(self) -> DataFrame | None:
+        """The rows that loads have added, or None before the first."""
         paths = self.batch_paths()
-        if paths:
-            out = out.unionByName(self.spark.read.schema(self.base.schema).parquet(*paths))
-        return out
+        return self.spark.read.schema(self.base.schema).parquet(*paths) if paths else None
+
+    def read(self) -> DataFrame:
+        added = self.appended()
+        return self.base if added is None else self.base.unionByName(added)
 
-    def append_batch(self, df: DataFrame, mark: int) -> bool:
-        """Append ``df`` as the batch starting at ``mark``, unless it is already committed."""
-        if is_committed(self.spark, self.appended_root, "batch", mark):
+    def append_batch(self, df: DataFrame, number: int) -> bool:
+        """Append ``df`` as batch ``number``, unless that is already committed."""
+        if is_committed(self.spark, self.appended_root, "batch", number):
             return False
         df.select(*self.base.columns).write.mode("errorifexists").parquet(
-            attempt_path(self.appended_root, "batch", mark))
+            attempt_path(self.appended_root, "batch", number))
         return True
 
 
@@ -63,22 +66,28 @@ def archive_schema(target: DataFrame) -> list[tuple[str, str]]:
 
 def load_table(spark: SparkSession, name: str, source: DataFrame, target: WarehouseTable,
                archive_root: str, staging_root: str, run_date: str = RUN_DATE) -> int:
-    """One table's load; returns the number of rows extracted."""
-    mark = inc.high_watermark(target.read())
+    """One table's load; returns the number of rows extracted.
+
+    An extract that an earlier run archived but did not append is loaded first.  An
+    empty extract is not archived, so it never stands in the way of a later load.
+    """
+    mark, before = inc.high_watermark(target.read()), 0
+    if is_archived(spark, archive_root, name, run_date, mark):
+        before = replay_archive(spark, name, target, archive_root, staging_root, run_date)
+        mark = inc.high_watermark(target.read())
+    if inc.above_mark(source, mark).isEmpty():
+        return before
     extract = inc.normalize_for_load(inc.above_mark(source, mark).select(*target.base.columns))
     seen = Observation(f"extract_{name}")
     archived = inc.render_for_archive(extract).observe(seen, F.count(F.lit(1)).alias("rows"))
-    if sink_dated_archive(archived, archive_root, name, run_date, mark) is None:
-        return 0
+    sink_dated_archive(archived, archive_root, name, run_date, mark)
     rows = int(seen.get["rows"])
-    if rows == 0:
-        return 0
     lines = read_archive_day(spark, archive_root, name, run_date)
     staged, staging_path = stage(inc.archive_fields_by_position(lines, archive_schema(target.base)),
                                  staging_root, name)
     target.append_batch(inc.append_new(target.base, staged, mark), mark)
     clear_staging(spark, staging_path)
-    return rows
+    return before + rows
 
 
 def run_incremental_load(spark: SparkSession, tables: dict[str, tuple[DataFrame, WarehouseTable]],

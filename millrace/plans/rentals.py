@@ -239,6 +239,7 @@ WITH c AS ({_COUNTS})
 SELECT m.member_id, c.rentals IS NOT NULL AS has_history,
        COALESCE(c.shipped_this_month, 0) AS shipped_this_month, COALESCE(c.out_now, 0) AS out_now,
        CAST(CASE WHEN c.rentals IS NULL THEN p.dvd_at_time
+            WHEN p.limit_per_month IS NULL OR p.dvd_at_time IS NULL THEN NULL
             ELSE GREATEST(0, LEAST(p.limit_per_month - COALESCE(c.shipped_this_month, 0),
                                    p.dvd_at_time - COALESCE(c.out_now, 0))) END AS INTEGER) AS allowance
 FROM members m LEFT JOIN membership p USING (membership_id) LEFT JOIN c USING (member_id)

@@ -25,13 +25,16 @@ def sink_json_lines(df: DataFrame, path: str) -> None:
     df.write.option("ignoreNullFields", "false").mode("errorifexists").json(path)
 
 
+def is_archived(spark: SparkSession, root: str, table: str, run_date: str, mark: int) -> bool:
+    """Whether the run date's archive holds the batch that starts at ``mark``."""
+    return is_committed(spark, archive_day_path(root, table, run_date), "batch", mark)
+
+
 def sink_dated_archive(df: DataFrame, root: str, table: str, run_date: str, mark: int) -> str | None:
     """Archive a batch under its run date; ``None`` when that batch is already archived."""
-    day = archive_day_path(root, table, run_date)
-    spark = df.sparkSession
-    if is_committed(spark, day, "batch", mark):
+    if is_archived(df.sparkSession, root, table, run_date, mark):
         return None
-    path = attempt_path(day, "batch", mark)
+    path = attempt_path(archive_day_path(root, table, run_date), "batch", mark)
     sink_json_lines(df, path)
     return path
 

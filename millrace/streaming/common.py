@@ -7,10 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# Files are read however late they arrive; by default Spark skips those a week older than the newest.
+ANY_AGE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
+
 def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet",
                 max_files: int | None = None, **options: str) -> DataFrame:
     """New files anywhere under ``landing`` as a stream, oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).schema(schema).options(**ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     for k, v in options.items():

@@ -1,8 +1,9 @@
 """The warehouse table appended as new source rows arrive.
 
-Each micro-batch reads the target's mark, normalises its rows above the mark
-and appends them as one batch folder named by that mark.  A replayed batch
-sees the mark its first run already advanced and appends nothing.
+The base table's highest id is the mark for the whole life of the stream, so it does
+not matter over how many files, batches or restarts an extract arrives, or in which
+order.  Each micro-batch is appended once, under its own number, without ids that an
+earlier batch already brought.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from millrace.streaming.common import file_stream, run
 
 
 def run_incremental_append_stream(spark: SparkSession, landing: str, schema: StructType,
-                                  target: WarehouseTable, checkpoint: str, max_files: int | None = 1):
+                                  target: WarehouseTable, checkpoint: str, max_files: int | None = None):
+    """Append all rows above the base table's mark; ``target``'s batches must come from this stream only."""
+    mark = inc.high_watermark(target.base)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        mark = inc.high_watermark(target.read())
-        rows = inc.normalize_for_load(inc.above_mark(batch, mark).select(*target.base.columns)).persist()
-        if not rows.isEmpty():
-            target.append_batch(rows, mark)
-        rows.unpersist()
+        new = inc.above_mark(batch, mark).dropDuplicates(["id"])
+        known = target.appended()
+        if known is not None:
+            new = new.join(known.select("id"), "id", "left_anti")
+        target.append_batch(inc.normalize_for_load(new.select(*target.base.columns)), batch_id)
 
     query = (file_stream(spark, landing, schema, max_files=max_files).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

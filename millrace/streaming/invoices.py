@@ -1,10 +1,10 @@
 """The invoice mart kept current from a stream of synced invoice changes.
 
-Each arriving invoice row becomes its mart rows (one per document-level coupon,
-discounts read whole as a static table), tagged with the row's version.  The
-rows go to a file sink, whose commit log makes every micro-batch land exactly
-once; the current mart is, per invoice id, the rows of its greatest
-``(resource_version, _fivetran_synced)``, whatever order batches arrived in.
+Each arriving invoice row is logged with its document-level coupons (discounts are read
+whole as a static table).  The log is a file sink, whose commit log makes every
+micro-batch land exactly once; the current mart comes from one log row per
+invoice id, of its greatest ``(resource_version, _fivetran_synced)``, whatever order and
+however often invoices arrived.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from millrace.streaming.common import file_stream, run
 def run_invoice_mart_stream(spark: SparkSession, landing: str, schema: StructType, discounts: DataFrame,
                             log_path: str, checkpoint: str, max_files: int | None = 1):
     invoices = file_stream(spark, landing, schema, max_files=max_files)
-    rows = inv.mart_rows_with_version(invoices, discounts)
+    rows = inv.versioned_invoices(invoices, discounts)
     query = (rows.writeStream.format("parquet").option("path", log_path)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run(query)

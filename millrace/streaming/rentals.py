@@ -31,7 +31,7 @@ def current_state(spark: SparkSession, state_base: str, initial: RentalState):
 
 def run_rental_actions_stream(spark: SparkSession, landing: str, schema: StructType, initial: RentalState,
                               state_base: str, checkpoint: str, as_of: str | None = None,
-                              max_files: int | None = 1):
+                              max_files: int | None = None):
     def each(batch: DataFrame, batch_id: int) -> None:
         version, state, lost, rejected = current_state(spark, state_base, initial)
         if version >= batch_id + 1 or batch.isEmpty():

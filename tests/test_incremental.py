@@ -96,3 +96,37 @@ def test_every_configured_table_is_loaded_and_counted(spark, sf001, tmp_path):
     assert counts == {"accounts": app.where(F.col("id") > mark).count(),
                       "accounts_copy": app.where(F.col("id") > 0).count()}
     assert tables["accounts_copy"][1].read().count() == counts["accounts_copy"]
+
+
+def test_later_loads_of_one_day_find_new_rows(spark, tmp_path):
+    t = dt.datetime(2024, 5, 1, 10, 0, 0)
+
+    def rows(*ids):
+        return _records(spark, [(i, t, t, "a", "s", "p", i, None) for i in ids])
+
+    target = plans.WarehouseTable(spark, rows(1, 2), str(tmp_path / "wh"))
+    places = str(tmp_path / "arch"), str(tmp_path / "stage")
+    assert plans.load_table(spark, "r", rows(1, 2), target, *places) == 0
+    assert plans.load_table(spark, "r", rows(1, 2, 3, 4), target, *places) == 2
+    # A run that stopped after it had archived its extract, above mark 4.
+    plans.sink_dated_archive(inc.render_for_archive(inc.normalize_for_load(rows(5))), places[0], "r", plans.RUN_DATE, 4)
+    assert plans.load_table(spark, "r", rows(1, 2, 3, 4, 5, 6), target, *places) == 2
+    assert sorted(r.id for r in target.read().collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_load_text_keeps_blanks_before_a_newline_and_genuine_replacement_characters(spark):
+    from pyspark.sql import functions as F
+    cut = "a" * 253 + "�" + "tail"
+    df = spark.createDataFrame([("abc  \n",), (cut,)], "s string")
+    assert [r[0] for r in df.select(load_text(F.col("s"))).collect()] == ["abc  \n", "a" * 253 + "�"]
+    mixed = spark.sql("SELECT decode(unhex('EFBFBD'), 'UTF-8') || cast(unhex('FF41') AS string) AS s")
+    assert mixed.select(load_text(F.col("s"))).first()[0] == "�^A"
+
+
+def test_archive_text_is_wall_time_in_any_session_zone(spark):
+    df = _records(spark, [(1, dt.datetime(2024, 3, 10, 2, 30), None, "a", "s", "p", 1, None)])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert inc.render_for_archive(df).first()["created_at"] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

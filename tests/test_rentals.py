@@ -30,3 +30,17 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     root = f"{data_root}/{folder}"
     assert_same(job(spark, root), duck_connection(root), sql)
+
+
+def test_unknown_and_null_plans_have_no_allowance(spark):
+    import datetime as dt
+
+    from millrace.operators.rentals import rental_allowance
+    members = spark.createDataFrame([(1, None), (2, None), (3, 99), (4, 99), (5, 1), (6, 1)], "member_id bigint, membership_id bigint")
+    plans = spark.createDataFrame([(1, 4, 2, None)], "membership_id bigint, limit_per_month int, dvd_at_time int, lost_charge decimal(18,2)")
+    t = dt.datetime(2024, 12, 5)
+    rental = spark.createDataFrame([(i, i, 7, t, t, None) for i in (1, 3, 5)],
+                                   "rental_id bigint, member_id bigint, dvd_id bigint, request_date timestamp_ntz, "
+                                   "shipped_date timestamp_ntz, returned_date timestamp_ntz")
+    got = {r.member_id: r.allowance for r in rental_allowance(members, plans, rental).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: None, 5: 1, 6: 2}

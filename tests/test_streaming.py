@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -115,3 +116,41 @@ def test_rental_stream_publishes_one_version_per_batch(spark, sf001, tmp_path):
     lost_ids = [r.record_id for r in final["lost_dvd_history"].orderBy("record_id").collect()]
     assert lost_ids == list(range(1, len(lost_ids) + 1))
     assert final["rental"].count() >= t["rental"].count()
+
+
+def test_append_stream_takes_an_extract_in_mixed_part_files_over_restarts(spark, sf001, tmp_path):
+    source = spark.read.parquet(f"{sf001}/app_records.parquet")
+    base = spark.read.parquet(f"{sf001}/dwh_records.parquet")
+    mark = base.agg(F.max("id")).first()[0]
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    target = WarehouseTable(spark, base, str(tmp_path / "wh"))
+    for part in (2, 0, 1):
+        source.where(F.col("id") % 3 == part).repartition(3).write.parquet(f"{landing}/{part}")
+        incremental.run_incremental_append_stream(spark, landing, source.schema, target, ckpt, max_files=2)
+    want = [r.id for r in source.where(F.col("id") > mark).select("id").orderBy("id").collect()]
+    assert [r.id for r in target.appended().select("id").orderBy("id").collect()] == want
+
+
+def test_repeated_invoices_count_once(spark, odd, tmp_path):
+    invoices_df = spark.read.parquet(f"{odd}/invoice.parquet")
+    discounts = spark.read.parquet(f"{odd}/invoice_discount.parquet")
+    landing, log, ckpt = (str(tmp_path / x) for x in ("landing", "log", "ckpt"))
+    for name in "ab":
+        _land(invoices_df, f"{landing}/{name}")
+        invoices.run_invoice_mart_stream(spark, landing, invoices_df.schema, discounts, log, ckpt)
+    got, want = invoices.read_invoice_mart(spark, log), inv.invoice_mart(invoices_df.dropDuplicates(["id"]), discounts)
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_late_report_with_an_old_file_time_is_read(spark, tmp_path):
+    import os
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    feats, rejects, ckpt = (str(tmp_path / x) for x in ("features", "rejects", "ckpt"))
+    # Made-up report files for the test.
+    for name in ("first", "late"):
+        (landing / f"{name}.xml").write_text('<Snapshot TotalAccounts="3" OpenAccounts="3"/>', encoding="utf-8")
+        if name == "late":
+            os.utime(landing / "late.xml", (1_600_000_000, 1_600_000_000))
+        credit.run_credit_report_stream(spark, str(landing), feats, rejects, ckpt)
+    assert sorted(r.report_id for r in credit.read_features(spark, feats).collect()) == ["first", "late"]
