@@ -10,8 +10,8 @@ of segments is the one with the least expected index entries.
 Sets that share a signature are not paired with each other.  Each group has a
 centre, the set that shares most signatures, and its members are compared with the centre exactly.
 Two members can only be linked beside the centre if they share a rare part of their
-differences from it, so those few pairs are looked up by these differences.  All
-comparisons are exact, and the number of rows follows the number of sets, not of pairs.
+differences from it, so those pairs are looked up by these differences, and most that differ
+too much are recognised by parity bits before any text is fetched.  All comparisons are exact, and the number of rows follows the number of sets, not of pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 from millrace.llm.words import mix, shingles, slices, split_words, utf8
 from millrace.sources.tables import read_table
 
+PARITIES = 4  # 64-bit words of parity bits; they tell pairs apart that may differ in up to about 100 elements
 SEEDS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
 
 
@@ -170,6 +171,16 @@ def _subsets(sets: Sets, chosen: np.ndarray, segments: np.ndarray, band: np.ndar
     return np.add.reduceat((count <= least).astype(np.int64), start)
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls on each bit.
+
+    Two sets of distinct elements differ in at least as many elements as their parity bits do.
+    """
+    at = (mix(elements ^ SEEDS[0]) >> np.uint64(32)) % np.uint64(64 * PARITIES)
+    odd = np.bincount(at.astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _identified(docs: DataFrame, k: int, doc_id: str, text: str) -> DataFrame:
     """``doc, text, size, node``: number of shingles and hash of the whole set of each document."""
     kind = StructType([StructField("size", LongType()), StructField("node", LongType())])
@@ -261,10 +272,12 @@ def _compared(pairs: DataFrame, texts: DataFrame, k: int, threshold: Threshold)
     differ from the centre in much the same way.  ``traits`` are the first of a member's differences
     in a fixed order (elements the centre lacks come first, as they are rarer), hashed
     with the centre, and as many as such a pair needs to have one in common.  A member that is
-    compared with a lone one needs the first ``n_any`` only.  Both are null without ``others`` in the group.
+    compared with a lone one needs the first ``n_any`` only.  ``size`` and ``parities`` describe the
+    member's set.  All four are null without ``others`` in the group.
     """
     kind = StructType([StructField("linked", LongType()), StructField("n_any", LongType()),
-                       StructField("traits", ArrayType(LongType()))])
+                       StructField("traits", ArrayType(LongType())), StructField("size", LongType()),
+                       StructField("parities", ArrayType(LongType()))])
 
     @F.arrow_udf(kind)
     def compare(centre_ids: pa.Array, centres: pa.Array, texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -281,11 +294,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, k: int, threshold: Threshold)
                 n_lone, n_any = trait_counts(len(differences), len(own), len(centre), threshold)
                 salt = mix(np.array([name], np.int64).view(np.uint64))
                 traits = mix(differences[:n_any if linked else n_lone] ^ salt)
-                out.append((linked, n_any, traits.view(np.int64)))
+                out.append((linked, n_any, traits.view(np.int64), len(own), parity_bits(own)))
             else:
-                out.append((linked, None, None))
-        columns = list(zip(*out, strict=True)) or [()] * 3
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                out.append((linked, None, None, None, None))
+        columns = list(zip(*out, strict=True)) or [()] * 5
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], kind.names)
 
     centre_texts = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
@@ -307,13 +320,19 @@ def trait_counts(differences: int, size: int, centre_size: int, threshold: Thres
     return n_lone, min(n_lone, differences - max(0, math.floor((differences - larger) / 2)) + 1)
 
 
-def _beside_centre(compared: DataFrame) -> DataFrame:
-    """Pairs ``centre, node`` of members that may be linked although one is not linked to their centre."""
-    traits = compared.select("node", "linked", "n_any", F.posexplode("traits").alias("at", "trait"))
-    lone = traits.where("linked = 0").select("trait", F.col("node").alias("centre"))
-    members = traits.where("at < n_any").select("trait", "node")
-    return (lone.join(members, "trait").where("node != centre")
-            .select(F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node")).distinct())
+def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pairs ``centre, node`` of members that may be linked although one is not linked to their centre.
+
+    Pairs whose sizes or parity bits already differ by more than linked sets can are left out.
+    """
+    traits = compared.select("node", "linked", "n_any", "size", *(F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES)),
+                             F.posexplode("traits").alias("at", "trait"))
+    lone, members = traits.where("linked = 0").alias("a"), traits.where("at < n_any").alias("b")
+    most = F.expr(f"{threshold.under - threshold.over} * (a.size + b.size) div {threshold.under + threshold.over}")
+    apart = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES)), F.lit(0))
+    return (lone.join(members, (F.col("a.trait") == F.col("b.trait")) & (F.col("a.node") != F.col("b.node"))
+                      & (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (apart <= most))
+            .select(F.least("a.node", "b.node").alias("centre"), F.greatest("a.node", "b.node").alias("node")).distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -364,7 +383,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
              .join(one_each.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
              .dropDuplicates(["_doc", "node"]).select("node", "text").checkpoint())
     compared = _compared(pairs, texts, k, threshold).checkpoint()
-    beside = _compared(_beside_centre(compared).withColumn("others", F.lit(False)), texts, k, threshold)
+    beside = _compared(_beside_centre(compared, threshold).withColumn("others", F.lit(False)), texts, k, threshold)
     links = (compared.select("centre", "node", "linked").union(beside.select("centre", "node", "linked"))
              .where("linked = 1").select(F.col("centre").alias("a"), F.col("node").alias("b")))
     component = connected_components(links)

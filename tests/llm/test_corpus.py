@@ -139,6 +139,15 @@ def brute_force(rows, k, over):
     return {rows[i][0]: (len(sets[i]), least[group[i]]) for i in range(len(rows))}
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for shared, changed in [(0, 1), (200, 0), (200, 25), (200, 90), (5000, 800)]:
+        drawn = rng.integers(1, 1 << 62, shared + 2 * changed).astype(np.uint64)
+        one, other = drawn[:shared + changed], np.delete(drawn, np.s_[shared:shared + changed])
+        apart = np.bitwise_count((similarity.parity_bits(one) ^ similarity.parity_bits(other)).view(np.uint64)).sum()
+        assert apart <= len(np.setxor1d(one, other))
+
+
 @pytest.mark.parametrize("k,over", [(4, 85), (5, 80)])
 def test_similarity_join_equals_all_pairs(spark, k, over):
     rng, texts = random.Random(3), [None, "", "one", "One", "one two", prose(6)]
