@@ -99,19 +99,21 @@ def report_schema() -> T.StructType:
         T.StructField("MonthlyPayStatus", _many(T.StructType(_attrs("date", "status"))))])
     granted = T.StructType([T.StructField(tag, _many(CODED)) for tag, _ in GRANTED_CODES] +
                            [T.StructField("PayStatusHistory", _many(pay_history))])
-    tradeline = T.StructType([T.StructField(tag, _many(CODED)) for tag, _ in TRADELINE_CODES] +
+    tradeline = T.StructType(_attrs("creditorName", "currentBalance") +
+                             [T.StructField(tag, _many(CODED)) for tag, _ in TRADELINE_CODES] +
                              [T.StructField("GrantedTrade", _many(granted))])
     partition = T.StructType(_attrs("accountTypeDescription") +
                              [T.StructField("Tradeline", _many(tradeline))])
     borrower = T.StructType([
         T.StructField("BorrowerName", _many(T.StructType([
             T.StructField("Name", _many(T.StructType(_attrs("first", "middle", "last"))))]))),
-        T.StructField("BorrowerAddress", _many(T.StructType(_attrs("dateReported")))),
-        T.StructField("PreviousAddress", _many(T.StructType(_attrs("dateReported")))),
+        T.StructField("BorrowerAddress", _many(T.StructType(_attrs("dateReported") + [
+            T.StructField("CreditAddress", _many(T.StructType(_attrs("city", "postalCode"))))]))),
+        T.StructField("PreviousAddress", _many(T.StructType(_attrs("dateReported", "city")))),
         T.StructField("Birth", _many(T.StructType(_attrs("date")))),
         T.StructField("Employer", _many(T.StructType(_attrs("name", "dateUpdated")))),
         T.StructField("CreditScore", _many(T.StructType(_attrs("riskScore") + [
-            T.StructField("CreditScoreFactor", _many(T.StructType(_attrs("FactorType"))))]))),
+            T.StructField("CreditScoreFactor", _many(T.StructType(_attrs("FactorType", "code"))))]))),
     ])
     truelink = T.StructType([
         T.StructField("SB168Frozen", _many(T.StructType(_attrs("experian", "equifax", "transUnion")))),

@@ -249,6 +249,22 @@ def test_flatten_and_sections(spark, sf001):
     assert row is not None
 
 
+def test_flattening_keeps_every_attribute_value(spark, sf0001):
+    def leaves(value):
+        if isinstance(value, (list, tuple)):
+            return {leaf for v in value for leaf in leaves(v)}
+        return {value}
+
+    flat = {r.file_path: leaves(tuple(r)) for r in plans.flatten_reports(spark, sf0001).collect()}
+    parsed = {p: xo.parse(c) for p, c, _ in _files(sf0001)}
+    assert flat.keys() == {p for p, doc in parsed.items() if doc is not None}
+    for path, values in flat.items():
+        report = parsed[path].find("TrueLinkCreditReportType")
+        if report is not None:
+            # The XML reader trims blanks around values.
+            assert {v.strip() for e in report.iter() for v in e.attrib.values()} - {""} <= values
+
+
 def test_reports_read_from_a_folder_and_written_as_json(spark, tmp_path):
     import json
 
