@@ -72,7 +72,6 @@ class Band(NamedTuple):
     high: int
     differences: int    # most elements in which a similar pair differs
     segments: int       # for whole subsets
-    spare: int          # segments that may be empty before the second index is needed
     wide_segments: int  # for subsets and their one-deletion neighbourhoods
 
 
@@ -89,21 +88,32 @@ class Threshold(NamedTuple):
         """Most elements in which two linked sets of this total size differ."""
         return (self.under - self.over) * sizes // (self.under + self.over)
 
+    def spare(self, sizes: np.ndarray, high: int | np.ndarray, segments: int | np.ndarray) -> np.ndarray:
+        """How many segments of a set may be empty: fewer than stay equal in every linked set of up to ``high`` elements."""
+        return segments - 1 - self.differences(sizes + np.minimum(sizes * self.under // self.over, high))
+
 
 @lru_cache(maxsize=1024)
 def band_from(threshold: Threshold, low: int) -> Band:
-    """The band whose least size is ``low``, with the number of segments that costs least."""
-    high = low * threshold.under // threshold.over
+    """The band whose least size is ``low``, with the number of segments that costs least.
+
+    It spans twice the ratio of sizes that similar sets can have, so that only its larger
+    half is indexed in the next band as well.
+    """
+    high = low * threshold.under ** 2 // threshold.over ** 2
     most = int(threshold.differences(2 * high))
-    best = (math.inf, 0, 0)
-    for spare in range(most + 2):
-        segments = most + 1 + spare
-        empty = segments * math.exp(-low / segments)  # expected for the smallest sets; near to Poisson
-        tail = 1 - sum(math.exp(i * math.log(empty) - empty - math.lgamma(i + 1)) for i in range(spare + 1))
-        best = min(best, (segments + max(tail, 0) * (low + most / 2), segments, spare))
-        if tail < 1e-4:
+    best, segments = (math.inf, 0), most + 1
+    while segments <= 2 * most + 2:
+        again = 0.0  # largest share of sets of one size that need the second index
+        for size in (low * threshold.over // threshold.under + 1, low, high):
+            empty = segments * math.exp(-size / segments)  # expected; the number is near to normal
+            above = threshold.spare(size, high, segments) + 0.5 - empty
+            again = max(again, math.erfc(above / math.sqrt(2 * empty)) / 2)
+        best = min(best, (segments + again * (low + most / 2), segments))
+        if again < 1e-4:
             break
-    return Band(low, high, most, best[1], best[2], most // 2 + 1)
+        segments += 1 + (segments - most) // 16
+    return Band(low, high, most, best[1], most // 2 + 1)
 
 
 def bands(threshold: Threshold, largest: int) -> list[Band]:
@@ -123,10 +133,10 @@ def signatures(sets: Sets, threshold: Threshold) -> tuple[np.ndarray, np.ndarray
     found, owners = [], []
     for step in (0, 1):  # a set meets larger ones in the next band
         band = np.minimum(own + step, len(table) - 1)
-        low, _, most, segments, spare, wide = values[band].T
+        low, high, most, segments, wide = values[band].T
         reach = (sizes > 0) & (most > 0) & ((step == 0) | (sizes * threshold.under // threshold.over >= low))
         chosen = _subsets(sets, np.flatnonzero(reach), segments, band, 1, found, owners, 0)
-        again = np.flatnonzero(reach)[chosen > spare[reach]]
+        again = np.flatnonzero(reach)[chosen > threshold.spare(sizes, high, segments)[reach]]
         chosen = _subsets(sets, again, wide, band, 2, found, owners, 1)
         _subsets(sets, again[chosen > 0], sizes, band, 3, found, owners, 2)
     return np.concatenate([np.zeros(0, np.uint64), *found]), np.concatenate([np.zeros(0, np.int64), *owners])
@@ -199,8 +209,70 @@ def _identified(docs: DataFrame, k: int, doc_id: str, text: str) -> DataFrame:
             .withColumn("_set", identify("text")).select("doc", "text", "_set.size", "_set.node"))
 
 
+class SharedGroups:
+    """Takes rows sorted by signature and node, in batches, and gives those of groups not met before."""
+
+    HELD = 10_000           # rows of an unfinished group that are kept; a larger group is passed on as it comes
+    REMEMBERED = 2_000_000  # groups; beyond that some are passed on again, which only costs time
+
+    def __init__(self) -> None:
+        self.seen: set[int] = set()
+        self.signature = self.node = np.zeros(0, np.int64)  # of the unfinished group
+        self.flowing = False  # the unfinished group is being passed on; its last row is held, but already given
+
+    def add(self, signature: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        """Rows of the groups that this batch completes."""
+        signature, node = np.append(self.signature, signature), np.append(self.node, node)
+        new = np.ones(len(node), bool)
+        new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
+        signature, node = signature[new], node[new]
+        cut = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
+        if len(signature) - cut <= self.HELD and not (self.flowing and cut == 0):
+            out = self._given(signature[:cut], node[:cut], self.flowing)
+            self.signature, self.node, self.flowing = signature[cut:], node[cut:], False
+            return out
+        done = self._given(signature[:cut], node[:cut], self.flowing)
+        begun = int(self.flowing and cut == 0)
+        self.signature, self.node, self.flowing = signature[-1:], node[-1:], True
+        return pa.concat_batches([done, self._rows(signature[cut + begun:], node[cut + begun:])])
+
+    def end(self) -> pa.RecordBatch:
+        """Rows of the last group."""
+        return self._given(self.signature, self.node, self.flowing)
+
+    def _given(self, signature: np.ndarray, node: np.ndarray, flowing: bool) -> pa.RecordBatch:
+        if not len(node):
+            return self._rows(signature, node)
+        start = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+        count = np.diff(np.append(start, len(node)))
+        keep = count > 1
+        keep[0] |= flowing
+        names = np.add.reduceat(mix(node.view(np.uint64) ^ SEEDS[0]), start)
+        for group in np.flatnonzero(keep)[int(flowing):].tolist():
+            name = int(names[group])
+            keep[group] = name not in self.seen
+            self.seen.add(name)
+        if len(self.seen) > self.REMEMBERED:
+            self.seen.clear()
+        two = keep & (count == 2)
+        two[0] &= not flowing
+        rows = np.repeat(keep & ~two, count)
+        rows[0] &= not flowing
+        return pa.concat_batches([self._rows(signature[rows], node[rows]),
+                                  self._rows(signature[start[two]], node[start[two] + 1], node[start[two]])])
+
+    @staticmethod
+    def _rows(signature: np.ndarray, node: np.ndarray, partner: np.ndarray | None = None) -> pa.RecordBatch:
+        other = pa.nulls(len(node), pa.int64()) if partner is None else pa.array(partner)
+        return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(node), other], names=["signature", "node", "partner"])
+
+
 def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str) -> DataFrame:
-    """``signature, node`` of all signatures that at least two different sets have."""
+    """``signature, node, partner`` of the signatures that at least two different sets have.
+
+    If only two sets have it there is one row, which names the other as ``partner``.  Signatures that
+    the same sets share tell nothing new, so each task passes on one of them.
+    """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets are indexed once per task
         for batch in batches:
@@ -222,26 +294,14 @@ def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str)
                                                  names=["signature", "node"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, kept = None, False  # the row before this batch, and whether it was passed on
+        groups = SharedGroups()
         for batch in batches:
-            signature, node = (c.to_numpy() for c in batch.columns)
-            if last is not None:
-                signature, node = np.append(last[0], signature), np.append(last[1], node)
-            if not len(signature):
-                continue
-            new = np.ones(len(node), bool)
-            new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
-            carried = kept
-            signature, node = signature[new], node[new]
-            same = signature[1:] == signature[:-1]
-            keep = np.append(same, False) | np.append(False, same)
-            last, kept = (signature[-1], node[-1]), bool(keep[-1]) or (carried and len(node) == 1)
-            keep[0] &= not carried
-            yield pa.RecordBatch.from_arrays([pa.array(signature[keep]), pa.array(node[keep])], names=["signature", "node"])
+            yield groups.add(*(c.to_numpy() for c in batch.columns))
+        yield groups.end()
 
     schema = "signature bigint, node bigint"
     return (docs.select(F.col(text).cast("string")).mapInArrow(index, schema)
-            .repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(shared, schema))
+            .repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(shared, schema + ", partner bigint"))
 
 
 def _likely_in(df: DataFrame, column: str, wanted: DataFrame, bits: int = 1 << 24) -> DataFrame:
@@ -368,14 +428,16 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
     """
     documents = _identified(docs, k, doc_id, text)
     table = documents.select("doc", "size", "node").checkpoint()
-    members = _shared_signatures(docs, k, threshold, text).checkpoint()
-    sizes = members.groupBy("signature").count()  # at least 2
+    shared = _shared_signatures(docs, k, threshold, text).checkpoint()
+    members = shared.where("partner IS NULL").select("signature", "node")
+    sizes = members.groupBy("signature").count()  # at least 3
     weight = members.join(sizes, "signature").groupBy("node").agg(F.sum("count").alias("weight"))
     centres = (members.join(weight, "node").groupBy("signature")
-               .agg(F.max(F.struct("weight", "node")).alias("_best"), (F.count("node") > 2).alias("_others"))
-               .select("signature", F.col("_best.node").alias("centre"), "_others"))
-    pairs = (members.join(centres, "signature").where("node != centre")
-             .groupBy("centre", "node").agg(F.max("_others").alias("others")).checkpoint())
+               .agg(F.max(F.struct("weight", "node")).alias("_best"))
+               .select("signature", F.col("_best.node").alias("centre")))
+    pairs = (members.join(centres, "signature").where("node != centre").select("centre", "node", F.lit(True).alias("others"))
+             .union(shared.where("partner IS NOT NULL").select("partner", "node", F.lit(False)))
+             .groupBy("centre", "node").agg(F.max("others").alias("others")).checkpoint())
 
     involved = pairs.select("node").union(pairs.select("centre")).distinct()
     one_each = table.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))

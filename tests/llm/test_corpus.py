@@ -148,6 +148,36 @@ def test_parity_bits_never_differ_more_than_the_sets():
         assert apart <= len(np.setxor1d(one, other))
 
 
+@pytest.mark.parametrize("over", [50, 80, 85])
+def test_similar_sets_share_a_signature(over):
+    rng, threshold = np.random.default_rng(5), similarity.Threshold(over)
+    for _ in range(400):
+        common = int(np.exp(rng.uniform(0, 7)))
+        room = (100 - over) * common // over  # elements that only one set may have
+        own = int(rng.integers(0, room + 1))
+        drawn = rng.integers(0, 1 << 63, common + room).astype(np.uint64)
+        one, other = np.sort(drawn[:common + own]), np.sort(np.delete(drawn, np.s_[common:common + own]))
+        sets = similarity.Sets(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]))
+        found, owner = similarity.signatures(sets, threshold)
+        assert room == 0 or np.isin(found[owner == 0], found[owner == 1]).any()
+
+
+def test_groups_in_batches_equal_groups_at_once(monkeypatch):
+    monkeypatch.setattr(similarity.SharedGroups, "HELD", 5)
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        rows = np.array(sorted(zip(rng.integers(0, rng.integers(1, 20), 100).tolist(), rng.integers(0, 12, 100).tolist(), strict=True)))
+        rows = rows[:rng.integers(0, 100)]
+        groups, given = similarity.SharedGroups(), {}
+        parts = np.split(rows, np.sort(rng.integers(0, len(rows) + 1, 6)))
+        for batch in [*(groups.add(p[:, 0], p[:, 1]) for p in parts), groups.end()]:
+            for row in batch.to_pylist():
+                given.setdefault(row["signature"], []).extend(n for n in (row["node"], row["partner"]) if n is not None)
+        whole = {frozenset(rows[rows[:, 0] == s, 1].tolist()) for s in rows[:, 0]}
+        assert {frozenset(g) for g in given.values()} == {g for g in whole if len(g) > 1}
+        assert all(len(g) == len(set(g)) for g in given.values())
+
+
 @pytest.mark.parametrize("k,over", [(4, 85), (5, 80)])
 def test_similarity_join_equals_all_pairs(spark, k, over):
     rng, texts = random.Random(3), [None, "", "one", "One", "one two", prose(6)]
