@@ -383,10 +383,13 @@ def trait_counts(differences: int, size: int, centre_size: int, threshold: Thres
 def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs ``centre, node`` of members that may be linked although one is not linked to their centre.
 
-    Pairs whose sizes or parity bits already differ by more than linked sets can are left out.
+    Pairs whose sizes or parity bits already differ by more than linked sets can are left out.  Most
+    traits belong to one member alone and are dropped before the join moves them.
     """
     traits = compared.select("node", "linked", "n_any", "size", *(F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES)),
                              F.posexplode("traits").alias("at", "trait"))
+    several = traits.groupBy("trait").count().where("count > 1")
+    traits = _likely_in(traits, "trait", several)
     lone, members = traits.where("linked = 0").alias("a"), traits.where("at < n_any").alias("b")
     most = F.expr(f"{threshold.under - threshold.over} * (a.size + b.size) div {threshold.under + threshold.over}")
     apart = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES)), F.lit(0))
