@@ -16,6 +16,7 @@ the rounds on typical queues without changing the outcome.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,11 @@ log = logging.getLogger(__name__)
 CHECKPOINT_EVERY = 4
 
 
-class AllocationDidNotConverge(RuntimeError):
-    pass
-
-
-def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: DataFrame,
-             max_rounds: int = 10_000) -> DataFrame:
+def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: DataFrame) -> DataFrame:
     """Shipments ``(member_id, dvd_id, ship_order)``.
 
+    Every round but the last refuses at least one candidate, so the rounds end.
+
     ``served``: ``(member_id, priority)``, smaller priority is served first and
     priorities are distinct.  ``allowance``: ``(member_id, allowance)``.
     ``queue``: ``(member_id, dvd_id, queue_position)``; null titles and
@@ -58,7 +56,7 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
     by_member = Window.partitionBy("member_id").orderBy(pref.asc())
     by_title = Window.partitionBy("dvd_id").orderBy(F.col("priority").asc())
     active = cand
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         # Each member proposes to their best titles that have not refused them.
         # Both are bounded (allowance rows per member), so each is written once
         # per round rather than recomputed by every later step of the round.
@@ -89,4 +87,3 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
         active = active.join(out, ["member_id", "dvd_id"], "left_anti")
         if round_no % CHECKPOINT_EVERY == 0:
             active = active.checkpoint(eager=True)
-    raise AllocationDidNotConverge(f"allocation did not settle within {max_rounds} rounds")

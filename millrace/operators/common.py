@@ -11,22 +11,22 @@ from millrace.functions.timefns import ntz_micros
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 50_000) -> DataFrame:
     """Emit each row ``count_col`` times, dropping the count column.
 
-    A row standing for millions of copies is first split into chunks that are
-    spread over all tasks, so one hot group never produces its copies alone.
+    Rows with up to ``chunk`` copies are expanded where they are.  A row standing
+    for more is first split into chunks that are spread over all tasks, so one
+    hot group never produces its copies alone.
     """
-    chunked = (df
-               .withColumn("_chunks", F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk)))
-               .where(F.col(count_col) > 0)
-               .withColumn("_chunk", F.explode("_chunks"))
-               .withColumn("_in_chunk", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk))
-               .drop("_chunks"))
+    def copied(rows: DataFrame, count: str) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))).drop("_copy", count)
+
+    few = copied(df.where(F.col(count_col).between(1, chunk)), count_col)
+    chunked = (df.where(F.col(count_col) > chunk)
+               .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk))))
+               .withColumn("_in_chunk", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk)))
     # The chunk rows are tiny while their output is large, so the partition
     # count is fixed: adaptive execution would otherwise coalesce them into one task.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunked.repartition(tasks, "_chunk", *[c for c in df.columns if c != count_col])
-    return (spread
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_in_chunk").cast("int"))))
-            .drop("_copy", "_chunk", "_in_chunk", count_col))
+    return few.unionByName(copied(spread, "_in_chunk").drop("_chunk", count_col))
 
 
 def asc_nulls_first(c: Column) -> list[Column]:

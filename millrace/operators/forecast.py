@@ -48,25 +48,28 @@ def with_features(series: DataFrame) -> DataFrame:
 
 def revenue_forecast(charges: DataFrame, holdout_share: float = 0.2, zone: str = rev.ZONE,
                      types=rev.RECURRING_TYPES) -> DataFrame:
-    """Actual, predicted and fixed-rule expected revenue per date, with the holdout flag."""
-    feats = with_features(daily_series(charges, zone, types)).where(
-        F.col("level28").isNotNull() & F.col("lag7").isNotNull()).cache()
+    """Actual, predicted and fixed-rule expected revenue per date, with the holdout flag.
+
+    Dates start a week into the history.  With fewer than ten such dates there is
+    nothing to fit, and all dates come with a null prediction.
+    """
+    expected = F.when(F.col("orders") >= rev.HIGH_VOLUME_COUNT, F.lit(rev.HIGH_EXPECTED)) \
+        .otherwise(F.lit(rev.LOW_EXPECTED)).cast("bigint")
+    days = with_features(daily_series(charges, zone, types)).checkpoint()
+    feats = days.where(F.col("level28").isNotNull() & F.col("lag7").isNotNull())
     dates = feats.select("revenue_date").orderBy("revenue_date")
     n = feats.count()
     if n < 10:
-        raise ValueError("a forecast needs at least ten days of history")
+        return days.select("revenue_date", "revenue", F.lit(None).cast("double").alias("predicted"),
+                           expected.alias("expected"), F.lit(False).alias("holdout"))
     split = dates.offset(int(n * (1 - holdout_share))).first()[0]
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
     assembled = assembled.withColumn("holdout", F.col("revenue_date") >= F.lit(split))
     model = LinearRegression(featuresCol="features", labelCol="revenue", loss="huber",
                              regParam=0.01, maxIter=200).fit(assembled.where(~F.col("holdout")))
     scored = model.transform(assembled)
-    expected = F.when(F.col("orders") >= rev.HIGH_VOLUME_COUNT, F.lit(rev.HIGH_EXPECTED)) \
-        .otherwise(F.lit(rev.LOW_EXPECTED)).cast("bigint")
-    out = scored.select("revenue_date", "revenue", F.col("prediction").alias("predicted"),
-                        expected.alias("expected"), "holdout")
-    feats.unpersist()
-    return out
+    return scored.select("revenue_date", "revenue", F.col("prediction").alias("predicted"),
+                         expected.alias("expected"), "holdout")
 
 
 def holdout_errors(forecast: DataFrame) -> DataFrame:

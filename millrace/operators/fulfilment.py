@@ -52,8 +52,10 @@ def allocate_after_actions(state: RentalState, validated: DataFrame, closures: D
     """Shipments after applying the batch; also the updated rentals, stock and served members."""
     rental_after = rt.apply_closures(state.rental, closures)
     dvd_after = rt.apply_inventory_deltas(state.dvd, validated)
-    allowance = rt.rental_allowance(state.members, state.membership, rental_after, as_of)
-    served = served_members(validated)
+    served = served_members(validated).checkpoint(eager=True)
+    # Only the members who acted are served, so only their rentals are counted.
+    allowance = rt.rental_allowance(state.members.join(served, "member_id", "left_semi"), state.membership,
+                                    rental_after.join(served, "member_id", "left_semi"), as_of)
     stock = dvd_after.select("dvd_id", F.col("on_hand").alias("stock"))
     shipments = allocate(served, allowance, state.rental_queue, stock)
     return shipments, rental_after, dvd_after, served
@@ -76,6 +78,14 @@ def dequeue_items(queue: DataFrame, shipments: DataFrame) -> DataFrame:
         .select(*queue.columns)
 
 
+def ship_batch(state: RentalState, actions: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Only the shipments of a batch, and the served members."""
+    validated = rt.validate_rental_actions(actions, state.rental).checkpoint(eager=True)
+    closures = rt.rental_closures(validated, state.rental, as_of)
+    shipments, _, _, served = allocate_after_actions(state, validated, closures, as_of)
+    return shipments, served
+
+
 def process_batch(state: RentalState, actions: DataFrame, as_of: str, lost_start_id: int = 1) -> BatchResult:
     validated = rt.validate_rental_actions(actions, state.rental).checkpoint(eager=True)
     closures = rt.rental_closures(validated, state.rental, as_of).checkpoint(eager=True)

@@ -289,19 +289,18 @@ def stock_history_audit(dvd: DataFrame, rental: DataFrame) -> DataFrame:
 def title_demand(dvd: DataFrame, queue: DataFrame, rental: DataFrame) -> DataFrame:
     """Per title: members queueing it, members with it first, discs out, shortage.
 
-    One pass over the queue: rows are reduced to one row per member and title
-    (its best position), each member's first title is marked with a window
-    over those pairs, and a per-title aggregate counts both.
+    Queue rows are reduced to one row per member and title (its best position).
+    Members per title and each member's first title come from aggregates over
+    those pairs, which combine map-side, so a member with a huge queue is no
+    burden for one task.
     """
     pairs = (queue.where(F.col("dvd_id").isNotNull()).groupBy("member_id", "dvd_id")
              .agg(F.min("queue_position").alias("queue_position")))
-    order = F.struct("queue_position", "dvd_id")
-    marked = pairs.withColumn("_first", order == F.min(order).over(Window.partitionBy("member_id")))
-    per_title = marked.groupBy("dvd_id").agg(
-        F.count(F.lit(1)).alias("queued_members"),
-        F.count(F.when(F.col("_first"), True)).alias("first_choice"))
+    queued = pairs.groupBy("dvd_id").agg(F.count(F.lit(1)).alias("queued_members"))
+    first = (pairs.groupBy("member_id").agg(F.min(F.struct("queue_position", "dvd_id")).alias("_first"))
+             .groupBy(F.col("_first.dvd_id").alias("dvd_id")).agg(F.count(F.lit(1)).alias("first_choice")))
     out = open_rentals(rental).groupBy("dvd_id").agg(F.count(F.lit(1)).alias("open_rentals"))
-    d = dvd.join(per_title, "dvd_id", "left").join(out, "dvd_id", "left")
+    d = dvd.join(queued, "dvd_id", "left").join(first, "dvd_id", "left").join(out, "dvd_id", "left")
     qm = F.coalesce(F.col("queued_members"), F.lit(0))
     return d.select("dvd_id", "on_hand", qm.alias("queued_members"),
                     F.coalesce(F.col("first_choice"), F.lit(0)).alias("first_choice"),

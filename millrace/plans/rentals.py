@@ -76,22 +76,24 @@ def _batch(spark: SparkSession, root: str, as_of: str = AS_OF) -> ff.BatchResult
 
 def allocate_queue(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Titles shipped to the members who acted, within allowances and stock."""
-    return _batch(spark, root, as_of).shipments
+    return ff.ship_batch(load_state(spark, root), _t(spark, root, "rental_actions"), as_of)[0]
 
 
 def dequeue_items(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The queue with shipped titles removed."""
-    return _batch(spark, root, as_of).state.rental_queue
+    return ff.dequeue_items(_t(spark, root, "rental_queue"), allocate_queue(spark, root, as_of))
 
 
 def create_rentals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """New rental rows for the shipped titles."""
-    return _batch(spark, root, as_of).new_rentals
+    state = load_state(spark, root)
+    shipments, served = ff.ship_batch(state, _t(spark, root, "rental_actions"), as_of)
+    return ff.create_rentals(shipments, served, state.rental, as_of)
 
 
 def shipment_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The titles each served member was sent, newest rental first."""
-    new = _batch(spark, root, as_of).new_rentals
+    new = create_rentals(spark, root, as_of)
     titles = _t(spark, root, "dvd").select("dvd_id", "title")
     return (new.join(titles, "dvd_id", "left")
             .select("member_id", "rental_id", "title", "request_date")

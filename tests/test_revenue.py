@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,12 @@ def test_forecast_beats_fixed_rule_and_last_week_on_held_out_days(spark, data_ro
     assert e.model_mae < e.fixed_rule_mae
     assert e.model_mae < e.last_week_mae
     assert f.where(~F.col("holdout")).count() > f.where(F.col("holdout")).count()
+
+
+def test_forecast_of_a_short_history_predicts_nothing(spark, data_root):
+    from millrace.operators.forecast import revenue_forecast
+    charges = spark.read.parquet(f"{data_root}/sf0.001/charges.parquet")
+    start = charges.agg(F.min("charge_date")).first()[0]
+    few = charges.where(F.col("charge_date") < F.lit(start + timedelta(days=6)))
+    rows = revenue_forecast(few).collect()
+    assert rows and all(r.predicted is None and r.expected is not None and not r.holdout for r in rows)
