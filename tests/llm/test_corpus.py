@@ -117,13 +117,28 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored) >= 0.93 * len(scored)
 
 
-def test_katz_probabilities_add_up_to_one():
+def test_katz_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(1)
-    words = np.arange(10, 18, dtype=np.uint64)
-    keys, counts = np.unique(rng.zipf(1.6, 400) % 10 * 10 + rng.integers(0, 9, 400), return_counts=True)
-    pairs = backoff.katz(words, keys, counts)
-    for context in range(10):
-        assert (10 ** pairs.score(np.full(9, context), np.arange(9))).sum() == pytest.approx(1)
+    model = backoff.train(table(spark, [" ".join("abcdefghi"[min(i, 9) - 1] for i in rng.zipf(1.6, 12)) for _ in range(40)]))
+    known = split_words(*utf8(pa.array([" ".join("abcdefghi")]))).hashes
+    words, new, runs = [*known, backoff.END], np.uint64(99), []
+    pairs = [(a, b) for a in (known[0], known[1], known[7], new) for b in (known[0], known[2], new)]
+    for row, (a, b) in enumerate(pairs):
+        for i, word in enumerate([*words, new]):
+            found = backoff.contexts(np.array([a, b, word], np.uint64), np.array([0, 3]), 3)
+            runs.append((100 * row + i, *(int(np.uint64(c).view(np.int64)) for c in (word, found[0][-1], found[1][-1])), 1))
+    scores = backoff.score_runs(spark.createDataFrame(runs, "row bigint, word bigint, c1 bigint, c2 bigint, n bigint"), model).collect()
+    for row in range(len(pairs)):
+        assert sum(10 ** r.score for r in scores if r.row // 100 == row) == pytest.approx(1)
+
+
+def test_katz_learns_runs_of_rare_words(spark):
+    words = [f"w{i}" for i in range(6000)]
+    texts = [f"{a} {b} {c}" for a, b, c in zip(words[::3], words[1::3], words[2::3], strict=True)]
+    model = backoff.train(table(spark, texts + ["w0 w4 w8", "w3 w4 w5"]))
+    asked = table(spark, ["w5991 w5992 w5993", "w5991 w5995 w5993", "w3 w4 w5", "w0 w4 w5"])
+    seen, mixed, run, pairs = (r.score for r in backoff.score_texts(asked, model).orderBy("doc_id").collect())
+    assert seen > mixed + 1 and run > pairs
 
 
 def brute_force(rows, k, over):
