@@ -1,17 +1,19 @@
 """Passages that repeat across a corpus: every occurrence but the first, by line or paragraph.
 
-Units are normalised (lower case, single blanks) and hashed; the digests are grouped
-over the whole corpus, and the occurrence that ranks first is kept.
+A passage is a run of neighbouring units.  Units are normalised (lower case, single blanks)
+and hashed; the digests of the shortest runs that are long enough are grouped over the
+whole corpus, and the occurrence that ranks first is kept.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.sources.tables import read_table
@@ -19,23 +21,36 @@ from millrace.sources.tables import read_table
 UNITS = {"line": re.compile(r"[^\n]+"), "paragraph": re.compile(r"\S(?:[^\n]|\n(?!\s*\n))*")}
 
 
-def find_units(text: str, unit: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end (in characters) and digest of each unit with at least ``min_words`` words."""
+def find_runs(text: str, unit: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end (in characters) and digest of the shortest runs of units with at least ``min_words`` words.
+
+    These are the shortest from each unit on and the shortest up to each unit.  Together
+    they cover every longer run, so a longer one repeats exactly where all of its own do.
+    Units without words are passed over.
+    """
+    places, digests, totals = [], [], [0]
     for match in UNITS[unit].finditer(text):
-        if match.end() - match.start() >= 2 * min_words - 1:
-            words = match[0].lower().split()
-            if len(words) >= min_words:
-                yield match.start(), match.end(), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+        if words := match[0].lower().split():
+            places.append(match.span())
+            digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
+            totals.append(totals[-1] + len(words))
+    if totals[-1] >= min_words:
+        runs = {(i, bisect_left(totals, n + min_words)) for i, n in enumerate(totals) if n + min_words <= totals[-1]}
+        runs |= {(bisect_right(totals, n - min_words) - 1, i) for i, n in enumerate(totals) if n >= min_words}
+        for first, end in sorted(runs):
+            yield places[first][0], places[end - 1][1], hashlib.blake2b(b"".join(digests[first:end]), digest_size=16).digest()
 
 
 def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | None = None,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans to remove: ``doc_id, start, end, kept_doc_id, kept_start`` (character offsets in the texts).
 
-    Of all units with equal normalised text, the one in the document of least ``rank``
-    (``doc_id`` if not given; null ranks come first), then least id and offset, stays
-    and is named in each removed span.  Repeats within one document count too.  Rows
-    that repeat an id with the same text are one document; null texts have no units.
+    Passages are runs of whole units with ``min_words`` words or more together.  Of all with
+    equal normalised text, the one in the document of least ``rank`` (``doc_id`` if not
+    given; null ranks come first), then least id and offset, stays.  Repeats that overlap are
+    one span, which names the place where its first ``min_words`` words stay.  Repeats within one
+    document count too, unless they overlap the passage that stays.  Rows that repeat an id
+    with the same text are one document; null texts have no units.
     Digests are grouped with partial minima, so a passage found everywhere is never
     gathered in one task.
     """
@@ -45,7 +60,7 @@ def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50,
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(row, *u) for row, value in enumerate(batch.column(2).to_pylist())
-                     for u in find_units(value or "", unit, min_words)]
+                     for u in find_runs(value or "", unit, min_words)]
             rows, starts, ends, digests = zip(*found, strict=True) if found else ((), (), (), ())
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -55,12 +70,17 @@ def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50,
 
     kinds = [source.schema[c].dataType.simpleString() for c in ("rank", "doc")]
     found = source.mapInArrow(units, f"rank {kinds[0]}, doc {kinds[1]}, start bigint, end bigint, digest binary")
-    first = (found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc", "start")).alias("kept"))
+    first = (found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc", "start", "end")).alias("kept"))
              .where("n > 1").drop("n"))
-    return (found.join(first, "digest")
-            .where(~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") == F.col("kept.start"))))
-            .select(F.col("doc").alias("doc_id"), "start", "end", F.col("kept.doc").alias("kept_doc_id"),
-                    F.col("kept.start").alias("kept_start")))
+    repeats = (found.join(first, "digest")
+               .where(~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
+               .select("doc", "start", "end", "kept"))
+    order = Window.partitionBy("doc").orderBy("start", "end")
+    apart = F.col("start") >= F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeats.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(order))
+            .groupBy("doc", "span").agg(F.min(F.struct("start", "end", "kept")).alias("head"), F.max("end").alias("end"))
+            .select(F.col("doc").alias("doc_id"), "head.start", "end", F.col("head.kept.doc").alias("kept_doc_id"),
+                    F.col("head.kept.start").alias("kept_start")))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,5 +103,5 @@ def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of 50 words and more that an earlier document already holds."""
+    """Runs of whole lines, of 50 words and more together, that the corpus already holds earlier."""
     return repeated_passages(read_table(spark, folder, "documents"))

@@ -78,6 +78,19 @@ def test_repeated_passages_keep_the_first_occurrence(spark):
     assert left[1].text == "a\n\nb" and left[1].removed[0].start == 2 and left[0].text.endswith(shared) and left[3].text is None
 
 
+def test_repeated_passages_span_short_lines(spark):
+    lines, common = [prose(12) for _ in range(6)], prose(12)
+    passage = "\n".join([common, *lines])
+    docs = table(spark, [common + "\n" + prose(60), "x\n" + passage, "y\n\n" + passage.replace("\n", "\n\n") + "\nz",
+                         "\n".join(lines[:4]), "\n".join([common] * 12)])
+    spans = passages.repeated_passages(docs)
+    found = sorted((r.doc_id, r.start, r.kept_doc_id, r.kept_start) for r in spans.collect())
+    # The last text is one line over and over: its first five lines stay.
+    assert found == [(2, 3, 1, 2), (4, 5 * len(common) + 5, 4, 0)]
+    left = {r.doc_id: r.text for r in passages.remove_spans(docs, spans).collect()}
+    assert left[2] == "y\n\n\nz" and left[4].split("\n")[:5] == [common] * 5 and left[4].strip("\n").count("\n") == 4
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
     docs = table(spark, ["a <|endoftext|> b", None, prose(3000), "  \n\n é"])
