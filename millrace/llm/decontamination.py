@@ -1,9 +1,10 @@
 """Documents that contain passages of a benchmark.
 
-Item-sized windows of a document's words are fingerprinted with SimHash and looked up
-in a multi-index of the benchmark's fingerprints: four blocks of 16 bits, of which at least
-one is within one bit when the whole differs by up to seven, so every fingerprint within
-that radius is found.  Candidates are then compared exactly by weighted word shingles.
+Windows of a document's words are fingerprinted with SimHash and looked up in a multi-index
+of the fingerprints of overlapping windows of the benchmark's items: four blocks of 16 bits, of
+which at least one is within one bit when the whole differs by up to seven, so every fingerprint
+within that radius is found.  Around each hit, the run of words most similar to the item is
+then found exactly by weighted word shingles, whatever its length.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from millrace.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 7             # bits; four blocks guarantee it at one bit each
-LONGEST_WINDOW = 255   # words; longer items are found by windows of this size at both ends
+LONGEST_WINDOW = 255   # words
+PART = 0.4             # of an item; a gap, addition or change in one place leaves such a part at one end whole
 GROWTH = 1.35          # between window sizes
 ITEMS_AT_ONCE = 20_000
 MATCH = StructType([StructField("item", LongType()), StructField("start_word", LongType()),
@@ -88,10 +90,14 @@ class Benchmark:
         sizes = window_sizes()
         for item, (a, b) in enumerate(zip(self.words.first, self.words.first[1:], strict=False)):
             if b > a:
-                size = max(s for s in sizes if s <= b - a)
-                prints = next(p for _, p in simhashes(self.words.hashes[a:b], [size]))
-                for shift in {0, b - a - size}:
-                    entries.setdefault(size, []).append((int(prints[shift]), item, int(shift)))
+                whole = max(s for s in sizes if s <= b - a)
+                part = max(s for s in sizes if s <= max(SHINGLE, PART * (b - a)))
+                places = {(whole, 0), (whole, b - a - whole)}
+                if b - a > 2 * SHINGLE - 2:  # in shorter items, each change costs too much
+                    places |= {(part, shift) for shift in (*range(0, b - a - part, max(1, part // 2)), b - a - part)}
+                prints = dict(simhashes(self.words.hashes[a:b], sorted({whole, part} if b - a >= part else {whole})))
+                for size, shift in places:
+                    entries.setdefault(size, []).append((int(prints[size][shift]), item, int(shift)))
         self.index = {size: self._index(rows) for size, rows in entries.items()}
 
     @staticmethod
@@ -107,8 +113,8 @@ class Benchmark:
             blocks.append(Block(near, values[order], order // len(flips)))
         return SizeIndex(prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), blocks)
 
-    def candidates(self, words: Words) -> set[tuple[int, int]]:
-        """First word and item of every place whose window is within the radius."""
+    def candidates(self, words: Words) -> set[tuple[int, int, int]]:
+        """Text, item and the item's expected first word for every window of a text that is within the radius."""
         found = set()
         for size, prints in simhashes(words.hashes, sorted(self.index)):
             index = self.index[size]
@@ -119,35 +125,62 @@ class Benchmark:
                 n = np.searchsorted(block.values, parts[at, b], "right") - low
                 entry = block.entries[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
                 at = np.repeat(at, n)
-                close = np.bitwise_count(prints[at] ^ index.prints[entry]) <= RADIUS
-                found.update(zip((at[close] - index.shift[entry[close]]).tolist(), index.item[entry[close]].tolist(), strict=True))
+                text = np.searchsorted(words.first, at, "right") - 1
+                close = (np.bitwise_count(prints[at] ^ index.prints[entry]) <= RADIUS) & (at + size <= words.first[text + 1])
+                found.update(zip(text[close].tolist(), index.item[entry[close]].tolist(),
+                                 (at[close] - index.shift[entry[close]]).tolist(), strict=True))
         return found
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int, float]]]:
         """Matches by text: item, first word, words and similarity; the best place for each item."""
         words = split_words(data, offsets)
         out: dict[int, dict[int, tuple[int, int, int, float]]] = {}
-        for at, item in sorted(self.candidates(words)):
+        last = (-1, -1, 0)
+        for text, item, at in sorted(self.candidates(words)):
             length = int(self.words.first[item + 1] - self.words.first[item])
-            text = int(np.searchsorted(words.first, max(at, 0), "right")) - 1
-            start, end = max(at, int(words.first[text])), min(at + length, int(words.first[text + 1]))
+            room = length // 3 if length >= SHINGLE else 0
             best = out.get(text, {}).get(item)
-            if best and best[3] == 1:
+            if best and best[3] == 1 or (text, item) == last[:2] and at - last[2] <= room // 2:
                 continue
-            likeness = self.similarity(item, words.hashes[start:end])
+            last = (text, item, at)
+            # The places passed over after this one need their room too.
+            start = max(at - room, int(words.first[text]))
+            end = min(at + length + room + room // 2, int(words.first[text + 1]))
+            first, n, likeness = self.best_run(item, words.hashes[start:end])
             if likeness >= SIMILARITY and (best is None or likeness > best[3]):
-                out.setdefault(text, {})[item] = (item, start - int(words.first[text]), end - start, likeness)
+                out.setdefault(text, {})[item] = (item, start + first - int(words.first[text]), n, likeness)
         return {text: list(items.values()) for text, items in out.items()}
 
-    def similarity(self, item: int, hashes: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item's shingles and those of a run of words."""
-        if not len(hashes):
-            return 0.0
+    def best_run(self, item: int, hashes: np.ndarray) -> tuple[int, int, float]:
+        """First word, words and weighted Jaccard similarity of the run whose shingles are most like the item's.
+
+        Items shorter than a shingle are only like themselves.
+        """
+        own = self.words.hashes[self.words.first[item]:self.words.first[item + 1]]
+        if len(own) < SHINGLE or len(hashes) < SHINGLE:
+            return 0, len(own), float(np.array_equal(own, hashes))
         runs, _ = shingles(Words(hashes, np.array([0, len(hashes)]), hashes, hashes), SHINGLE)
-        here, there = Counter(runs.tolist()), self.shingles[item]
-        both = sum(min(n, there[k]) * self.weight.get(k, 1) for k, n in here.items() if k in there)
-        either = sum(max(here[k], there[k]) * self.weight.get(k, 1) for k in here.keys() | there.keys())
-        return both / either
+        there, weight = self.shingles[item], self.weight
+        total = sum(n * weight[k] for k, n in there.items())
+        keys = runs.tolist()
+        inside = np.array([k in there for k in keys])
+        weights = np.array([weight.get(k, 1.0) for k in keys])
+        # A shingle counts as shared unless the run already has as many as the item: from ``full`` on.
+        full, places = np.full(len(keys), -1), {}
+        for i in np.flatnonzero(inside).tolist():
+            before = places.setdefault(keys[i], [])
+            before.append(i)
+            if len(before) > there[keys[i]]:
+                full[i] = before[-1 - there[keys[i]]]
+        shared, best = np.where(inside, weights, 0), (0, 0, 0.0)
+        rest = np.cumsum(shared[::-1])[::-1]
+        for i in np.flatnonzero(inside & (rest >= (SIMILARITY - 1e-9) * total)).tolist():
+            both = np.cumsum(np.where(full[i:] < i, shared[i:], 0))
+            likeness = both / (np.cumsum(weights[i:]) + total - both)
+            end = int(np.argmax(likeness))
+            if likeness[end] > best[2] + 1e-9:
+                best = (i, end + SHINGLE, round(float(likeness[end]), 9))
+        return best
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -155,7 +188,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "t
     """``docs`` with an array of the benchmark items found in each text; no shuffle.
 
     An element holds ``item, start_word, n_words, similarity``.  Whole texts are searched
-    for runs of words with a weighted 5-word-shingle similarity of 0.8 or more to an
+    for runs of words, of any length, with a weighted 5-word-shingle similarity of 0.8 or more to an
     item.  Null or empty texts and items match nothing.  The benchmark is broadcast in
     parts of 20,000 items, each searched in turn, so its size is bounded.
     """

@@ -123,6 +123,17 @@ def test_benchmark_passages_are_found_and_others_are_not(spark):
     assert {r.doc_id: [m.item for m in r.matches] for r in found} == {0: [0], 1: [1], 2: [], 3: [2], 4: [], 5: [], 6: []}
 
 
+def test_benchmark_passages_with_gaps_and_additions_are_found():
+    short, long = (prose(n).split() for n in (40, 200))
+    benchmark = decontamination.Benchmark([" ".join(short), " ".join(long)])
+    texts = [(short[:35] + prose(60).split(), 0, 0, 35), (short[6:], 0, 0, 34), (prose(30).split() + long[:90] + long[110:], 1, 30, 180),
+             (long[:100] + prose(20).split() + long[100:], 1, 0, 220)]
+    texts += [(long[:at] + prose(15).split() + long[at + 15:], 1, 0, 200) for at in range(20, 170, 10)]
+    data, offsets = utf8(pa.array([" ".join(t[0]) for t in texts]))
+    found = benchmark.matches(data, offsets)
+    assert {i: [m[:3] for m in found.get(i, [])] for i in range(len(texts))} == {i: [t[1:]] for i, t in enumerate(texts)}
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("documents", "labels"))
     model = toxicity.train(docs, labels.where("doc_id % 4 != 0"))
