@@ -80,12 +80,14 @@ class SizeIndex(NamedTuple):
 class Benchmark:
     """Fingerprint index and shingles of benchmark texts."""
 
-    def __init__(self, texts: list[str | None]) -> None:
+    def __init__(self, texts: list[str | None], shared: dict[int, int] | None = None) -> None:
+        """``shared`` has the number of items for each shingle that several hold; without it, ``texts`` are counted."""
         self.words = split_words(*utf8(pa.array(texts, pa.string())))
         runs, first = shingles(self.words, SHINGLE)
         self.shingles = [Counter(runs[a:b].tolist()) for a, b in zip(first, first[1:], strict=False)]
         # A phrase that many items share says less about any of them.
-        self.weight = {k: 1 / n for k, n in Counter(k for s in self.shingles for k in s).items()}
+        held = Counter(k for s in self.shingles for k in s) if shared is None else shared
+        self.weight = {k: 1 / held.get(k, 1) for s in self.shingles for k in s}
         entries: dict[int, list[tuple[int, int, int]]] = {}
         sizes = window_sizes()
         for item, (a, b) in enumerate(zip(self.words.first, self.words.first[1:], strict=False)):
@@ -154,7 +156,8 @@ class Benchmark:
     def best_run(self, item: int, hashes: np.ndarray) -> tuple[int, int, float]:
         """First word, words and weighted Jaccard similarity of the run whose shingles are most like the item's.
 
-        Items shorter than a shingle are only like themselves.
+        Shingles that the item lacks weigh as much as its own do on average.  Items shorter than a
+        shingle are only like themselves.
         """
         own = self.words.hashes[self.words.first[item]:self.words.first[item + 1]]
         if len(own) < SHINGLE or len(hashes) < SHINGLE:
@@ -164,7 +167,8 @@ class Benchmark:
         total = sum(n * weight[k] for k, n in there.items())
         keys = runs.tolist()
         inside = np.array([k in there for k in keys])
-        weights = np.array([weight.get(k, 1.0) for k in keys])
+        foreign = total / there.total()
+        weights = np.array([weight[k] if k in there else foreign for k in keys])
         # A shingle counts as shared unless the run already has as many as the item: from ``full`` on.
         full, places = np.full(len(keys), -1), {}
         for i in np.flatnonzero(inside).tolist():
@@ -190,20 +194,34 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "t
     An element holds ``item, start_word, n_words, similarity``.  Whole texts are searched
     for runs of words, of any length, with a weighted 5-word-shingle similarity of 0.8 or more to an
     item.  Null or empty texts and items match nothing.  The benchmark is broadcast in
-    parts of 20,000 items, each searched in turn, so its size is bounded.
+    parts of 20,000 items, each searched in turn, so its size is bounded; how many items
+    share a shingle is counted over all parts.
     """
     items = benchmark.select(F.col(item_id).cast("bigint").alias("id"), F.col("text").cast("string").alias("text")).distinct()
     n_parts = max(1, -(-items.count() // ITEMS_AT_ONCE))
     part = F.pmod(F.xxhash64("id", "text"), F.lit(n_parts))
-    found = []
+    found, shared = [], None
+    if n_parts > 1:
+        runs = items.select(part.alias("part"), F.explode(_item_shingles("text")).alias("run"))
+        held = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        held = runs.distinct().join(held, "run").select("part", "run", "n").checkpoint()
     for i in range(n_parts):
+        if n_parts > 1:
+            shared = {r.run & (1 << 64) - 1: r.n for r in held.where(F.col("part") == i).collect()}
         rows = sorted(items.where(part == i).collect(), key=lambda r: (r.id is None, r.id or 0, r.text or ""))
-        found.append(_searcher(docs.sparkSession, [r.id for r in rows], [r.text for r in rows])(F.col(text).cast("string")))
+        found.append(_searcher(docs.sparkSession, [r.id for r in rows], [r.text for r in rows], shared)(F.col(text).cast("string")))
     return docs.withColumn(name, F.concat(*found))
 
 
-def _searcher(spark: SparkSession, ids: list[int | None], texts: list[str | None]):
-    shared = spark.sparkContext.broadcast((ids, Benchmark(texts)))
+@F.arrow_udf(ArrayType(LongType()))
+def _item_shingles(column: pa.Array) -> pa.Array:
+    """The different shingles of each text."""
+    runs, first = shingles(split_words(*utf8(column)), SHINGLE)
+    return pa.array([np.unique(runs[a:b]).view(np.int64) for a, b in zip(first, first[1:], strict=False)], pa.list_(pa.int64()))
+
+
+def _searcher(spark: SparkSession, ids: list[int | None], texts: list[str | None], held: dict[int, int] | None):
+    shared = spark.sparkContext.broadcast((ids, Benchmark(texts, held)))
 
     @F.arrow_udf(ArrayType(MATCH))
     def search(column: pa.Array) -> pa.Array:

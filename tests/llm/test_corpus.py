@@ -134,6 +134,18 @@ def test_benchmark_passages_with_gaps_and_additions_are_found():
     assert {i: [m[:3] for m in found.get(i, [])] for i in range(len(texts))} == {i: [t[1:]] for i, t in enumerate(texts)}
 
 
+def test_benchmark_passages_that_items_share_weigh_the_same_in_parts(spark, monkeypatch):
+    words = prose(58).split()
+    items = [" ".join(words), *(" ".join(words) + " " + prose(n) for n in (3, 4, 5)), prose(30), prose(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = table(spark, [" ".join(words[:30] + ["other"] + words[31:])])
+    whole, = decontamination.with_benchmark_matches(docs, benchmark).collect()
+    assert {m.item: round(m.similarity, 2) for m in whole.matches}[0] == 0.83
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    parts, = decontamination.with_benchmark_matches(docs, benchmark).collect()
+    assert sorted(parts.matches) == sorted(whole.matches)
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("documents", "labels"))
     model = toxicity.train(docs, labels.where("doc_id % 4 != 0"))
