@@ -442,11 +442,10 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
              .union(shared.where("partner IS NOT NULL").select("partner", "node", F.lit(False)))
              .groupBy("centre", "node").agg(F.max("others").alias("others")).checkpoint())
 
-    involved = pairs.select("node").union(pairs.select("centre")).distinct()
-    one_each = table.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
-    texts = (_likely_in(docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text")), "doc", one_each)
-             .join(one_each.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
-             .dropDuplicates(["_doc", "node"]).select("node", "text").checkpoint())
+    involved = pairs.select("node").union(pairs.select("centre")).distinct().checkpoint()
+    # Ids may repeat or be null, so texts are told apart by their sets; equal sets need one text.
+    texts = (_likely_in(documents.select("node", "text"), "node", involved).join(involved, "node", "left_semi")
+             .dropDuplicates(["node"]).checkpoint())
     compared = _compared(pairs, texts, k, threshold).checkpoint()
     beside = _compared(_beside_centre(compared, threshold).withColumn("others", F.lit(False)), texts, k, threshold)
     links = (compared.select("centre", "node", "linked").union(beside.select("centre", "node", "linked"))

@@ -245,6 +245,18 @@ def test_similarity_join_equals_all_pairs(spark, k, over):
     assert got == brute_force([(r.doc_id, r.text) for r in docs.collect()], k, over)
 
 
+@pytest.mark.parametrize("same_id", [7, None])
+def test_similarity_join_tells_rows_with_one_id_apart(spark, same_id):
+    rng, rows = random.Random(4), []
+    for i in range(8):
+        words = prose(60, rng).split()
+        rows += [(same_id, " ".join(words)), (100 + i, " ".join([*words[:-1], "other"]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = Counter((r.doc_id, r.component_id) for r in similarity.similar_documents(docs).collect())
+    names = [same_id or 100 + i for i in range(8)]
+    assert got == Counter([(same_id, n) for n in names] + [(100 + i, n) for i, n in enumerate(names)])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_shared_lines_match_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
