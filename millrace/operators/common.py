@@ -60,3 +60,36 @@ def assign_sequence_ids(df: DataFrame, order_cols: list[str], start: int, name:
     numbered = tagged.join(F.broadcast(offsets), "_pid")
     return numbered.withColumn(name, (F.lit(start) + F.col("_off") + F.col("_pos")).cast("bigint")) \
         .drop("_pid", "_pos", "_off")
+
+
+def cut_into_ranges(df: DataFrame, group: str, order: list[Column], name: str = "_range") -> DataFrame:
+    """``df`` with the range of rows that each row lies in, by group and then ``order``; later rows lie in later ranges.
+
+    A window over group and range sorts no more than a range, however many rows one group has.
+    What has to be carried from one range to the next is one row per group and range.
+    The rows are checkpointed, so a recomputation after a lost executor cannot cut them elsewhere.
+    """
+    return df.repartitionByRange(group, *order).withColumn(name, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def most_at_once(intervals: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """``<group>, peak, peak_at``: the most intervals that hold at one instant, and the first such instant.
+
+    An interval holds from ``start`` up to, but not including, ``end``, and without ``end`` for good.  Those without
+    ``start``, or that end no later than they start, never hold; groups without others have no row.
+    Starts and ends at one instant are added up first, then summed over time in ranges.
+    """
+    holds = intervals.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+    changes = (holds.select(group, F.inline(F.array(F.struct(F.col(start).alias("_at"), F.lit(1).alias("_change")),
+                                                    F.struct(F.col(end).alias("_at"), F.lit(-1).alias("_change")))))
+               .where(F.col("_at").isNotNull())
+               .groupBy(group, "_at").agg(F.sum("_change").alias("_change")))
+    within = Window.partitionBy(group, "_range").orderBy("_at")
+    # The greatest sum comes first in this order, and of equal ones the earliest.
+    ranges = (cut_into_ranges(changes, group, [F.col("_at")])
+              .withColumn("_sum", F.sum("_change").over(within))
+              .groupBy(group, "_range").agg(F.sum("_change").alias("_total"), F.min(F.struct((-F.col("_sum")).alias("less"), "_at")).alias("_top")))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    top = F.min(F.struct((F.col("_top.less") - F.col("_before")).alias("less"), F.col("_top._at").alias("at")))
+    return carried.groupBy(group).agg(top.alias("_top")).select(group, (-F.col("_top.less")).alias("peak"), F.col("_top.at").alias("peak_at"))

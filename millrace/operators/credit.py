@@ -20,7 +20,7 @@ the first match in that order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -472,43 +472,61 @@ def credit_features(parsed: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     return out.select("file_path", "report_id", *FEATURE_COLUMNS)
 
 
-# ----------------------------------------------------- flattening by name
+def payment_roll_rates(parsed: DataFrame) -> DataFrame:
+    """How often accounts move from one monthly payment status to another, and each move's share.
 
-# Elements a report holds once; flattening takes their first occurrence.
-SINGULAR = ("Sources", "Borrower", "Birth", "CreditScore", "SB168Frozen")
-# Kept as one nested column when flattening.
-KEEP_NESTED = ("SB168Frozen",)
-
-
-def flatten_report(parsed: DataFrame, sep: str = "_") -> DataFrame:
-    """One wide row per report: each nested element lifted to a ``Parent_child`` column.
-
-    Names are paths below ``TrueLinkCreditReportType`` (``Borrower_Birth_date``)
-    or below ``Snapshot`` (``Snapshot_TotalAccounts``).  Singular elements are
-    taken once; repeatable ones stay whole as arrays; the bureau-freeze flags
-    stay one nested column.
+    An account is one payment history; a move needs statuses in two calendar months that follow each other.
+    Of several statuses for a month the last in the document counts.  Moves are found within
+    the row, so only their counts are shuffled.
     """
-    tl = first(truelink())
-    df = accepted(parsed).select("file_path", "report_id",
-                                 snapshot_text().alias("Snapshot"), tl.alias("_tl"))
-    df = df.select("file_path", "report_id", "Snapshot", "_tl.*")
-    while True:
-        cols, changed = [], False
-        for f in df.schema.fields:
-            leaf = f.name.rsplit(sep, 1)[-1]
-            if isinstance(f.dataType, T.ArrayType) and leaf in SINGULAR:
-                cols.append(first(F.col(f.name)).alias(f.name))
-                changed = True
-            elif isinstance(f.dataType, T.StructType) and leaf not in KEEP_NESTED:
-                cols += [F.col(f.name)[c.name].alias(f"{f.name}{sep}{c.name}")
-                         for c in f.dataType.fields]
-                changed = True
-            else:
-                cols.append(F.col(f.name))
-        df = df.select(*cols)
-        if not changed:
-            return df
-
+    day = iso_date_sql("m.date")
+    known = f"""array_sort(filter(transform(h.MonthlyPayStatus, (m, i) -> named_struct(
+        'month', year({day}) * 12 + month({day}), 'at', i, 'status', m.status)), m -> m.month IS NOT NULL AND m.status != ''))"""
+    histories = parsed.select(F.explode(F.expr(_history_sql())).alias("h")).select(F.explode(F.array(F.expr(known))).alias("known"))
+    last = histories.select(F.expr("filter(known, (m, i) -> NOT coalesce(get(known, i + 1).month = m.month, false))").alias("last"))
+    moves = "filter(zip_with(last, slice(last, 2, greatest(size(last), 1)), (a, b) -> struct(a, b)), m -> m.b.month = m.a.month + 1)"
+    counts = (last.select(F.explode(F.expr(moves)).alias("m"))
+              .groupBy(F.col("m.a.status").alias("from_status"), F.col("m.b.status").alias("to_status")).agg(F.count(F.lit(1)).alias("moves")))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
+    return counts.select("from_status", "to_status", _lookup(PAY_STATUS_NAMES, F.col("from_status")).alias("from_name"),
+                         _lookup(PAY_STATUS_NAMES, F.col("to_status")).alias("to_name"), "moves", share.alias("share"))
+
+
+def feature_drift(parsed: DataFrame) -> DataFrame:
+    """Per month of arrival: how often each snapshot total and label is filled, its value, and the change of both.
+
+    ``value`` is the mean of a numeric total and a label's share of its feature.  Every label that any month has
+    is reported for all months with files.  Reports are reduced to sums per month, feature
+    and label in one pass; all that follows works on these sums.
+    """
+    number = "decimal(21,2)"
+    totals = [F.struct(F.lit(name).alias("feature"), F.lit(None).cast("string").alias("label"), F.col(name).isNotNull().cast("bigint").alias("filled"),
+                       (F.col(name) if kind != "text" else F.lit(None)).cast(number).alias("total"), F.lit(None).cast("bigint").alias("n"))
+              for name, kind in SNAPSHOT_FIELDS]
+    labels = [F.expr(f"transform(map_entries({histogram_sql(f'_lab_{f}')}), e -> named_struct('feature', '{f}', 'label', e.key, "
+                     f"'filled', 1L, 'total', CAST(NULL AS {number}), 'n', e.value))") for f in HISTOGRAM_FEATURES]
+    month = F.trunc(F.to_date("arrived_at"), "month").alias("month")
+    sums = (with_labels(with_snapshot(parsed)).select(month, F.inline(F.concat(F.array(*totals), *labels)))
+            .groupBy("month", "feature", "label")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("filled").alias("filled"), F.sum("total").alias("total"), F.sum("n").alias("n"))
+            .checkpoint(eager=True))
+    # Every report has one row for each total, so these count the month's reports.
+    months = sums.where(F.col("feature") == SNAPSHOT_FIELDS[0][0]).agg(F.collect_list(F.struct("month", F.col("rows").alias("reports")))).scalar()
+    grid = sums.select("feature", "label").distinct().select("feature", "label", F.inline(months))
+    at = [F.col(f"g.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("month", "feature", "label")]
+    rows = grid.alias("g").join(sums.alias("s"), at[0] & at[1] & at[2], "left").select(
+        "g.month", "g.feature", "g.label", "g.reports", F.coalesce("s.filled", F.lit(0)).alias("filled"), "s.total", "s.n")
+    occurrences = F.sum("n").over(Window.partitionBy("month", "feature"))
+    value = F.when(F.col("label").isNull(), F.col("total").cast("double") / F.nullif("filled", F.lit(0))) \
+        .otherwise(F.coalesce("n", F.lit(0)) / occurrences)
+    before = Window.partitionBy("feature", "label").orderBy("month")
+    filled = F.col("filled") / F.col("reports")
+    return rows.withColumn("value", value).select(
+        "month", "feature", "label", "reports", "filled", (filled - F.lag(filled).over(before)).alias("filled_change"),
+        "value", (F.col("value") - F.lag("value").over(before)).alias("value_change"))
+
+
+# ------------------------------------------------- flattened columns by name
 
 def split_by_prefix(df: DataFrame, prefixes: list[str], sep: str = "_",
                     keep: tuple[str, ...] = ("file_path", "report_id")) -> DataFrame:

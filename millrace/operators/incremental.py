@@ -10,12 +10,12 @@ changed after they were copied) and repair it (upsert, deduplicate, reload).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import load_text
 from millrace.functions.timefns import whole_seconds
-from millrace.operators.common import asc_nulls_first, desc_ts_nulls_last
+from millrace.operators.common import asc_nulls_first, cut_into_ranges, desc_ts_nulls_last
 
 RECORD_COLUMNS = ["id", "created_at", "updated_at", "account_ref", "status",
                   "plan_code", "amount_cents", "note"]
@@ -139,6 +139,41 @@ def upsert_latest(source: DataFrame, target: DataFrame) -> DataFrame:
     return _pick_per_id(both, key, target.columns).select(*target.columns)
 
 
+HISTORY_COLUMNS = ["id", "version", "created_at", "updated_at", "valid_to", "is_current",
+                   "account_ref", "status", "plan_code", "amount_cents", "note"]
+
+
+def record_versions(source: DataFrame, known: DataFrame) -> DataFrame:
+    """Every distinct version of each id in the normalised source and in ``known``, with its period of validity.
+
+    ``known`` is a warehouse copy or an earlier history.  Rows equal in every column are one version, which
+    counts as the source's if the source has it.  The order of :func:`upsert_latest` numbers an id's versions, so
+    the last one is what a merge would keep.  A version holds from its ``updated_at`` to that of the next.
+
+    Versions are numbered in ranges of ids, so one id may have any number of them; only the ends
+    of ranges that an id runs across are joined back.
+    """
+    src = normalize_for_load(source.select(*RECORD_COLUMNS)).withColumn("_from_target", F.lit(1))
+    both = src.unionByName(known.select(*RECORD_COLUMNS).withColumn("_from_target", F.lit(2)))
+    versions = both.groupBy(*RECORD_COLUMNS).agg(F.min("_from_target").alias("_from_target")).withColumn(
+        "_key", _tie_break(desc_ts_nulls_last(F.col("updated_at")) + [F.col("_from_target")]))
+    ranged = cut_into_ranges(versions, "id", [F.desc("_key")])
+    by_range = Window.partitionBy("id").orderBy("_range")
+    ends = (ranged.groupBy("id", "_range").agg(F.count(F.lit(1)).alias("_rows"), F.max_by("updated_at", "_key").alias("_first"))
+            .select("id", "_range",
+                    F.coalesce(F.sum("_rows").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                    F.lead("_first").over(by_range).alias("_next_first"), F.lead("_range").over(by_range).isNotNull().alias("_goes_on"))
+            .where("_before > 0 or _goes_on"))
+    within = Window.partitionBy("id", "_range").orderBy(F.desc("_key"))
+    numbered = ranged.withColumns({"_nth": F.row_number().over(within), "_next": F.lead("updated_at").over(within),
+                                   "_last": F.lead("_from_target").over(within).isNull()})
+    # At most two rows per range, whatever the number of records.
+    return numbered.join(F.broadcast(ends), ["id", "_range"], "left").select(
+        "id", (F.col("_nth") + F.coalesce("_before", F.lit(0))).cast("int").alias("version"), "created_at", "updated_at",
+        F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col("_next")).alias("valid_to"),
+        (F.col("_last") & ~F.coalesce("_goes_on", F.lit(False))).alias("is_current"), *RECORD_COLUMNS[3:])
+
+
 def full_reload(source: DataFrame) -> DataFrame:
     """The whole source under the load rules, for a first load or a recovery."""
     return normalize_for_load(source)

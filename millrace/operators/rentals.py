@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.timefns import days_between, ntz_literal
-from millrace.operators.common import expand_counts
+from millrace.operators.common import expand_counts, most_at_once
 
 AS_OF = "2024-12-31 12:00:00"
 RETURN, LOST = 0, 1
@@ -415,3 +415,36 @@ def allowance_disagreements(members: DataFrame, membership: DataFrame, rental: D
         fixed["shipped_this_month"].alias("shipped_this_month"),
         compat["shipped_in_window"].alias("shipped_in_window"), fixed["out_now"].alias("out_now"))
     return both.where(~F.col("allowance").eqNullSafe(F.col("compat_allowance")))
+
+
+def peak_discs_out(dvd: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per title: the most discs out at one instant, when first, and the copies to spare at that time.
+
+    A disc is out from its shipment up to its return, so one that comes back as another leaves
+    doesn't add to the peak.  Rentals that end no later than they begin don't count.
+    """
+    peaks = most_at_once(rental, "dvd_id", "shipped_date", "returned_date")
+    peak, copies = F.coalesce("peak", F.lit(0)), (F.col("on_hand") + F.col("on_rent")).cast("bigint")
+    return dvd.join(peaks, "dvd_id", "left").select(
+        "dvd_id", peak.alias("peak_out"), "peak_at", copies.alias("copies"), (copies - peak).alias("spare"))
+
+
+def plan_fit(members: DataFrame, membership: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per member: the cheapest plan that would have allowed all their shipments, and what it saves.
+
+    A plan must allow the member's busiest calendar month and the most discs they had out at one
+    instant.  ``saving`` is negative for members who outgrew their plan.
+    """
+    months = (rental.where(F.col("shipped_date").isNotNull())
+              .groupBy("member_id", F.trunc(F.to_date("shipped_date"), "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("member_id").agg(F.max("n").alias("busiest_month")))
+    peaks = most_at_once(rental, "member_id", "shipped_date", "returned_date").select("member_id", F.col("peak").alias("peak_out"))
+    # The price list, cheapest first: a handful of plans, carried as one value.
+    plans = membership.agg(F.sort_array(F.collect_list(F.struct("monthly_fee", "membership_id", "limit_per_month", "dvd_at_time")))).scalar()
+    fees = membership.select("membership_id", F.col("monthly_fee").alias("fee"))
+    rows = (members.select("member_id", "membership_id").join(months, "member_id", "left").join(peaks, "member_id", "left")
+            .join(fees, "membership_id", "left").na.fill(0, ["busiest_month", "peak_out"]).withColumn("plans", plans))
+    fits = F.filter("plans", lambda p: (p["limit_per_month"] >= F.col("busiest_month")) & (p["dvd_at_time"] >= F.col("peak_out")))
+    return rows.withColumn("best", F.get(fits, 0)).select(
+        "member_id", "membership_id", "busiest_month", "peak_out", F.col("best.membership_id").alias("best_membership_id"),
+        (F.col("fee") - F.col("best.monthly_fee")).cast("decimal(19,2)").alias("saving"))

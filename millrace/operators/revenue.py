@@ -283,6 +283,7 @@ def charge_quarantine(charges: DataFrame) -> DataFrame:
     out = expand_counts(rows, "_copies")
     return out.select(*cols, "reason", F.col("reason").isNotNull().alias("quarantined"))
 
+
 def charge_currency_variants(charges: DataFrame) -> DataFrame:
     """Currency codes as stored, grouped by their upper-case trimmed form.
 
@@ -294,3 +295,58 @@ def charge_currency_variants(charges: DataFrame) -> DataFrame:
             .agg(F.count_distinct("currency_code").alias("spellings"),
                  F.count(F.lit(1)).alias("rows"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+
+
+def revenue_movements(charges: DataFrame, zone: str = ZONE, types: Iterable[str] = RECURRING_TYPES) -> DataFrame:
+    """Per month, customers and revenue by how their revenue compares with the month before.
+
+    A customer is active with revenue above 0.  Each month with revenue counts twice: as the month itself and as
+    the one before the next, so gaps need no row per customer and empty month.  Customers without
+    revenue in both months are left out.
+    """
+    monthly = (customer_monthly_revenue(charges, zone, types)
+               .select("customer_id", "month", F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue")))
+    zero = F.lit(0).cast("decimal(28,2)")
+    sides = F.array(F.struct("month", F.col("revenue").alias("now"), zero.alias("before"), F.lit(True).alias("seen")),
+                    F.struct(F.add_months("month", 1).alias("month"), zero.alias("now"), F.col("revenue").alias("before"), F.lit(False).alias("seen")))
+    pairs = (monthly.select("customer_id", F.inline(sides)).groupBy("customer_id", "month")
+             .agg(F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("seen").alias("seen")))
+    # One row per customer and month: this window is as short as the history is long in months.
+    first = F.min(F.when(F.col("now") > 0, F.col("month"))).over(Window.partitionBy("customer_id"))
+    active, was = F.col("now") > 0, F.col("before") > 0
+    kind = (F.when(active & ~was, F.when(F.col("month") == F.col("first"), "new").otherwise("returning"))
+            .when(~active & was, "lost")
+            .when(~active, F.when((F.col("now") != 0) | (F.col("before") != 0), "inactive"))
+            .when(F.col("now") > F.col("before"), "grown").when(F.col("now") < F.col("before"), "shrunk").otherwise("same"))
+    moves = (pairs.withColumn("first", first).groupBy("month", kind.alias("kind"))
+             .agg(F.count(F.lit(1)).alias("customers"), F.sum("before").cast("decimal(28,2)").alias("previous_revenue"),
+                  F.sum("now").cast("decimal(28,2)").alias("revenue"), F.max("seen").alias("seen")))
+    last = F.max(F.when(F.col("seen"), F.col("month"))).over(Window.partitionBy())  # a few rows per month by now
+    return (moves.withColumn("last", last).where((F.col("month") <= F.col("last")) & F.col("kind").isNotNull())
+            .select("month", "kind", "customers", "previous_revenue", "revenue",
+                    (F.col("revenue") - F.col("previous_revenue")).cast("decimal(29,2)").alias("change")))
+
+
+def revenue_cohorts(charges: DataFrame, zone: str = ZONE, types: Iterable[str] = RECURRING_TYPES) -> DataFrame:
+    """Per month of first payment and later month: customers who still pay, and the cohort's revenue.
+
+    A customer's cohort is the first month with revenue above 0.  Every month up to the last one
+    with charges has a row, also when nobody pays.
+    """
+    monthly = customer_monthly_revenue(charges, zone, types).select("customer_id", "month", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    cohort = F.min(F.when(F.col("revenue") > 0, F.col("month"))).over(Window.partitionBy("customer_id"))
+    sums = (monthly.withColumn("cohort", cohort).groupBy("cohort", "month")
+            .agg(F.count(F.when(F.col("revenue") > 0, True)).alias("paying"), F.sum("revenue").alias("revenue")))
+    # From here on there is one row per cohort and month, whatever the number of customers.
+    known = (sums.withColumn("last", F.max("month").over(Window.partitionBy())).where("cohort is not null and month >= cohort")
+             .groupBy("cohort").agg(F.max("last").alias("last"), F.map_from_entries(F.collect_list(F.struct(
+                 "month", F.struct("paying", "revenue")))).alias("months")))
+    size = F.col("months")[F.col("cohort")]["paying"]
+    rows = known.select("cohort", size.alias("customers"), "months",
+                        F.posexplode(F.expr("sequence(cohort, last, interval 1 month)")).alias("month_no", "month"))
+    month = F.try_element_at("months", F.col("month"))
+    rows = rows.select("cohort", "month", F.col("month_no").cast("int").alias("month_no"), "customers", F.coalesce(month["paying"], F.lit(0)).alias("paying"),
+                       F.coalesce(month["revenue"], F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    to_date = F.sum("revenue").over(Window.partitionBy("cohort").orderBy("month"))
+    return rows.select("cohort", "month", "month_no", "customers", "paying", (F.col("paying") / F.col("customers")).alias("retention"),
+                       "revenue", to_date.cast("decimal(28,2)").alias("revenue_to_date"))

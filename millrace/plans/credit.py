@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import credit as cr
+from millrace.operators import report_fields as rf
 from millrace.sources.reports import sink_report_json
 from millrace.sources.tables import read_table, spread
 
@@ -152,16 +153,32 @@ def report_intake_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Each report as one wide row of ``Parent_child`` columns."""
-    return cr.flatten_report(_parsed(spark, root))
+    """Each report as one wide row of ``Parent_child`` columns, for every element and attribute that any file has."""
+    files = spread(read_table(spark, root, "report_files"))
+    return rf.flatten_reports(files, rf.report_type(files))
 
 
 def report_fields_by_section(spark: SparkSession, root: str) -> DataFrame:
     """Flattened fields grouped into one struct per name prefix, prefix stripped."""
-    flat = cr.flatten_report(_parsed(spark, root))
+    flat = flatten_reports(spark, root)
     return cr.split_by_prefix(flat, cr.section_prefixes(flat))
 
 
+def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every element and attribute that reports carry: how often, how often with a value, and since when."""
+    return rf.field_inventory(spread(read_table(spark, root, "report_files")))
+
+
+def payment_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How accounts move between payment statuses from one month to the next."""
+    return cr.payment_roll_rates(cr.accepted(_parsed(spark, root)))
+
+
+def report_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How snapshot totals and label histograms shift between months of arrival."""
+    return cr.feature_drift(cr.accepted(_parsed(spark, root)))
+
+
 DUPLICATE_REPORT_DELIVERIES_SQL = """
 WITH g AS (
   SELECT content, COUNT(*) AS copies,

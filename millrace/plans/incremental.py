@@ -18,7 +18,7 @@ from millrace.operators import incremental as inc
 from millrace.session import scratch_path
 from millrace.sources.archive import (clear_staging, is_archived, read_archive_day, sink_dated_archive,
                                       stage)
-from millrace.sources.sinks import attempt_path, committed_children, is_committed, write_version
+from millrace.sources.sinks import attempt_path, committed_children, is_committed, latest_version_path, read_latest, write_version
 from millrace.sources.tables import read_table
 
 RUN_DATE = "2025-01-01"
@@ -166,6 +166,27 @@ def full_reload(spark: SparkSession, root: str) -> DataFrame:
     return inc.full_reload(read_table(spark, root, "app_records"))
 
 
+def merge_record_history(source: DataFrame, base: str, first: DataFrame | None = None) -> DataFrame:
+    """Add the source's versions to the history at ``base`` and publish it as one new table version.
+
+    Without a history yet, ``first`` (a warehouse copy) gives the versions known so far.  Merging the
+    same source again changes nothing but the table's version number.
+    """
+    spark = source.sparkSession
+    known = read_latest(spark, base) if latest_version_path(spark, base) else first
+    write_version(inc.record_versions(source, source.limit(0) if known is None else known), base)
+    return read_latest(spark, base)
+
+
+def record_history(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Every known version of each record with its period of validity, published as one commit.
+
+    ``base`` is the history table's folder; by default a new one below the shared folder.
+    """
+    source, target = _source_target(spark, root)
+    return merge_record_history(source, base or scratch_path(spark, "record-history"), target)
+
+
 def replace_target(df: DataFrame, table_base: str) -> str:
     """Publish a rebuilt target (reload, dedup, upsert) as one new version."""
     return write_version(df, table_base)
@@ -239,3 +260,20 @@ SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents,
         UNION ALL SELECT *, 2 AS src FROM dwh_records) u
 ) x WHERE rn = 1
 """
+
+RECORD_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT id, created_at, updated_at, account_ref, status, plan_code, amount_cents, note, MIN(src) AS src
+  FROM (SELECT *, 1 AS src FROM ({FULL_RELOAD_SQL}) s UNION ALL SELECT *, 2 AS src FROM dwh_records) u
+  GROUP BY ALL
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, src,
+         created_at DESC NULLS LAST, status NULLS FIRST, note NULLS FIRST, account_ref NULLS FIRST,
+         plan_code NULLS FIRST, amount_cents NULLS FIRST) AS back,
+         COUNT(*) OVER (PARTITION BY id) AS versions
+  FROM v
+)
+SELECT r.id, CAST(r.versions - r.back + 1 AS INTEGER) AS version, r.created_at, r.updated_at, n.updated_at AS valid_to,
+       r.back = 1 AS is_current, r.account_ref, r.status, r.plan_code, r.amount_cents, r.note
+FROM r LEFT JOIN r n ON r.id = n.id AND n.back = r.back - 1
+"""

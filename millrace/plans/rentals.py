@@ -222,6 +222,16 @@ def allowance_disagreements(spark: SparkSession, root: str, as_of: str = AS_OF)
                                       _t(spark, root, "rental"), as_of)
 
 
+def peak_discs_out(spark: SparkSession, root: str) -> DataFrame:
+    """The most discs of each title that were out at once, and how many copies that leaves."""
+    return rt.peak_discs_out(_t(spark, root, "dvd"), _t(spark, root, "rental"))
+
+
+def plan_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest plan that covers what each member was sent, and what changing to it saves."""
+    return rt.plan_fit(_t(spark, root, "members"), _t(spark, root, "membership"), _t(spark, root, "rental"))
+
+
 # SQL statements of the same results over the tables as views.
 
 _COUNTS = """
@@ -430,3 +440,38 @@ SELECT a.member_id, a.allowance, c.allowance AS compat_allowance, a.shipped_this
 FROM a JOIN c USING (member_id)
 WHERE a.allowance IS DISTINCT FROM c.allowance
 """
+
+# Rentals that keep a disc out, and how many of one {key} are out whenever one is shipped.
+_OUT_AT_SHIPMENT = """
+WITH o AS (
+  SELECT * FROM rental WHERE shipped_date IS NOT NULL AND (returned_date IS NULL OR returned_date > shipped_date)
+), n AS (
+  SELECT a.{key}, a.shipped_date AS moment, COUNT(*) AS out
+  FROM (SELECT DISTINCT {key}, shipped_date FROM o) a
+  JOIN o b ON a.{key} = b.{key} AND b.shipped_date <= a.shipped_date AND (b.returned_date IS NULL OR b.returned_date > a.shipped_date)
+  GROUP BY 1, 2
+)
+"""
+
+PEAK_DISCS_OUT_SQL = _OUT_AT_SHIPMENT.format(key="dvd_id") + """
+, p AS (SELECT dvd_id, MAX(out) AS peak, MIN(moment) FILTER (WHERE out = top) AS peak_at
+        FROM (SELECT *, MAX(out) OVER (PARTITION BY dvd_id) AS top FROM n) t GROUP BY 1)
+SELECT d.dvd_id, COALESCE(p.peak, 0) AS peak_out, p.peak_at, on_hand + on_rent AS copies,
+       on_hand + on_rent - COALESCE(p.peak, 0) AS spare
+FROM dvd d LEFT JOIN p USING (dvd_id)
+"""
+
+PLAN_FIT_SQL = _OUT_AT_SHIPMENT.format(key="member_id") + """
+, p AS (SELECT member_id, MAX(out) AS peak_out FROM n GROUP BY 1)
+, b AS (SELECT member_id, MAX(n) AS busiest_month FROM (
+          SELECT member_id, date_trunc('month', shipped_date) AS month, COUNT(*) AS n
+          FROM rental WHERE shipped_date IS NOT NULL GROUP BY 1, 2) x GROUP BY 1)
+, u AS (SELECT member_id, m.membership_id, COALESCE(busiest_month, 0) AS busiest_month, COALESCE(peak_out, 0) AS peak_out
+        FROM members m LEFT JOIN b USING (member_id) LEFT JOIN p USING (member_id))
+, f AS (SELECT u.*, c.membership_id AS best, c.monthly_fee,
+               ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY c.monthly_fee NULLS LAST, c.membership_id) AS nth
+        FROM u LEFT JOIN membership c ON c.limit_per_month >= busiest_month AND c.dvd_at_time >= peak_out)
+SELECT member_id, f.membership_id, busiest_month, peak_out, best AS best_membership_id,
+       CAST(o.monthly_fee - f.monthly_fee AS DECIMAL(19,2)) AS saving
+FROM f LEFT JOIN membership o ON o.membership_id = f.membership_id WHERE nth = 1
+"""

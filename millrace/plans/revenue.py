@@ -231,6 +231,16 @@ def charge_currency_variants(spark: SparkSession, root: str) -> DataFrame:
     return rev.charge_currency_variants(_charges(spark, root))
 
 
+def revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in recurring revenue by new, returning, grown, shrunk and lost customers."""
+    return rev.revenue_movements(_charges(spark, root))
+
+
+def revenue_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and revenue to date of customers by the month in which they first paid."""
+    return rev.revenue_cohorts(_charges(spark, root))
+
+
 def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Learned prediction of each day's recurring revenue, scored on held-out days."""
     from millrace.operators.forecast import revenue_forecast as forecast
@@ -257,3 +267,41 @@ SELECT load_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
        CAST(MAX(CASE WHEN late THEN date_diff('day', revenue_date, load_date) END) AS INTEGER) AS max_lag_days
 FROM t GROUP BY 1
 """
+
+# Every customer in every month, so that each can be compared with the month before.
+_ALL_MONTHS = f"""
+m AS (SELECT customer_id, month, COALESCE(revenue, 0) AS revenue FROM ({CUSTOMER_MONTHLY_REVENUE_SQL}) c),
+every AS (SELECT CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+g AS (
+  SELECT c.customer_id, e.month, COALESCE(m.revenue, 0) AS revenue
+  FROM (SELECT DISTINCT customer_id FROM m) c CROSS JOIN every e LEFT JOIN m ON m.customer_id = c.customer_id AND m.month = e.month
+)
+"""
+
+REVENUE_MOVEMENTS_SQL = f"""
+WITH {_ALL_MONTHS}, p AS (
+  SELECT *, COALESCE(LAG(revenue) OVER w, 0) AS previous,
+         COALESCE(MAX(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS paid_before
+  FROM g WINDOW w AS (PARTITION BY customer_id ORDER BY month)
+), k AS (
+  SELECT *, CASE WHEN revenue > 0 AND previous <= 0 THEN CASE WHEN paid_before THEN 'returning' ELSE 'new' END
+                 WHEN revenue > 0 THEN CASE WHEN revenue > previous THEN 'grown' WHEN revenue < previous THEN 'shrunk' ELSE 'same' END
+                 WHEN previous > 0 THEN 'lost' ELSE 'inactive' END AS kind
+  FROM p WHERE revenue <> 0 OR previous <> 0
+)
+SELECT month, kind, COUNT(*) AS customers, CAST(SUM(previous) AS DECIMAL(28,2)) AS previous_revenue,
+       CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue, CAST(SUM(revenue) - SUM(previous) AS DECIMAL(29,2)) AS change
+FROM k GROUP BY 1, 2
+"""
+
+REVENUE_COHORTS_SQL = f"""
+WITH {_ALL_MONTHS}, f AS (SELECT customer_id, MIN(month) AS cohort FROM g WHERE revenue > 0 GROUP BY 1),
+s AS (
+  SELECT f.cohort, g.month, COUNT(*) AS customers, COUNT(*) FILTER (WHERE g.revenue > 0) AS paying, SUM(g.revenue) AS revenue
+  FROM g JOIN f ON g.customer_id IS NOT DISTINCT FROM f.customer_id WHERE g.month >= f.cohort GROUP BY 1, 2
+)
+SELECT cohort, month, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_no, customers, paying,
+       paying / customers AS retention, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY cohort ORDER BY month) AS DECIMAL(28,2)) AS revenue_to_date
+FROM s
+"""

@@ -249,20 +249,121 @@ def test_flatten_and_sections(spark, sf001):
     assert row is not None
 
 
-def test_flattening_keeps_every_attribute_value(spark, sf0001):
-    def leaves(value):
-        if isinstance(value, (list, tuple)):
-            return {leaf for v in value for leaf in leaves(v)}
-        return {value}
-
-    flat = {r.file_path: leaves(tuple(r)) for r in plans.flatten_reports(spark, sf0001).collect()}
-    parsed = {p: xo.parse(c) for p, c, _ in _files(sf0001)}
+def _leaves(value):
+    if isinstance(value, (list, tuple)):
+        return {leaf for v in value for leaf in _leaves(v)}
+    return {value}
+
+
+def test_flattening_keeps_every_value(spark, folder):
+    root, parsed = folder
+    flat = {r.file_path: _leaves(tuple(r)) for r in plans.flatten_reports(spark, root).collect()}
     assert flat.keys() == {p for p, doc in parsed.items() if doc is not None}
     for path, values in flat.items():
-        report = parsed[path].find("TrueLinkCreditReportType")
-        if report is not None:
-            # The XML reader trims blanks around values.
-            assert {v.strip() for e in report.iter() for v in e.attrib.values()} - {""} <= values
+        # The XML reader trims blanks around values.
+        found = {v.strip() for e in parsed[path].iter() for v in (*e.attrib.values(), e.text or "")}
+        assert found - {""} <= values
+
+
+def _report_files(spark, *contents):
+    t = dt.datetime(2024, 1, 31, 23)
+    return spark.createDataFrame([(f"in/{i}.xml", c, t + dt.timedelta(days=i)) for i, c in enumerate(contents)],
+                                 "file_path string, content string, arrived_at timestamp_ntz")
+
+
+def test_flattening_keeps_repeated_and_unknown_elements(spark):
+    from millrace.operators import report_fields as rf
+    # Made-up reports: repeated single elements, unknown names, names that differ by case, text beside attributes.
+    files = _report_files(
+        spark, '<TrueLinkCreditReportType><Borrower><Birth date="b1"/><Birth date="b2"/><CreditScore riskScore="s1"/></Borrower>'
+               '<Borrower><CreditScore riskScore="s2"/></Borrower><Sources a="x1"/><Sources a="x2"/></TrueLinkCreditReportType>',
+        '<New kind="k" Kind="K">note<Deep><Deeper at="1"/></Deep></New><file_path>clash</file_path>', "<Broken>", "")
+    rows = {r.file_path: r.asDict(recursive=True) for r in rf.flatten_reports(files, rf.report_type(files)).collect()}
+    assert list(rows) == ["in/0.xml", "in/1.xml", "in/3.xml"]
+    first, second = rows["in/0.xml"], rows["in/1.xml"]
+    assert [[b["date"] for b in x["Birth"] or []] for x in first["Borrower"]] == [["b1", "b2"], []]
+    assert [x["CreditScore"]["riskScore"] for x in first["Borrower"]] == ["s1", "s2"] and first["Sources"] == [{"a": "x1"}, {"a": "x2"}]
+    assert (second["New_Kind"], second["New_kind_2"]) == ("K", "k") and second["New_text"] == "note"
+    assert second["New_Deep_Deeper_at"] == "1" and second["file_path_2"] == "clash"
+
+
+def _inventory(root, parent=""):
+    """Path and value of every element and attribute below ``root``."""
+    for element in root:
+        path = parent + element.tag
+        yield path, (element.text or "") + "".join(child.tail or "" for child in element)
+        yield from ((f"{path}/@{name}", value) for name, value in element.attrib.items())
+        yield from _inventory(element, path + "/")
+
+
+def test_field_inventory_matches_a_plain_parser(spark, folder):
+    root, parsed = folder
+    want = {}
+    for path, _, arrived in _files(root):
+        found = {}
+        for field, value in _inventory(parsed[path] if parsed[path] is not None else []):
+            found.setdefault(field, []).append(bool(value.strip(" \t\r\n")))
+        for field, filled in found.items():
+            want.setdefault(field, []).append((len(filled), sum(filled), arrived))
+    got = {r.path: tuple(r)[1:] for r in plans.report_field_inventory(spark, root).collect()}
+    assert got == {field: (len(f), sum(n for n, *_ in f), max(n for n, *_ in f), sum(k for _, k, _ in f), min(a for *_, a in f), max(a for *_, a in f))
+                   for field, f in want.items()}
+
+
+def test_payment_roll_rates_match_a_plain_parser(spark, folder):
+    root, parsed = folder
+    moves = {}
+    for doc in parsed.values():
+        for history in doc.iter("PayStatusHistory") if doc is not None else ():
+            months = {}
+            for m in history.findall("MonthlyPayStatus"):
+                if (day := xo.iso(xo.attr(m, "date"))) and xo.attr(m, "status"):
+                    months[day.year * 12 + day.month] = xo.attr(m, "status")
+            for month, status in months.items():
+                if month + 1 in months:
+                    move = status, months[month + 1]
+                    moves[move] = moves.get(move, 0) + 1
+    rows = plans.payment_roll_rates(spark, root).collect()
+    assert {(r.from_status, r.to_status): r.moves for r in rows} == moves and len(rows) == len(moves) > 0
+    for r in rows:
+        assert r.share == pytest.approx(r.moves / sum(n for (a, _), n in moves.items() if a == r.from_status))
+        assert (r.from_name, r.to_name) == (cr.PAY_STATUS_NAMES.get(r.from_status), cr.PAY_STATUS_NAMES.get(r.to_status))
+
+
+def test_a_missing_month_gives_no_move(spark):
+    months = [("2023-12-01", "C"), ("2024-02-30", "9"), ("2024-01-15", "1"), ("2024-01-02", "2"), ("2024-03-01", "C"), ("2024-04-01", ""), ("", "C")]
+    content = "".join(f'<MonthlyPayStatus date="{d}" status="{s}"/>' for d, s in months)  # made up for the test
+    wrap = "TrueLinkCreditReportType TradeLinePartition Tradeline GrantedTrade PayStatusHistory".split()
+    files = _report_files(spark, "".join(f"<{w}>" for w in wrap) + content + "".join(f"</{w}>" for w in reversed(wrap)))
+    assert [tuple(r)[:2] for r in cr.payment_roll_rates(cr.parse_reports(files)).collect()] == [("C", "2")]
+
+
+def test_feature_drift_matches_a_plain_parser(spark, folder):
+    root, parsed = folder
+    months = {}
+    for path, _, arrived in _files(root):
+        if parsed[path] is not None:
+            months.setdefault(arrived.date().replace(day=1), []).append((xo.snapshot(parsed[path]), xo.label_counts(parsed[path])))
+    kinds = dict(cr.SNAPSHOT_FIELDS)
+    keys = [(f, None) for f in kinds] + sorted({(f, label) for own in months.values() for _, counts in own for f, c in counts.items() for label in c})
+    want, before = {}, {}
+    for month, own in sorted(months.items()):
+        for feature, label in keys:
+            if label is None:
+                values = [s[feature] for s, _ in own if s[feature] is not None]
+                filled, value = len(values), float(sum(values)) / len(values) if values and kinds[feature] != "text" else None
+            else:
+                total = sum(sum(c[feature].values()) for _, c in own)
+                filled = sum(label in c[feature] for _, c in own)
+                value = sum(c[feature].get(label, 0) for _, c in own) / total if total else None
+            share, (old_share, old) = filled / len(own), before.get((feature, label), (None, None))
+            want[month, feature, label] = (len(own), filled, None if old_share is None else share - old_share,
+                                           value, None if None in (old, value) else value - old)
+            before[feature, label] = share, value
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in plans.report_feature_drift(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row), key
 
 
 def test_reports_read_from_a_folder_and_written_as_json(spark, tmp_path):

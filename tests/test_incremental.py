@@ -5,7 +5,7 @@ import pytest
 from millrace.functions.text import load_text, truncate_utf8_bytes
 from millrace.operators import incremental as inc
 from millrace.plans import incremental as plans
-from tests.oracle import assert_same, duck_connection
+from tests.oracle import assert_same, duck_connection, spark_rows
 
 def _sql(sql):
     return sql
@@ -19,6 +19,7 @@ CASES = [
     (plans.full_reload, plans.FULL_RELOAD_SQL),
     (plans.incremental_upsert_latest, plans.INCREMENTAL_UPSERT_LATEST_SQL),
     (plans.incremental_load, plans.INCREMENTAL_LOAD_SQL),
+    (plans.record_history, plans.RECORD_HISTORY_SQL),
 ]
 
 
@@ -130,3 +131,26 @@ def test_archive_text_is_wall_time_in_any_session_zone(spark):
         assert inc.render_for_archive(df).first()["created_at"] == "2024-03-10 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_merging_the_same_source_again_adds_no_version(spark, odd, tmp_path):
+    base, source = str(tmp_path / "history"), spark.read.parquet(f"{odd}/app_records.parquet")
+    first = spark_rows(plans.record_history(spark, odd, base))
+    assert spark_rows(plans.merge_record_history(source, base)) == first
+    current = plans.merge_record_history(source, base).where("is_current").select(*inc.RECORD_COLUMNS)
+    assert spark_rows(current) == spark_rows(plans.incremental_upsert_latest(spark, odd))
+
+
+def test_versions_of_a_busy_record_run_across_ranges(spark):
+    t = dt.datetime(2024, 5, 1)
+    many = [(7, t, t + dt.timedelta(minutes=i // 2), "a", "s", "p", i, None) for i in range(600)]
+    source = _records(spark, [*many, (6, t, None, "a", "s", "p", 0, None), (8, t, t, "a", "s", "p", 0, None)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = sorted(inc.record_versions(source, source.limit(0)).collect(), key=lambda r: (r.id, r.version))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    busy = rows[1:-1]
+    assert [r.version for r in busy] == list(range(1, 601)) and [r.is_current for r in busy] == [False] * 599 + [True]
+    assert [r.valid_to for r in busy] == [r.updated_at for r in busy[1:]] + [None]
+    assert [r.updated_at for r in busy] == sorted(r.updated_at for r in busy)

@@ -22,6 +22,8 @@ CASES = [
     (plans.member_rental_lookup, plans.MEMBER_RENTAL_LOOKUP_SQL),
     (plans.popular_titles_approx, plans.POPULAR_TITLES_APPROX_SQL),
     (plans.allowance_disagreements, plans.ALLOWANCE_DISAGREEMENTS_SQL),
+    (plans.peak_discs_out, plans.PEAK_DISCS_OUT_SQL),
+    (plans.plan_fit, plans.PLAN_FIT_SQL),
 ]
 
 
@@ -44,3 +46,26 @@ def test_unknown_and_null_plans_have_no_allowance(spark):
                                    "shipped_date timestamp_ntz, returned_date timestamp_ntz")
     got = {r.member_id: r.allowance for r in rental_allowance(members, plans, rental).collect()}
     assert got == {1: None, 2: None, 3: None, 4: None, 5: 1, 6: 2}
+
+
+def test_peak_over_ranges_equals_a_count_at_every_instant(spark):
+    import datetime as dt
+    import random
+
+    from millrace.operators.common import most_at_once
+    rng, t = random.Random(5), dt.datetime(2024, 1, 1)
+    rows = [(i % 50 and 1, t + dt.timedelta(hours=rng.randint(0, 300)), rng.choice([None, t + dt.timedelta(hours=rng.randint(0, 330))]))
+            for i in range(800)]
+    rows += [(2, t, t), (2, None, t), (3, t, t + dt.timedelta(1)), (3, t + dt.timedelta(1), None)]  # 3: one back as one leaves
+    df = spark.createDataFrame(rows, "title int, out timestamp_ntz, back timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.title: (r.peak, r.peak_at) for r in most_at_once(df, "title", "out", "back").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {}
+    for title in (0, 1, 3):
+        own = [(a, b) for k, a, b in rows if k == title and a and (b is None or b > a)]
+        counts = {at: sum(a <= at and (b is None or b > at) for a, b in own) for at, _ in own}
+        want[title] = min((-n, at) for at, n in counts.items())
+    assert got == {k: (-n, at) for k, (n, at) in want.items()}

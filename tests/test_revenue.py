@@ -21,6 +21,8 @@ CASES = [
     (plans.charge_quarantine, plans.CHARGE_QUARANTINE_SQL),
     (plans.charge_currency_variants, plans.CHARGE_CURRENCY_VARIANTS_SQL),
     (plans.late_arrivals_by_load_day, plans.LATE_ARRIVALS_BY_LOAD_DAY_SQL),
+    (plans.revenue_movements, plans.REVENUE_MOVEMENTS_SQL),
+    (plans.revenue_cohorts, plans.REVENUE_COHORTS_SQL),
 ]
 
 
@@ -108,3 +110,17 @@ def test_forecast_of_a_short_history_predicts_nothing(spark, data_root):
     few = charges.where(F.col("charge_date") < F.lit(start + timedelta(days=6)))
     rows = revenue_forecast(few).collect()
     assert rows and all(r.predicted is None and r.expected is not None and not r.holdout for r in rows)
+
+
+def test_movements_over_gaps_add_up(spark, odd):
+    import datetime as dt
+    from decimal import Decimal as D
+    months = {"a": {1: 5, 2: 5, 5: 9, 6: 3}, "b": {1: -2, 3: 4, 4: 6}, "c": {2: 0}, "d": {6: 1}}
+    rows = [(1, dt.datetime(2024, m, 15), "retry", D(r), "USD", c, None, dt.datetime(2024, m, 15)) for c, own in months.items() for m, r in own.items()]
+    got = {(r.month.month, r.kind): (r.customers, int(r.change)) for r in rev.revenue_movements(_charges(spark, rows)).collect()}
+    assert got == {(1, "new"): (1, 5), (1, "inactive"): (1, -2), (2, "same"): (1, 0), (2, "inactive"): (1, 2), (3, "lost"): (1, -5),
+                   (3, "new"): (1, 4), (4, "grown"): (1, 2), (5, "returning"): (1, 9), (5, "lost"): (1, -6), (6, "shrunk"): (1, -6), (6, "new"): (1, 1)}
+    totals = {r.month: r.revenue for r in plans.customer_monthly_revenue(spark, odd).groupBy("month").agg(F.sum("revenue").alias("revenue")).collect()}
+    changes = {r.month: r.change for r in plans.revenue_movements(spark, odd).groupBy("month").agg(F.sum("change").alias("change")).collect()}
+    ordered = sorted(totals)
+    assert changes == {m: totals[m] - (totals[ordered[i - 1]] if i else 0) for i, m in enumerate(ordered)}
