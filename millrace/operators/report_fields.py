@@ -23,10 +23,10 @@ FIELD = "path string, occurrences bigint, filled bigint, siblings bigint"
 
 
 def fields_of(document: str) -> dict[str, list[int]]:
-    """Per path: occurrences, those with a value, and the most under one parent; empty if not well-formed.
+    """Per path: occurrences, those with a value, and the most of that name (in any case) under one parent.
 
     An element's path is its name after those of the elements around it, joined by ``/`` and without
-    the root; an attribute's ends in ``/@`` and its name.
+    the root; an attribute's ends in ``/@`` and its name.  A document that is not well-formed has none.
     """
     found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     open_elements: list[tuple[str, Counter, list[bool]]] = []
@@ -53,8 +53,9 @@ def fields_of(document: str) -> dict[str, list[int]]:
         if open_elements:
             found[path][0] += 1
             found[path][1] += filled[0]
-        for child, n in children.items():
-            found[child][2] = max(found[child][2], n)
+        for child in children:
+            same_name = sum(n for other, n in children.items() if other.lower() == child.lower())
+            found[child][2] = max(found[child][2], same_name)
 
     parser = expat.ParserCreate()
     parser.StartElementHandler, parser.CharacterDataHandler, parser.EndElementHandler = start, text, end
@@ -89,20 +90,25 @@ def field_inventory(files: DataFrame) -> DataFrame:
 def report_type(files: DataFrame) -> T.StructType:
     """The type of a document that holds every element and attribute of ``files``.
 
-    Elements that occur more than once under one parent in any file are arrays.  Only the distinct
-    paths reach the driver; their number is that of the names in use, not of the files.
+    Elements that occur more than once under one parent in any file are arrays.  Names that differ only in
+    case are one field, as Spark's reader cannot tell them apart: of two such attributes of one element it keeps the
+    last.  Only the distinct paths reach the driver; their number is that of the names in use, not of the files.
     """
-    paths = report_fields(files).groupBy("path").agg(F.max("siblings").alias("siblings"), F.sum("filled").alias("filled")).orderBy("path").collect()
+    paths = (report_fields(files).groupBy(F.lower("path").alias("key"))
+             .agg(F.min("path").alias("path"), F.max("siblings").alias("siblings"), F.sum("filled").alias("filled")).orderBy("path").collect())
     children = defaultdict(list)
     for row in paths:
-        parent, _, name = row.path.rpartition("/")
-        children[parent].append((name, row))
+        children[row.key.rpartition("/")[0]].append(row)
 
-    def build(path: str, filled: int) -> T.DataType:
+    def build(key: str, filled: int) -> T.DataType:
         fields = []
-        for name, row in children[path]:
-            kind = T.StringType() if name[0] == "@" else build(row.path, row.filled)
-            fields.append(T.StructField(name, T.ArrayType(kind) if row.siblings > 1 else kind))
+        for row in children[key]:
+            name = row.path.rpartition("/")[2]
+            if name[0] == "@":
+                fields.append(T.StructField(name, T.StringType()))
+            else:
+                kind = build(row.key, row.filled)
+                fields.append(T.StructField(name, T.ArrayType(kind) if row.siblings > 1 else kind))
         if filled and fields:
             fields.append(T.StructField("#text", T.StringType()))
         return T.StructType(fields) if fields else T.StringType()
@@ -112,7 +118,7 @@ def report_type(files: DataFrame) -> T.StructType:
 
 
 def plain_names(kind: T.DataType) -> T.DataType:
-    """The same type with attribute marks taken off its names; names that then clash, whatever their case, are numbered."""
+    """The same type with attribute marks taken off its names; names that then clash are numbered."""
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(plain_names(kind.elementType))
     if not isinstance(kind, T.StructType):

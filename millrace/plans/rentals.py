@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import fulfilment as ff
 from millrace.operators import rentals as rt
+from millrace.operators.suggestions import suggest_titles
 from millrace.session import scratch_path
 from millrace.sources.sinks import write_tables_version
 from millrace.sources.tables import read_table
@@ -227,6 +228,11 @@ def peak_discs_out(spark: SparkSession, root: str) -> DataFrame:
     return rt.peak_discs_out(_t(spark, root, "dvd"), _t(spark, root, "rental"))
 
 
+def member_title_suggestions(spark: SparkSession, root: str, as_of: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Ten titles for every member, from what members with similar rentals took before ``as_of``."""
+    return suggest_titles(_t(spark, root, "rental"), _t(spark, root, "rental_queue"), _t(spark, root, "dvd"), as_of)
+
+
 def plan_fit(spark: SparkSession, root: str) -> DataFrame:
     """The cheapest plan that covers what each member was sent, and what changing to it saves."""
     return rt.plan_fit(_t(spark, root, "members"), _t(spark, root, "membership"), _t(spark, root, "rental"))

@@ -277,14 +277,14 @@ def test_flattening_keeps_repeated_and_unknown_elements(spark):
     files = _report_files(
         spark, '<TrueLinkCreditReportType><Borrower><Birth date="b1"/><Birth date="b2"/><CreditScore riskScore="s1"/></Borrower>'
                '<Borrower><CreditScore riskScore="s2"/></Borrower><Sources a="x1"/><Sources a="x2"/></TrueLinkCreditReportType>',
-        '<New kind="k" Kind="K">note<Deep><Deeper at="1"/></Deep></New><file_path>clash</file_path>', "<Broken>", "")
+        '<New kind="k">note<kind>inner</kind><Deep><Deeper at="1"/></Deep></New><file_path>clash</file_path>', "<Broken>", '<NEW Kind="K"/>')
     rows = {r.file_path: r.asDict(recursive=True) for r in rf.flatten_reports(files, rf.report_type(files)).collect()}
     assert list(rows) == ["in/0.xml", "in/1.xml", "in/3.xml"]
     first, second = rows["in/0.xml"], rows["in/1.xml"]
     assert [[b["date"] for b in x["Birth"] or []] for x in first["Borrower"]] == [["b1", "b2"], []]
     assert [x["CreditScore"]["riskScore"] for x in first["Borrower"]] == ["s1", "s2"] and first["Sources"] == [{"a": "x1"}, {"a": "x2"}]
-    assert (second["New_Kind"], second["New_kind_2"]) == ("K", "k") and second["New_text"] == "note"
-    assert second["New_Deep_Deeper_at"] == "1" and second["file_path_2"] == "clash"
+    assert (second["NEW_Kind"], second["NEW_kind_2"], second["NEW_text"]) == ("k", "inner", "note") and rows["in/3.xml"]["NEW_Kind"] == "K"
+    assert second["NEW_Deep_Deeper_at"] == "1" and second["file_path_2"] == "clash"
 
 
 def _inventory(root, parent=""):
