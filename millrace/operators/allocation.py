@@ -6,11 +6,13 @@ same outcome is reached in parallel by deferred acceptance: in every round each
 member proposes to their best ``allowance`` titles that have not refused them;
 each title holds its best ``stock`` proposers by priority and refuses the rest.
 With one priority shared by all titles the rounds end in exactly the serial
-outcome (Gale and Shapley, 1962).  Every round is a pair of bounded top-k
-windows and an anti-join; the refusals are checkpointed, so lineage stays short
-and a lost executor never repeats earlier rounds.  Candidates ranked below
-what a full title already holds are dropped as soon as it fills, which halves
-the rounds on typical queues without changing the outcome.
+outcome (Gale and Shapley, 1962).
+
+A full title only ever swaps holders for better-placed members.  So the worst
+priority it holds is a cut: whoever comes after it is refused now or later, and
+leaves the title's candidates at once.  A round is then two bounded rankings and one
+join with the cuts of full titles.  Several rounds make up one plan, and only
+its result is written and tested.
 """
 
 from __future__ import annotations
@@ -23,13 +25,11 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-
-# Rounds between checkpoints of the remaining candidates; in between, each
-# round only adds an anti-join against its own (checkpointed) refusals.
-CHECKPOINT_EVERY = 4
+# Rounds in one plan.  One more than needed changes nothing.
+ROUNDS = 3
 
 
-def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: DataFrame) -> DataFrame:
+def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Shipments ``(member_id, dvd_id, ship_order)``.
 
     Every round but the last refuses at least one candidate, so the rounds end.
@@ -39,7 +39,6 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
     ``queue``: ``(member_id, dvd_id, queue_position)``; null titles and
     repeats of a title are skipped.  ``stock``: ``(dvd_id, stock)``.
     """
-    pref = F.struct("queue_position", "dvd_id")
     cand = (queue.where(F.col("dvd_id").isNotNull())
             .join(served.select("member_id", "priority"), "member_id", "left_semi")
             .groupBy("member_id", "dvd_id").agg(F.min("queue_position").alias("queue_position"))
@@ -47,43 +46,31 @@ def allocate(served: DataFrame, allowance: DataFrame, queue: DataFrame, stock: D
             .join(allowance.where(F.col("allowance") >= 1).select("member_id", "allowance"), "member_id")
             .join(served.select("member_id", "priority"), "member_id")
             .select("member_id", "dvd_id", "queue_position", "priority", "allowance", "stock"))
-    cand = cand.checkpoint(eager=True)
-    bounds = cand.agg(F.max("allowance").alias("a"), F.max("stock").alias("s")).first()
-    if bounds["a"] is None:
-        return cand.select("member_id", "dvd_id", F.lit(1).cast("int").alias("ship_order")).limit(0)
-    max_allowance, max_stock = int(bounds["a"]), int(bounds["s"])
+    active = cand.checkpoint(eager=True)
+    bounds = active.agg(F.max("allowance").alias("a"), F.max("stock").alias("s")).first()
+    max_allowance, max_stock = int(bounds["a"] or 0), int(bounds["s"] or 0)
+
+    by_member = Window.partitionBy("member_id").orderBy("queue_position", "dvd_id")
+    by_title = Window.partitionBy("dvd_id").orderBy("priority")
+
+    def proposed(rows: DataFrame) -> DataFrame:
+        """Each member's best titles that have not refused them."""
+        return (rows.withColumn("ship_order", F.row_number().over(by_member))
+                .where(F.col("ship_order") <= max_allowance).where(F.col("ship_order") <= F.col("allowance")))
+
+    def without_refused(rows: DataFrame) -> DataFrame:
+        """The candidates that remain once every full title has refused all beyond its worst holder."""
+        holders = proposed(rows).withColumn("_t", F.row_number().over(by_title)).where(F.col("_t") <= max_stock)
+        cuts = holders.where(F.col("_t") == F.col("stock")).select("dvd_id", F.col("priority").alias("_cut"))
+        return (rows.join(cuts, "dvd_id", "left")
+                .where(F.col("_cut").isNull() | (F.col("priority") <= F.col("_cut"))).select(*rows.columns))
 
-    by_member = Window.partitionBy("member_id").orderBy(pref.asc())
-    by_title = Window.partitionBy("dvd_id").orderBy(F.col("priority").asc())
-    active = cand
-    for round_no in count(1):
-        # Each member proposes to their best titles that have not refused them.
-        # Both are bounded (allowance rows per member), so each is written once
-        # per round rather than recomputed by every later step of the round.
-        proposals = (active.withColumn("_m", F.row_number().over(by_member))
-                     .where(F.col("_m") <= max_allowance)
-                     .where(F.col("_m") <= F.col("allowance"))
-                     .drop("_m")).checkpoint(eager=True)
-        # Each title holds its best proposers up to its stock.
-        held = (proposals.withColumn("_t", F.row_number().over(by_title))
-                .where(F.col("_t") <= max_stock)
-                .where(F.col("_t") <= F.col("stock"))
-                .drop("_t")).checkpoint(eager=True)
-        refused = (proposals.join(held.select("member_id", "dvd_id"), ["member_id", "dvd_id"], "left_anti")
-                   .select("member_id", "dvd_id"))
-        if refused.isEmpty():
-            log.info("queue allocation settled after %d rounds", round_no)
-            return held.select("member_id", "dvd_id",
-                               F.row_number().over(by_member).cast("int").alias("ship_order"))
-        # A full title only ever swaps holders for better-placed members, so the
-        # worst priority it holds can only improve: every remaining candidate
-        # below it would be refused later and is dropped now, saving rounds.
-        full = (held.groupBy("dvd_id").agg(F.count(F.lit(1)).alias("_held"), F.max("priority").alias("_cut"),
-                                           F.first("stock").alias("_stock"))
-                .where(F.col("_held") >= F.col("_stock")).select("dvd_id", "_cut"))
-        doomed = (active.join(full, "dvd_id").where(F.col("priority") > F.col("_cut"))
-                  .select("member_id", "dvd_id"))
-        out = refused.unionByName(doomed).checkpoint(eager=True)
-        active = active.join(out, ["member_id", "dvd_id"], "left_anti")
-        if round_no % CHECKPOINT_EVERY == 0:
-            active = active.checkpoint(eager=True)
+    for plan in count(1):
+        proposals = proposed(active).checkpoint(eager=True)
+        contended = proposals.groupBy("dvd_id").agg(F.count(F.lit(1)).alias("_n"), F.first("stock").alias("_stock")).where("_n > _stock")
+        if contended.isEmpty():
+            log.info("queue allocation settled after %d rounds", (plan - 1) * rounds)
+            return proposals.select("member_id", "dvd_id", F.col("ship_order").cast("int").alias("ship_order"))
+        for _ in range(rounds):
+            active = without_refused(active)
+        active = active.checkpoint(eager=True)
