@@ -1,86 +1,115 @@
-"""Passages that repeat across a corpus: every occurrence but the first, by line or paragraph.
+"""Passages that repeat across a corpus: every occurrence but the first, wherever in a line it begins.
 
-A passage is a run of neighbouring units.  Units are normalised (lower case, single blanks)
-and hashed; the digests of the shortest runs that are long enough are grouped over the
-whole corpus, and the occurrence that ranks first is kept.
+The units compared are runs of ``min_words`` words, in lower case and without regard to white space.
+Hashing every run would move as many rows as there are words.  So short runs, chosen by their own
+hash so that every unit holds one, are counted first; only units whose short runs all repeat are
+grouped over the whole corpus.  The occurrence that ranks first is kept.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.words import Words, shingles, slices, split_words, utf8
 from millrace.sources.tables import read_table
 
-UNITS = {"line": re.compile(r"[^\n]+"), "paragraph": re.compile(r"\S(?:[^\n]|\n(?!\s*\n))*")}
+HOT = 1000  # most frequent units, which are matched in place instead of being gathered by unit
 
 
-def find_runs(text: str, unit: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end (in characters) and digest of the shortest runs of units with at least ``min_words`` words.
+def units_of(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every unit of ``min_words`` words: its first word, that of its chosen run, and hashes of runs by first word.
 
-    These are the shortest from each unit on and the shortest up to each unit.  Together
-    they cover every longer run, so a longer one repeats exactly where all of its own do.
-    Units without words are passed over.
+    Of all short runs within a unit the one of least hash is chosen, so equal units choose equal ones,
+    and neighbouring units mostly the same one.
     """
-    places, digests, totals = [], [], [0]
-    for match in UNITS[unit].finditer(text):
-        if words := match[0].lower().split():
-            places.append(match.span())
-            digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-            totals.append(totals[-1] + len(words))
-    if totals[-1] >= min_words:
-        runs = {(i, bisect_left(totals, n + min_words)) for i, n in enumerate(totals) if n + min_words <= totals[-1]}
-        runs |= {(bisect_right(totals, n - min_words) - 1, i) for i, n in enumerate(totals) if n >= min_words}
-        for first, end in sorted(runs):
-            yield places[first][0], places[end - 1][1], hashlib.blake2b(b"".join(digests[first:end]), digest_size=16).digest()
-
-
-def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | None = None,
+    size = max(1, min_words * 3 // 10)
+    width = min_words - size + 1
+    runs, _ = shingles(Words(words.hashes, np.array([0, len(words.hashes)]), words.starts, words.ends), size)
+    if len(runs) < width:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), runs
+    text_end = np.repeat(words.first[1:], np.diff(words.first))
+    start = np.flatnonzero((np.arange(len(text_end)) + min_words <= text_end)[:len(runs) - width + 1])
+    return start, start + np.lib.stride_tricks.sliding_window_view(runs, width)[start].argmin(axis=1), runs
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None = None,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans to remove: ``doc_id, start, end, kept_doc_id, kept_start`` (character offsets in the texts).
 
-    Passages are runs of whole units with ``min_words`` words or more together.  Of all with
-    equal normalised text, the one in the document of least ``rank`` (``doc_id`` if not
-    given; null ranks come first), then least id and offset, stays.  Repeats that overlap are
-    one span, which names the place where its first ``min_words`` words stay.  Repeats within one
-    document count too, unless they overlap the passage that stays.  Rows that repeat an id
-    with the same text are one document; null texts have no units.
-    Digests are grouped with partial minima, so a passage found everywhere is never
-    gathered in one task.
+    Every run of ``min_words`` words that an earlier text holds, or the same text before it without
+    overlap, is removed; runs that overlap make one span, which names where its first run stays.  Texts are
+    ordered by ``rank`` (``doc_id`` if not given; nulls first), then by id.  Words are separated by white space; case
+    does not count.  Rows that repeat an id with the same text are one document; null
+    texts and those with fewer words have no spans.
+
+    Runs are grouped with partial minima.  The most frequent ones, a fixed number, are matched where they are, so a
+    passage found everywhere is never gathered in one task.
     """
     source = docs.select((F.col(doc_id) if rank is None else rank).alias("rank"), F.col(doc_id).alias("doc"),
                          F.col(text).cast("string").alias("text"))
+    # A few letters become two in lower case, which would move all offsets behind them.
+    lower = F.lower("text")
+    source = source.withColumn("text", F.when(F.length(lower) == F.length("text"), lower).otherwise(F.col("text"))).withColumn("row", F.xxhash64("doc", "text"))
+    kinds = {c: source.schema[c].dataType.simpleString() for c in ("rank", "doc")}
+
+    def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for a, b in slices(offsets, 1 << 18):
+                words = split_words(data[offsets[a]:offsets[b]], offsets[a:b + 1])
+                _, chosen, runs = units_of(words, min_words)
+                at = np.unique(chosen)
+                of = np.searchsorted(words.first, at, "right") - 1
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of + a)), pa.array(at - words.first[of]), pa.array(runs[at].view(np.int64))],
+                                                 names=["row", "at", "run"])
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *u) for row, value in enumerate(batch.column(2).to_pylist())
-                     for u in find_runs(value or "", unit, min_words)]
-            rows, starts, ends, digests = zip(*found, strict=True) if found else ((), (), (), ())
-            take = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(take), batch.column(1).take(take), pa.array(starts, pa.int64()),
-                 pa.array(ends, pa.int64()), pa.array(digests, pa.binary())],
-                names=["rank", "doc", "start", "end", "digest"])
-
-    kinds = [source.schema[c].dataType.simpleString() for c in ("rank", "doc")]
-    found = source.mapInArrow(units, f"rank {kinds[0]}, doc {kinds[1]}, start bigint, end bigint, digest binary")
-    first = (found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc", "start", "end")).alias("kept"))
-             .where("n > 1").drop("n"))
-    repeats = (found.join(first, "digest")
-               .where(~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
-               .select("doc", "start", "end", "kept"))
+            data, offsets = utf8(batch.column(2))
+            for a, b in slices(offsets, 1 << 18):
+                part = data[offsets[a]:offsets[b]]
+                words = split_words(part, offsets[a:b + 1])
+                start, chosen, _ = units_of(words, min_words)
+                places = batch.column(3).slice(a, b - a)
+                again = places.flatten().to_numpy() + np.repeat(words.first[:-1], places.value_lengths().to_numpy())
+                held = np.isin(chosen, again)
+                hashes, first = shingles(words, min_words)
+                hashes = hashes[np.repeat(np.diff(words.first) >= min_words, np.diff(first))]  # shorter texts have no unit
+                start, hashes = start[held], hashes[held]
+                of = np.searchsorted(words.first, start, "right") - 1
+                begin, end = words.starts[start], words.ends[start + min_words - 1]
+                chars = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
+                before = chars[offsets[a:b] - offsets[a]][of]
+                rows = pa.array(of + a)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(chars[begin] - before),
+                                                  pa.array(chars[end] - before), pa.array(hashes.view(np.int64))],
+                                                 names=["rank", "doc", "start", "end", "unit"])
+
+    runs = source.select("row", "text").mapInArrow(short_runs, "row bigint, at bigint, run bigint")
+    again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    places = runs.join(again, "run", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
+    found = (source.join(places, "row").select("rank", "doc", "text", "places")
+             .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, start bigint, end bigint, unit bigint"))
+
+    first = (found.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc", "start", "end")).alias("kept"))
+             .where("n > 1"))
+    hot = first.orderBy(F.desc("n"), "unit").limit(HOT).select(F.col("unit").alias("_hot"), F.col("kept").alias("_kept"))
+    spread = F.when(F.col("_hot").isNull(), F.col("unit")).otherwise(F.xxhash64("doc", "start"))
+    matched = (found.join(F.broadcast(hot), found.unit == F.col("_hot"), "left").withColumn("unit", spread)
+               .join(first.drop("n"), "unit", "left").withColumn("kept", F.coalesce("_kept", "kept")))
+    repeats = (matched.where(F.col("kept").isNotNull() & ~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
+               .select("doc", "start", "end", "kept.doc", "kept.start").toDF("doc", "start", "end", "kept_doc", "kept_start"))
     order = Window.partitionBy("doc").orderBy("start", "end")
     apart = F.col("start") >= F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (repeats.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(order))
-            .groupBy("doc", "span").agg(F.min(F.struct("start", "end", "kept")).alias("head"), F.max("end").alias("end"))
-            .select(F.col("doc").alias("doc_id"), "head.start", "end", F.col("head.kept.doc").alias("kept_doc_id"),
-                    F.col("head.kept.start").alias("kept_start")))
+            .groupBy("doc", "span").agg(F.min(F.struct("start", "kept_doc", "kept_start")).alias("head"), F.max("end").alias("end"))
+            .select(F.col("doc").alias("doc_id"), "head.start", "end", F.col("head.kept_doc").alias("kept_doc_id"),
+                    F.col("head.kept_start").alias("kept_start")))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -103,5 +132,5 @@ def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of whole lines, of 50 words and more together, that the corpus already holds earlier."""
+    """Passages of 50 words and more that the corpus already holds earlier."""
     return repeated_passages(read_table(spark, folder, "documents"))

@@ -91,6 +91,33 @@ def test_repeated_passages_span_short_lines(spark):
     assert left[2] == "y\n\n\nz" and left[4].split("\n")[:5] == [common] * 5 and left[4].strip("\n").count("\n") == 4
 
 
+@pytest.mark.parametrize("min_words", [8, 50])
+def test_repeated_passages_equal_a_search_for_every_run(spark, min_words):
+    rng = random.Random(8)
+    shared = [prose(n, rng) for n in (min_words, min_words + 1, min_words + 3, 2 * min_words, 3 * min_words, min_words - 1, min_words // 2)]
+    texts = [None, "", "é " * (3 * min_words), shared[3], shared[3]]
+    for _ in range(60):  # passages anywhere in a line, whole or in part, between other words
+        parts = [prose(rng.randint(0, 30), rng)]
+        for _ in range(rng.randint(0, 3)):
+            words = rng.choice(shared).split()
+            cut = rng.choice([0, 0, len(words) // 3])
+            parts += [rng.choice([" ", "\n", "\t\n "]).join(words[cut:]).replace("k", rng.choice("kK")), prose(rng.randint(0, 9), rng)]
+        texts.append(rng.choice([" ", "\n"]).join(parts))
+    seen, want = {}, []
+    for doc, text in enumerate(texts):
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"[^\x20\x09-\x0D]+", text or "")]
+        for i in range(len(words) - min_words + 1):
+            start, end = words[i][0], words[i + min_words - 1][1]
+            kept = seen.setdefault(tuple(w for *_, w in words[i:i + min_words]), (doc, start, end))
+            if kept[0] != doc or start >= kept[2]:
+                if want and want[-1][0] == doc and start < want[-1][2]:
+                    want[-1][2] = end
+                else:
+                    want.append([doc, start, end, *kept[:2]])
+    found = passages.repeated_passages(table(spark, texts).repartition(3), min_words).collect()
+    assert sorted(map(list, found)) == want and len(want) > 20
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
     docs = table(spark, ["a <|endoftext|> b", None, prose(3000), "  \n\n é"])
