@@ -1,9 +1,10 @@
 """Passages that repeat across a corpus: every occurrence but the first, wherever in a line it begins.
 
 The units compared are runs of ``min_words`` words, in lower case and without regard to white space.
-Hashing every run would move as many rows as there are words.  So short runs, chosen by their own
-hash so that every unit holds one, are counted first; only units whose short runs all repeat are
-grouped over the whole corpus.  The occurrence that ranks first is kept.
+Moving every unit by itself would take as many rows as there are words.  So short runs, chosen by
+their own hash so that every unit holds one, are counted first.  Only units whose short run repeats
+are compared over the whole corpus, and those around one short run travel together.  The
+occurrence that ranks first is kept.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from millrace.llm.words import Words, shingles, slices, split_words, utf8
 from millrace.sources.tables import read_table
 
-HOT = 1000  # most frequent units, which are matched in place instead of being gathered by unit
+FREQUENT = 10_000  # places of one short run that a task may compare by itself
 
 
 def units_of(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,6 +38,14 @@ def units_of(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return start, start + np.lib.stride_tricks.sliding_window_view(runs, width)[start].argmin(axis=1), runs
 
 
+def word_begins(data: np.ndarray, words: Words, offsets: np.ndarray) -> np.ndarray:
+    """Where each word begins; the first of a line takes the blanks before it along."""
+    newline = np.where(data == 10, np.arange(1, len(data) + 1), 0)
+    line = np.maximum(np.maximum.accumulate(newline)[words.starts], np.repeat(offsets[:-1], np.diff(words.first)))
+    before = np.concatenate([[0], words.ends[:-1]])[:len(words.ends)]
+    return np.where(line >= before, line, words.starts)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None = None,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans to remove: ``doc_id, start, end, kept_doc_id, kept_start`` (character offsets in the texts).
@@ -44,11 +53,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
     Every run of ``min_words`` words that an earlier text holds, or the same text before it without
     overlap, is removed; runs that overlap make one span, which names where its first run stays.  Texts are
     ordered by ``rank`` (``doc_id`` if not given; nulls first), then by id.  Words are separated by white space; case
-    does not count.  Rows that repeat an id with the same text are one document; null
+    does not count.  A span that begins with a line takes its indentation along.  Rows that repeat an id with the same text are one document; null
     texts and those with fewer words have no spans.
 
-    Runs are grouped with partial minima.  The most frequent ones, a fixed number, are matched where they are, so a
-    passage found everywhere is never gathered in one task.
+    Units around a short run with up to ``FREQUENT`` places are compared in one task.  For others partial minima
+    are joined back, which can be split, so a passage found everywhere is never gathered.
     """
     source = docs.select((F.col(doc_id) if rank is None else rank).alias("rank"), F.col(doc_id).alias("doc"),
                          F.col(text).cast("string").alias("text"))
@@ -74,42 +83,52 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
             for a, b in slices(offsets, 1 << 18):
                 part = data[offsets[a]:offsets[b]]
                 words = split_words(part, offsets[a:b + 1])
-                start, chosen, _ = units_of(words, min_words)
+                start, chosen, runs = units_of(words, min_words)
                 places = batch.column(3).slice(a, b - a)
                 again = places.flatten().to_numpy() + np.repeat(words.first[:-1], places.value_lengths().to_numpy())
                 held = np.isin(chosen, again)
                 hashes, first = shingles(words, min_words)
                 hashes = hashes[np.repeat(np.diff(words.first) >= min_words, np.diff(first))]  # shorter texts have no unit
-                start, hashes = start[held], hashes[held]
-                of = np.searchsorted(words.first, start, "right") - 1
-                begin, end = words.starts[start], words.ends[start + min_words - 1]
+                start, hashes, chosen = start[held], hashes[held], chosen[held]
+                # Units around one short run are neighbours; each of these groups is a row.
+                edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1)) if len(chosen) else np.zeros(1, np.int64)
+                of = np.searchsorted(words.first, chosen[edges[:-1]], "right") - 1
                 chars = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
-                before = chars[offsets[a:b] - offsets[a]][of]
-                rows = pa.array(of + a)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(chars[begin] - before),
-                                                  pa.array(chars[end] - before), pa.array(hashes.view(np.int64))],
-                                                 names=["rank", "doc", "start", "end", "unit"])
+                before = np.repeat(chars[offsets[a:b] - offsets[a]][of], np.diff(edges))
+                begins = word_begins(part, words, offsets[a:b + 1] - offsets[a]) if len(part) else words.starts
+                begin, end = chars[begins[start]] - before, chars[words.ends[start + min_words - 1]] - before
+                lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(c)) for c in (begin, end, hashes.view(np.int64))]
+                keys = [batch.column(c).take(pa.array(of + a)) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(runs[chosen[edges[:-1]]].view(np.int64)), *lists],
+                                                 names=["rank", "doc", "run", "starts", "ends", "units"])
 
     runs = source.select("row", "text").mapInArrow(short_runs, "row bigint, at bigint, run bigint")
-    again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    places = runs.join(again, "run", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
+    again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = runs.join(again.select("run"), "run", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
     found = (source.join(places, "row").select("rank", "doc", "text", "places")
-             .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, start bigint, end bigint, unit bigint"))
-
-    first = (found.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc", "start", "end")).alias("kept"))
-             .where("n > 1"))
-    hot = first.orderBy(F.desc("n"), "unit").limit(HOT).select(F.col("unit").alias("_hot"), F.col("kept").alias("_kept"))
-    spread = F.when(F.col("_hot").isNull(), F.col("unit")).otherwise(F.xxhash64("doc", "start"))
-    matched = (found.join(F.broadcast(hot), found.unit == F.col("_hot"), "left").withColumn("unit", spread)
-               .join(first.drop("n"), "unit", "left").withColumn("kept", F.coalesce("_kept", "kept")))
-    repeats = (matched.where(F.col("kept").isNotNull() & ~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
-               .select("doc", "start", "end", "kept.doc", "kept.start").toDF("doc", "start", "end", "kept_doc", "kept_start"))
+             .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, run bigint, starts array<bigint>, ends array<bigint>, units array<bigint>"))
+    frequent = again.where(F.col("n") > FREQUENT).select("run")
+
+    def single(groups: DataFrame) -> DataFrame:
+        zipped = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col("units").alias("unit"))
+        return groups.select("rank", "doc", "run", F.element_at("starts", 1).alias("group"), F.inline(zipped))
+
+    place = F.struct("rank", "doc", "start", "end")
+    rare = single(found.join(frequent, "run", "left_anti").repartition("run"))
+    first = F.first(place).over(Window.partitionBy("run", "unit").orderBy("rank", "doc", "start"))
+    common = single(found.join(frequent, "run", "left_semi"))
+    firsts = common.groupBy("unit").agg(F.min(place).alias("kept"))
+    matched = rare.withColumn("kept", first).unionByName(common.join(firsts, "unit"))
+    # Units around one short run overlap, so what is found of them is one stretch.
+    repeats = (matched.where(~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
+               .groupBy("doc", "run", "group").agg(F.min(F.struct("start", "kept")).alias("head"), F.max("end").alias("end"))
+               .select("doc", "head.start", "end", "head.kept"))
     order = Window.partitionBy("doc").orderBy("start", "end")
     apart = F.col("start") >= F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (repeats.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(order))
-            .groupBy("doc", "span").agg(F.min(F.struct("start", "kept_doc", "kept_start")).alias("head"), F.max("end").alias("end"))
-            .select(F.col("doc").alias("doc_id"), "head.start", "end", F.col("head.kept_doc").alias("kept_doc_id"),
-                    F.col("head.kept_start").alias("kept_start")))
+            .groupBy("doc", "span").agg(F.min(F.struct("start", "kept")).alias("head"), F.max("end").alias("end"))
+            .select(F.col("doc").alias("doc_id"), "head.start", "end", F.col("head.kept.doc").alias("kept_doc_id"),
+                    F.col("head.kept.start").alias("kept_start")))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

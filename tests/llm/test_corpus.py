@@ -91,8 +91,10 @@ def test_repeated_passages_span_short_lines(spark):
     assert left[2] == "y\n\n\nz" and left[4].split("\n")[:5] == [common] * 5 and left[4].strip("\n").count("\n") == 4
 
 
-@pytest.mark.parametrize("min_words", [8, 50])
-def test_repeated_passages_equal_a_search_for_every_run(spark, min_words):
+@pytest.mark.parametrize("min_words,frequent", [(8, 4), (50, 4), (50, None)])
+def test_repeated_passages_equal_a_search_for_every_run(spark, monkeypatch, min_words, frequent):
+    if frequent:
+        monkeypatch.setattr(passages, "FREQUENT", frequent)
     rng = random.Random(8)
     shared = [prose(n, rng) for n in (min_words, min_words + 1, min_words + 3, 2 * min_words, 3 * min_words, min_words - 1, min_words // 2)]
     texts = [None, "", "é " * (3 * min_words), shared[3], shared[3]]
@@ -105,7 +107,8 @@ def test_repeated_passages_equal_a_search_for_every_run(spark, min_words):
         texts.append(rng.choice([" ", "\n"]).join(parts))
     seen, want = {}, []
     for doc, text in enumerate(texts):
-        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"[^\x20\x09-\x0D]+", text or "")]
+        words = [(m.end() - len(m[2] or m[3]), m.end(), (m[2] or m[3]).strip().lower())
+                 for m in re.finditer(r"((?:^|\n)([^\S\n]*\S+)|(\S+))", text or "")]
         for i in range(len(words) - min_words + 1):
             start, end = words[i][0], words[i + min_words - 1][1]
             kept = seen.setdefault(tuple(w for *_, w in words[i:i + min_words]), (doc, start, end))
