@@ -85,8 +85,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
                 words = split_words(part, offsets[a:b + 1])
                 start, chosen, runs = units_of(words, min_words)
                 places = batch.column(3).slice(a, b - a)
-                again = places.flatten().to_numpy() + np.repeat(words.first[:-1], places.value_lengths().to_numpy())
-                held = np.isin(chosen, again)
+                again = places.flatten()
+                at = again.field("at").to_numpy() + np.repeat(words.first[:-1], places.value_lengths().to_numpy())
+                held = np.isin(chosen, at)
                 hashes, first = shingles(words, min_words)
                 hashes = hashes[np.repeat(np.diff(words.first) >= min_words, np.diff(first))]  # shorter texts have no unit
                 start, hashes, chosen = start[held], hashes[held], chosen[held]
@@ -99,24 +100,27 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
                 begin, end = chars[begins[start]] - before, chars[words.ends[start + min_words - 1]] - before
                 lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(c)) for c in (begin, end, hashes.view(np.int64))]
                 keys = [batch.column(c).take(pa.array(of + a)) for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(runs[chosen[edges[:-1]]].view(np.int64)), *lists],
-                                                 names=["rank", "doc", "run", "starts", "ends", "units"])
+                run = chosen[edges[:-1]]
+                frequent = np.isin(run, at[again.field("frequent").to_numpy(zero_copy_only=False)])
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(runs[run].view(np.int64)), pa.array(frequent), *lists],
+                                                 names=["rank", "doc", "run", "frequent", "starts", "ends", "units"])
 
     runs = source.select("row", "text").mapInArrow(short_runs, "row bigint, at bigint, run bigint")
     again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = runs.join(again.select("run"), "run", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
+    places = (runs.join(again, "run").groupBy("row")
+              .agg(F.collect_set(F.struct("at", (F.col("n") > FREQUENT).alias("frequent"))).alias("places")))
     found = (source.join(places, "row").select("rank", "doc", "text", "places")
-             .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, run bigint, starts array<bigint>, ends array<bigint>, units array<bigint>"))
-    frequent = again.where(F.col("n") > FREQUENT).select("run")
+             .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, run bigint, frequent boolean, "
+                                "starts array<bigint>, ends array<bigint>, units array<bigint>"))
 
     def single(groups: DataFrame) -> DataFrame:
         zipped = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col("units").alias("unit"))
         return groups.select("rank", "doc", "run", F.element_at("starts", 1).alias("group"), F.inline(zipped))
 
     place = F.struct("rank", "doc", "start", "end")
-    rare = single(found.join(frequent, "run", "left_anti").repartition("run"))
+    rare = single(found.where("not frequent").repartition("run"))
     first = F.first(place).over(Window.partitionBy("run", "unit").orderBy("rank", "doc", "start"))
-    common = single(found.join(frequent, "run", "left_semi"))
+    common = single(found.where("frequent"))
     firsts = common.groupBy("unit").agg(F.min(place).alias("kept"))
     matched = rare.withColumn("kept", first).unionByName(common.join(firsts, "unit"))
     # Units around one short run overlap, so what is found of them is one stretch.
