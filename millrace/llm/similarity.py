@@ -213,10 +213,10 @@ class SharedGroups:
     """Takes rows sorted by signature and node, in batches, and gives those of groups not met before."""
 
     HELD = 10_000           # rows of an unfinished group that are kept; a larger group is passed on as it comes
-    REMEMBERED = 2_000_000  # groups; beyond that some are passed on again, which only costs time
+    REMEMBERED = 1 << 21    # places for groups met before (16 MB); one that lost its place is passed on again, which only costs time
 
     def __init__(self) -> None:
-        self.seen: set[int] = set()
+        self.seen = np.zeros(self.REMEMBERED, np.uint64)
         self.signature = self.node = np.zeros(0, np.int64)  # of the unfinished group
         self.flowing = False  # the unfinished group is being passed on; its last row is held, but already given
 
@@ -248,12 +248,13 @@ class SharedGroups:
         keep = count > 1
         keep[0] |= flowing
         names = np.add.reduceat(mix(node.view(np.uint64) ^ SEEDS[0]), start)
-        for group in np.flatnonzero(keep)[int(flowing):].tolist():
-            name = int(names[group])
-            keep[group] = name not in self.seen
-            self.seen.add(name)
-        if len(self.seen) > self.REMEMBERED:
-            self.seen.clear()
+        groups = np.flatnonzero(keep)[int(flowing):]
+        names = names[groups] | np.uint64(1)  # an empty place is 0
+        place = names % np.uint64(self.REMEMBERED)
+        keep[groups] = False
+        keep[groups[np.unique(names, return_index=True)[1]]] = True
+        keep[groups] &= self.seen[place] != names
+        self.seen[place] = names
         two = keep & (count == 2)
         two[0] &= not flowing
         rows = np.repeat(keep & ~two, count)
