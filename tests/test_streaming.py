@@ -2,6 +2,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import invoices as inv
@@ -92,30 +93,34 @@ def test_report_stream_separates_rejects(spark, tmp_path):
     assert [x.report_id for x in r] == ["bad"]
 
 
-def test_rental_stream_publishes_one_version_per_batch(spark, sf001, tmp_path):
-    from millrace.operators.fulfilment import RentalState
+@pytest.mark.parametrize("compact_every", [10, 1])
+def test_rental_stream_equals_batches_in_turn_and_writes_changes_only(spark, odd, tmp_path, compact_every):
+    from millrace.operators.fulfilment import process_batch
+    from millrace.plans.rentals import load_state
     from millrace.sources.sinks import committed_children
     from millrace.streaming import rentals
-    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet")
-         for n in ("dvd", "rental", "rental_queue", "members", "membership", "rental_actions")}
-    initial = RentalState(t["dvd"], t["rental"], t["rental_queue"], t["members"], t["membership"])
-    actions = t["rental_actions"]
+    from tests.oracle import spark_rows
+    as_of, expected = "2024-12-31 12:00:00", load_state(spark, odd)
+    initial, actions = expected, spark.read.parquet(f"{odd}/rental_actions.parquet")
     cut = actions.agg(F.percentile_approx("action_id", 0.5)).first()[0]
-    landing, state, ckpt = (str(tmp_path / x) for x in ("landing", "state", "ckpt"))
-    _land(actions.where(F.col("action_id") <= cut), f"{landing}/a")
-    rentals.run_rental_actions_stream(spark, landing, actions.schema, initial, state, ckpt, as_of="2024-12-31 12:00:00")
-    _land(actions.where(F.col("action_id") > cut), f"{landing}/b")
-    rentals.run_rental_actions_stream(spark, landing, actions.schema, initial, state, ckpt, as_of="2024-12-31 12:00:00")
-    rentals.run_rental_actions_stream(spark, landing, actions.schema, initial, state, ckpt, as_of="2024-12-31 12:00:00")
-    versions = [n for n, _ in committed_children(spark, state, "version", "_COMMITTED")]
-    assert versions == [1, 2]
-    final = rentals.read_state(spark, state)
-    before = t["dvd"].agg(F.sum(F.col("on_hand") + F.col("on_rent") + F.col("lost"))).first()[0]
-    after = final["dvd"].agg(F.sum(F.col("on_hand") + F.col("on_rent") + F.col("lost"))).first()[0]
-    assert before == after
-    lost_ids = [r.record_id for r in final["lost_dvd_history"].orderBy("record_id").collect()]
-    assert lost_ids == list(range(1, len(lost_ids) + 1))
-    assert final["rental"].count() >= t["rental"].count()
+    landing, base, ckpt = (str(tmp_path / x) for x in ("landing", "state", "ckpt"))
+    lost, rejected = [], []
+    for name, part in (("a", F.col("action_id") <= cut), ("b", F.col("action_id") > cut)):
+        _land(actions.where(part), f"{landing}/{name}")
+        for _ in range(2):  # the second run finds nothing new
+            rentals.run_rental_actions_stream(spark, landing, actions.schema, initial, base, ckpt, as_of, compact_every=compact_every)
+        result = process_batch(expected, actions.where(part), as_of, len(lost) + 1)
+        expected = result.state
+        lost += spark_rows(result.lost_items)
+        rejected += spark_rows(result.validated.where(~F.col("valid")).drop("pair_rank"))
+    version, state, logs = rentals.read_state(spark, base, initial)
+    assert version == 2 and sorted(spark_rows(logs["lost_dvd_history"])) == sorted(lost)
+    assert len(rejected) == logs["rejected_actions"].count()
+    for table in ("dvd", "rental", "rental_queue"):
+        assert spark_rows(getattr(state, table)) == spark_rows(getattr(expected, table)), table
+    written = [path for _, path in committed_children(spark, f"{base}/changes", "version", "_COMMITTED")]
+    assert len(written) == 2
+    assert sum(spark.read.parquet(f"{path}/rental").count() for path in written) < 3 * actions.count() < initial.rental.count()
 
 
 def test_append_stream_takes_an_extract_in_mixed_part_files_over_restarts(spark, sf001, tmp_path):
