@@ -93,3 +93,26 @@ def most_at_once(intervals: DataFrame, group: str, start: str, end: str) -> Data
     carried = ranges.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
     top = F.min(F.struct((F.col("_top.less") - F.col("_before")).alias("less"), F.col("_top._at").alias("at")))
     return carried.groupBy(group).agg(top.alias("_top")).select(group, (-F.col("_top.less")).alias("peak"), F.col("_top.at").alias("peak_at"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for the nodes of ``links`` (columns ``a`` and ``b``); a component is named by its least node.
+
+    Each round links every node to the least one it knows of, first for its greater and then for its lesser
+    neighbours (Kiveris et al., 2014), so chains of any length shrink in a few rounds.  Only minima
+    are computed per node, never lists of neighbours.  Rounds are checkpointed.
+    """
+    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b")
+        edges = small.distinct().checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+        state = now

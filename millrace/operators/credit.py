@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.money import ratio_half_up
 from millrace.functions.text import camel_case
+from millrace.operators.common import assign_sequence_ids, connected_components
 
 WRAPPER = "millrace_report"
 CORRUPT = "_corrupt_record"
@@ -526,6 +527,35 @@ def feature_drift(parsed: DataFrame) -> DataFrame:
         "value", (F.col("value") - F.lag("value").over(before)).alias("value_change"))
 
 
+def borrower_timeline(parsed: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Every report with the person it is about, its place in time and what changed since the one before.
+
+    Reports that share a first and last name and the date of birth are about one person, also through other
+    reports, as names change.  Each name is linked to its first report only, so a common one makes no more links than
+    it has reports.  All reports are numbered in one order, in which the preceding one is found by its
+    number, so no person's reports have to fit in one task.
+    """
+    names = f"flatten(transform({_kids_sql('_borrowers', 'BorrowerName')}, n -> coalesce(n.Name, array())))"
+    rows = with_borrower(with_snapshot(parsed), as_of).select(
+        "file_path", "arrived_at", "risk_score", "total_balances", F.expr(iso_date_sql(f"get({_kids_sql('_borrowers', 'Birth')}, 0).date")).alias("born"),
+        F.expr(f"transform({names}, n -> struct(lower(trim(n.first)) AS first, lower(trim(n.last)) AS last))").alias("names")).checkpoint(eager=True)
+    named = (rows.where(F.col("born").isNotNull()).select("file_path", "born", F.inline("names"))
+             .where("first != '' AND last != ''").distinct())
+    key = ["born", "first", "last"]
+    links = named.join(named.groupBy(*key).agg(F.min("file_path").alias("b")), key).select(F.col("file_path").alias("a"), "b")
+    persons = connected_components(links).withColumnRenamed("node", "file_path")
+    known = rows.drop("born", "names").join(persons, "file_path", "left").withColumn("person_id", F.coalesce("component", "file_path"))
+    numbered = assign_sequence_ids(known.drop("component"), ["person_id", "arrived_at", "file_path"], 0, "_nth").checkpoint(eager=True)
+    first = numbered.groupBy("person_id").agg(F.min("_nth").alias("_first"))
+    previous = numbered.select((F.col("_nth") + 1).alias("_nth"), F.col("person_id").alias("_person"), F.col("risk_score").alias("_score"),
+                               F.col("total_balances").alias("_balance"))
+    same = F.col("_person") == F.col("person_id")
+    return numbered.join(first, "person_id").join(previous, "_nth", "left").select(
+        "file_path", "person_id", (F.col("_nth") - F.col("_first") + 1).cast("int").alias("report_no"), "arrived_at",
+        "risk_score", F.when(same, F.col("risk_score") - F.col("_score")).alias("score_change"),
+        "total_balances", F.when(same, F.col("total_balances") - F.col("_balance")).cast("decimal(19,2)").alias("balance_change"))
+
+
 # ------------------------------------------------- flattened columns by name
 
 def split_by_prefix(df: DataFrame, prefixes: list[str], sep: str = "_",

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.money import cents_to_currency, sum_cents
-from millrace.functions.timefns import epoch_millis_to_ts, epoch_seconds_to_ts, month_start
+from millrace.functions.timefns import epoch_millis_to_ts, epoch_seconds_to_ts, month_start, ntz_literal
+from millrace.operators.common import cut_into_ranges
 
 # Columns the sync connector adds; the mart leaves them out.
 CONNECTOR_COLUMNS = ("_fivetran_synced", "_fivetran_deleted", "_fivetran_id")
@@ -260,3 +261,53 @@ def invoice_coupon_fanout(invoices: DataFrame, discounts: DataFrame) -> DataFram
                     cents_to_currency(F.col("total")).alias("total"),
                     (cents_to_currency(F.col("total"), 28) * F.col("coupons")).cast("decimal(28,2)")
                     .alias("inflated_total")))
+
+
+def charges_in_base_currency(charges: DataFrame, invoices: DataFrame) -> DataFrame:
+    """All charges with the exchange rate last known when each was made, and their revenue at that rate.
+
+    A rate is known from the date of an invoice in its currency until the next one; of invoices with one date
+    the greatest id counts.  Charges before a currency's first invoice have no rate.  Case and blanks
+    around currency codes don't matter.
+
+    Charges and rates are laid out together by currency and time and cut into ranges, so the one currency of
+    most charges is spread over all tasks.  Only the last rate of each range is carried on to those after it.
+    """
+    code, rate = F.upper(F.trim("currency_code")).alias("_code"), F.col("exchange_rate")
+    known = invoices.where((rate > 0) & ~F.isnan(rate) & (rate != float("inf")))
+    rates = known.groupBy(code, epoch_seconds_to_ts(F.col("date")).alias("_at")).agg(F.max_by("exchange_rate", "id").alias("_rate"))
+    made = charges.select(code, F.col("charge_date").alias("_at"), F.struct(*charges.columns).alias("_charge"))
+    ranged = cut_into_ranges(made.unionByName(rates, allowMissingColumns=True), "_code", [F.col("_at"), F.col("_rate").isNull()])
+    in_range = Window.partitionBy("_code", "_range").orderBy("_at", F.col("_rate").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("_code").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_code", "_range").agg(F.max_by("_rate", F.when(F.col("_rate").isNotNull(), F.col("_at"))).alias("_last"))
+               .select("_code", "_range", F.last("_last", ignorenulls=True).over(before).alias("_carried")))
+    # One row per range and currency, whatever the number of charges.
+    latest = F.coalesce(F.last("_rate", ignorenulls=True).over(in_range), F.col("_carried"))
+    return (ranged.join(F.broadcast(carried), ["_code", "_range"], "left").withColumn("exchange_rate", latest)
+            .where(F.col("_charge").isNotNull())
+            .select("_charge.*", "exchange_rate", (F.col("_charge.revenue").cast("double") * F.col("exchange_rate")).alias("base_revenue")))
+
+
+def coupon_customer_value(invoices: DataFrame, discounts: DataFrame, charges: DataFrame, as_of: str = "2025-01-01 00:00:00",
+                          days: int = 90) -> DataFrame:
+    """Per coupon of customers' first invoices: how many came with it, what it cost and what they paid in ``days`` days.
+
+    Customers without a coupon are compared under a null coupon, those with several count under each.  Only
+    customers whose first invoice is at least ``days`` days older than ``as_of`` take part.  Revenue is that of all
+    charges in the first invoice's currency.  Charges are summed per customer before coupons multiply them.
+    """
+    span = F.expr(f"INTERVAL {days} DAYS")
+    first = (invoices.groupBy("customer_id").agg(F.min_by(F.struct("id", "currency_code", "date"), F.struct("date", "id")).alias("_i"))
+             .select("customer_id", "_i.id", "_i.currency_code", epoch_seconds_to_ts(F.col("_i.date")).alias("_start"))
+             .where(F.col("_start") + span <= ntz_literal(as_of)))
+    paid = (charges.select("customer_id", "currency_code", "charge_date", "revenue").join(first.drop("id"), ["customer_id", "currency_code"])
+            .where((F.col("charge_date") >= F.col("_start")) & (F.col("charge_date") < F.col("_start") + span))
+            .groupBy("customer_id").agg(F.sum("revenue").alias("revenue")))
+    coupons = (attach_coupons(first, discounts, ("entity_id", "amount")).groupBy("customer_id", "currency_code", F.col("_d_entity_id").alias("coupon"))
+               .agg(F.sum(F.col("_d_amount").cast("decimal(20,0)")).alias("cents")))
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)")
+    return (coupons.join(paid, "customer_id", "left").groupBy("coupon", "currency_code")
+            .agg(F.count(F.lit(1)).alias("customers"), (F.coalesce(F.sum("cents"), F.lit(0)) / 100).cast("decimal(22,2)").alias("discount"),
+                 revenue.alias("revenue"))
+            .withColumn("revenue_per_customer", F.col("revenue").cast("double") / F.col("customers")))

@@ -169,6 +169,11 @@ def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     return rf.field_inventory(spread(read_table(spark, root, "report_files")))
 
 
+def borrower_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Reports by the person they are about, with the change of risk score and debts since the one before."""
+    return cr.borrower_timeline(cr.accepted(_parsed(spark, root)))
+
+
 def payment_roll_rates(spark: SparkSession, root: str) -> DataFrame:
     """How accounts move between payment statuses from one month to the next."""
     return cr.payment_roll_rates(cr.accepted(_parsed(spark, root)))

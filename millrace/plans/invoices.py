@@ -31,6 +31,16 @@ def refresh_invoice_mart(spark: SparkSession, mart_base: str, batch: DataFrame,
     return write_version(merged, mart_base)
 
 
+def charges_in_base_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Every charge at the exchange rate last invoiced in its currency before it was made."""
+    return inv.charges_in_base_currency(read_table(spark, root, "charges"), read_table(spark, root, "invoice"))
+
+
+def coupon_customer_value(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """What customers won with each coupon paid in their first 90 days, beside those who came without."""
+    return inv.coupon_customer_value(*(read_table(spark, root, name) for name in ("invoice", "invoice_discount", "charges")), as_of)
+
+
 def invoice_discount_totals(spark: SparkSession, root: str) -> DataFrame:
     """Coupons counted and summed per invoice."""
     return inv.invoice_discount_totals(read_table(spark, root, "invoice"),
@@ -186,3 +196,31 @@ SELECT i.id, i.customer_id, d.coupons, d.discount,
          AS inflated_total
 FROM invoice i JOIN d ON d.invoice_id = i.id
 """
+
+CHARGES_IN_BASE_CURRENCY_SQL = """
+WITH r AS (
+  SELECT upper(trim(currency_code)) AS code, make_timestamp(date * 1000000) AS since, arg_max(exchange_rate, id) AS exchange_rate
+  FROM invoice WHERE exchange_rate > 0 AND isfinite(exchange_rate) GROUP BY 1, 2
+)
+SELECT c.*, r.exchange_rate, CAST(c.revenue AS DOUBLE) * r.exchange_rate AS base_revenue
+FROM charges c ASOF LEFT JOIN r ON upper(trim(c.currency_code)) = r.code AND c.charge_date >= r.since
+"""
+
+COUPON_CUSTOMER_VALUE_SQL = """
+WITH f AS (
+  SELECT customer_id, id, currency_code, make_timestamp(date * 1000000) AS since FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY date, id) AS nth FROM invoice) i
+  WHERE nth = 1 AND make_timestamp(date * 1000000) + INTERVAL 90 DAY <= TIMESTAMP '2025-01-01'
+), k AS (
+  SELECT f.customer_id, f.currency_code, f.since, d.entity_id AS coupon, SUM(d.amount) AS cents
+  FROM f LEFT JOIN invoice_discount d ON d.invoice_id = f.id AND d.entity_id IS NOT NULL AND d.entity_type = 'document_level_coupon'
+  GROUP BY ALL
+), v AS (
+  SELECT k.*, (SELECT SUM(revenue) FROM charges c WHERE c.customer_id = k.customer_id AND c.currency_code = k.currency_code
+               AND c.charge_date >= k.since AND c.charge_date < k.since + INTERVAL 90 DAY) AS revenue
+  FROM k
+)
+SELECT coupon, currency_code, COUNT(*) AS customers, CAST(COALESCE(SUM(cents), 0) / 100 AS DECIMAL(22,2)) AS discount,
+       CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(28,2)) AS revenue, COALESCE(SUM(revenue), 0)::DOUBLE / COUNT(*) AS revenue_per_customer
+FROM v GROUP BY 1, 2
+"""

@@ -18,3 +18,12 @@ def test_sequence_ids_are_consecutive_across_partitions(spark):
     out = assign_sequence_ids(df.repartition(5), ["key"], 100, "seq").collect()
     pairs = sorted((r.key, r.seq) for r in out)
     assert [s for _, s in pairs] == list(range(100, 5100))
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    from millrace.operators.common import connected_components
+    chain = [(i, i + 1) for i in range(100, 160)]
+    links = [*chain, *((200, i) for i in range(201, 230)), (300, 301), (301, 302), (302, 300), (5, 5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a int, b int")).collect()}
+    assert got == {i: i // 100 * 100 for i in (*range(100, 161), *range(200, 230), 300, 301, 302)}
+    assert connected_components(spark.createDataFrame([], "a int, b int")).count() == 0

@@ -310,6 +310,48 @@ def test_field_inventory_matches_a_plain_parser(spark, folder):
                    for field, f in want.items()}
 
 
+def _timeline(reports):
+    """Path to (person, number, changes) by comparing all pairs of ``(path, arrived, keys, score, balance)``."""
+    person = {path: path for path, *_ in reports}
+    for path, _, keys, *_ in reports:
+        for other, _, others, *_ in reports:
+            if keys & others and person[path] != person[other]:
+                low, high = sorted((person[path], person[other]))
+                person = {p: low if q == high else q for p, q in person.items()}
+    out, last = {}, {}
+    for path, _, _, *values in sorted(reports, key=lambda r: (r[1], r[0])):
+        n, old = last.get(person[path], (0, (None, None)))
+        out[path] = (person[path], n + 1, *(None if None in (a, b) else a - b for a, b in zip(values, old, strict=True)))
+        last[person[path]] = n + 1, values
+    return out
+
+
+def test_borrower_timeline_matches_a_plain_parser(spark, folder):
+    root, parsed = folder
+    reports = []
+    for path, _, arrived in _files(root):
+        if (doc := parsed[path]) is not None:
+            births = xo.path(doc, "TrueLinkCreditReportType", "Borrower", "Birth")
+            born = xo.iso(xo.attr(births[0], "date")) if births else None
+            names = {((xo.attr(n, "first") or "").lower(), (xo.attr(n, "last") or "").lower(), born)
+                     for n in xo.path(doc, "TrueLinkCreditReportType", "Borrower", "BorrowerName", "Name")}
+            reports.append((path, arrived, {n for n in names if all(n)}, xo.borrower(doc)["risk_score"], xo.snapshot(doc)["total_balances"]))
+    got = {r.file_path: (r.person_id, r.report_no, r.score_change, r.balance_change) for r in plans.borrower_timeline(spark, root).collect()}
+    assert got == _timeline(reports)
+
+
+def test_a_person_is_followed_over_changed_names(spark):
+    def report(names, born):  # made-up people
+        inner = "".join(f'<BorrowerName><Name first="{a}" last="{b}"/></BorrowerName>' for a, b in names)
+        return f'<TrueLinkCreditReportType><Borrower>{inner}<Birth date="{born}"/></Borrower></TrueLinkCreditReportType>'
+
+    files = _report_files(spark, report([("Ana", "Li")], "1980-01-01"), report([("ana", "li"), ("Ana", "Roe")], "1980-01-01"),
+                          report([("Ana", "ROE")], "1980-01-01"), report([("Ana", "Roe")], "1981-01-01"), report([("", "Li")], "1980-01-01"),
+                          report([("Ana", "Li")], "1980-02-30"), report([("Ana", "Roe"), ("Al", "Roe")], "1980-01-01"))
+    got = {r.file_path[3]: (r.person_id[3], r.report_no) for r in cr.borrower_timeline(cr.parse_reports(files)).collect()}
+    assert got == {"0": ("0", 1), "1": ("0", 2), "2": ("0", 3), "6": ("0", 4), "3": ("3", 1), "4": ("4", 1), "5": ("5", 1)}
+
+
 def test_payment_roll_rates_match_a_plain_parser(spark, folder):
     root, parsed = folder
     moves = {}

@@ -13,6 +13,8 @@ CASES = [
     (plans.invoice_charge_reconciliation, plans.INVOICE_CHARGE_RECONCILIATION_SQL),
     (plans.soft_deleted_in_mart, plans.SOFT_DELETED_IN_MART_SQL),
     (plans.invoice_coupon_fanout, plans.INVOICE_COUPON_FANOUT_SQL),
+    (plans.charges_in_base_currency, plans.CHARGES_IN_BASE_CURRENCY_SQL),
+    (plans.coupon_customer_value, plans.COUPON_CUSTOMER_VALUE_SQL),
 ]
 
 
@@ -42,3 +44,11 @@ def test_approx_customers_within_bounds(spark, data_root):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_exchange_rates_are_carried_over_ranges(spark, odd):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same(plans.charges_in_base_currency(spark, odd), duck_connection(odd), plans.CHARGES_IN_BASE_CURRENCY_SQL)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
