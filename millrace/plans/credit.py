@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import credit as cr
 from millrace.operators import report_fields as rf
+from millrace.operators.masking import masked_reports
+from millrace.session import scratch_path
 from millrace.sources.reports import sink_report_json
 from millrace.sources.tables import read_table, spread
 
@@ -169,6 +173,18 @@ def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     return rf.field_inventory(spread(read_table(spark, root, "report_files")))
 
 
+def masked_credit_reports(spark: SparkSession, root: str, key: bytes | None = None, path: str | None = None) -> DataFrame:
+    """Report files without personal details, written to a folder of their own that analysts may read.
+
+    Keep one secret ``key`` to get the same tokens in every delivery; by default each run draws a new
+    one, so its tokens can't be linked with those of other runs.  ``path`` must not exist yet; the default is a new folder below the shared one.
+    """
+    path = path or scratch_path(spark, "masked-reports")
+    files = spread(read_table(spark, root, "report_files"))
+    masked_reports(files, key or secrets.token_bytes(32)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def borrower_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Reports by the person they are about, with the change of risk score and debts since the one before."""
     return cr.borrower_timeline(cr.accepted(_parsed(spark, root)))
