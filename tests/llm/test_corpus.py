@@ -176,11 +176,14 @@ def test_benchmark_passages_that_items_share_weigh_the_same_in_parts(spark, monk
     assert sorted(parts.matches) == sorted(whole.matches)
 
 
-def test_toxicity_on_held_out_documents(spark, sf001):
-    docs, labels = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("documents", "labels"))
-    model = toxicity.train(docs, labels.where("doc_id % 4 != 0"))
-    scored = toxicity.with_toxicity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
-    assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored) >= 0.93 * len(scored)
+def test_toxicity_on_held_out_documents(spark, data_root):
+    """About one toxic label in eight is on a text without any toxic word, so not all can be found."""
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "toxic")
+    scored = (toxicity.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out")
+              .join(labels.where("toxic is not null"), "doc_id").select("predicted", "toxic").collect())
+    toxic, clean = ([r.predicted for r in scored if r.toxic == value] for value in (1, 0))
+    assert sum(toxic) >= 0.8 * len(toxic) > 0
+    assert sum(clean) <= 0.01 * len(clean)
 
 
 def test_katz_probabilities_add_up_to_one(spark):
