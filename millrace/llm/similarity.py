@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
@@ -192,7 +193,7 @@ def parity_bits(elements: np.ndarray) -> np.ndarray:
 
 
 def _identified(docs: DataFrame, k: int, doc_id: str, text: str) -> DataFrame:
-    """``doc, text, size, node``: number of shingles and hash of the whole set of each document."""
+    """``doc, size, node``: number of shingles and hash of the whole set of each document."""
     kind = StructType([StructField("size", LongType()), StructField("node", LongType())])
 
     @F.arrow_udf(kind)
@@ -205,8 +206,8 @@ def _identified(docs: DataFrame, k: int, doc_id: str, text: str) -> DataFrame:
             nodes.append(sets.identity().view(np.int64))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes))], ["size", "node"])
 
-    return (docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text"))
-            .withColumn("_set", identify("text")).select("doc", "text", "_set.size", "_set.node"))
+    return (docs.select(F.col(doc_id).alias("doc"), identify(F.col(text).cast("string")).alias("_set"))
+            .select("doc", "_set.size", "_set.node"))
 
 
 class SharedGroups:
@@ -305,25 +306,46 @@ def _shared_signatures(docs: DataFrame, k: int, threshold: Threshold, text: str)
             .repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(shared, schema + ", partner bigint"))
 
 
-def _likely_in(df: DataFrame, column: str, wanted: DataFrame, bits: int = 1 << 24) -> DataFrame:
-    """Drop most rows whose ``column`` has no match in ``wanted``, before a join shuffles them.
+MARKS = 1 << 24  # bits of a table that tells which hashes are wanted: 2 MB, whatever their number
 
-    The values' hashes are marked in a bitmap of fixed size (2 MB), whatever their number;
-    no match is ever dropped, and the join removes the rest.
-    """
-    place = F.pmod(F.xxhash64(column), F.lit(bits))
-    marks = (wanted.select(place.alias("at")).groupBy(F.floor(F.col("at") / 8).alias("byte"))
+
+def _marked(hashes: DataFrame) -> Broadcast:
+    """A table of bits in which the last bits of each hash in the only column of ``hashes`` are marked."""
+    place = F.col(hashes.columns[0]).bitwiseAND(F.lit(MARKS - 1))
+    marks = (hashes.select(place.alias("at")).groupBy(F.floor(F.col("at") / 8).alias("byte"))
              .agg(F.bit_or(F.expr("shiftleft(1, int(at % 8))")).alias("mark")).toArrow())
-    table = np.zeros(bits // 8, np.uint8)
+    table = np.zeros(MARKS // 8, np.uint8)
     table[marks["byte"].to_numpy()] = marks["mark"].to_numpy()
-    shared = df.sparkSession.sparkContext.broadcast(table)
+    return hashes.sparkSession.sparkContext.broadcast(table)
 
-    @F.arrow_udf(BooleanType())
-    def marked(at: pa.Array) -> pa.Array:
-        at = at.to_numpy()
-        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
 
-    return df.where(marked(place))
+def _maybe_in(marks: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    """False only for hashes that were not marked; joins with the wanted ones then move few rows in vain."""
+    at = hashes & (MARKS - 1)
+    return (marks.value[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
+def _texts_of(docs: DataFrame, k: int, nodes: DataFrame, text: str) -> DataFrame:
+    """``node, text``: one text for each set in ``nodes``.
+
+    Ids may repeat or be null, so texts are told apart by their sets, which are hashed again in the
+    same pass that picks the texts.
+    """
+    marks = _marked(nodes)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()  # equal sets need one text per task
+        for batch in batches:
+            data, offsets = utf8(batch.column(0))
+            for a, b in slices(offsets):
+                node = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1], k).identity().view(np.int64)
+                node, at = np.unique(node, return_index=True)
+                new = [i for i in np.flatnonzero(_maybe_in(marks, node)).tolist() if int(node[i]) not in given]
+                given.update(node[new].tolist())
+                yield pa.RecordBatch.from_arrays([pa.array(node[new]), batch.column(0).take(pa.array(a + at[new], pa.int64()))], names=["node", "text"])
+
+    return (docs.select(F.col(text).cast("string").alias("text")).mapInArrow(find, "node bigint, text string")
+            .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, k: int, threshold: Threshold) -> DataFrame:
@@ -390,7 +412,13 @@ def _beside_centre(compared: DataFrame, threshold: Threshold) -> DataFrame:
     traits = compared.select("node", "linked", "n_any", "size", *(F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES)),
                              F.posexplode("traits").alias("at", "trait"))
     several = traits.groupBy("trait").count().where("count > 1")
-    traits = _likely_in(traits, "trait", several)
+    marks = _marked(several.select("trait"))
+
+    @F.arrow_udf(BooleanType())
+    def shared(trait: pa.Array) -> pa.Array:
+        return pa.array(_maybe_in(marks, trait.to_numpy()))
+
+    traits = traits.where(shared("trait"))
     lone, members = traits.where("linked = 0").alias("a"), traits.where("at < n_any").alias("b")
     most = F.expr(f"{threshold.under - threshold.over} * (a.size + b.size) div {threshold.under + threshold.over}")
     apart = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES)), F.lit(0))
@@ -430,8 +458,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
     words has one shingle of them all; null, empty and blank texts have none and link with
     nothing.  Rows that repeat an id are documents of their own.
     """
-    documents = _identified(docs, k, doc_id, text)
-    table = documents.select("doc", "size", "node").checkpoint()
+    table = _identified(docs, k, doc_id, text).checkpoint()
     shared = _shared_signatures(docs, k, threshold, text).checkpoint()
     members = shared.where("partner IS NULL").select("signature", "node")
     sizes = members.groupBy("signature").count()  # at least 3
@@ -444,9 +471,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: Threshold = Thresh
              .groupBy("centre", "node").agg(F.max("others").alias("others")).checkpoint())
 
     involved = pairs.select("node").union(pairs.select("centre")).distinct().checkpoint()
-    # Ids may repeat or be null, so texts are told apart by their sets; equal sets need one text.
-    texts = (_likely_in(documents.select("node", "text"), "node", involved).join(involved, "node", "left_semi")
-             .dropDuplicates(["node"]).checkpoint())
+    texts = _texts_of(docs, k, involved, text).checkpoint()
     compared = _compared(pairs, texts, k, threshold).checkpoint()
     beside = _compared(_beside_centre(compared, threshold).withColumn("others", F.lit(False)), texts, k, threshold)
     links = (compared.select("centre", "node", "linked").union(beside.select("centre", "node", "linked"))
