@@ -1,4 +1,5 @@
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,23 @@ def test_queue_split_keeps_rows_whole(spark, sf001):
     usable, flagged = rt.usable_queue(q, m, d)
     assert usable.count() + flagged.count() == q.count()
     assert usable.where(F.col("dvd_id").isNull()).count() == 0
+
+
+def test_released_shuffles_leave_results_and_settings_as_they_were(spark):
+    from millrace.session import released_shuffles
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = tracker.getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    old = shuffle_files()
+    with released_shuffles(spark):
+        counted = spark.range(1000).repartition(3, "id").checkpoint()
+    deadline = time.monotonic() + 20
+    while shuffle_files() - old and time.monotonic() < deadline:  # they are deleted in the background
+        time.sleep(0.1)
+    assert not shuffle_files() - old
+    assert counted.count() == 1000 and spark.conf.get(name, None) == before
