@@ -11,7 +11,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 from millrace.operators.credit import CORRUPT, XML_OPTIONS, report_id, wrapped_report
 
 BLANK = " \t\r\n"
-FIELD = "path string, occurrences bigint, filled bigint, siblings bigint"
+FIELD = "path: string, occurrences: bigint, filled: bigint, siblings: bigint"
 
 
 def fields_of(document: str) -> dict[str, list[int]]:
@@ -68,16 +67,9 @@ def fields_of(document: str) -> dict[str, list[int]]:
 
 def report_fields(files: DataFrame) -> DataFrame:
     """``file_path, arrived_at, path, occurrences, filled, siblings``: every path of every parsing file."""
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, path, *counts) for i, document in enumerate(batch.column(2)) for path, counts in fields_of(document.as_py()).items()]
-            file, *columns = zip(*rows, strict=True) if rows else [()] * 5
-            keys = [batch.column(c).take(pa.array(file, pa.int64())) for c in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                                             names=["file_path", "arrived_at", "path", "occurrences", "filled", "siblings"])
-
-    documents = files.select("file_path", "arrived_at", wrapped_report(F.col("content")).alias("document"))
-    return documents.mapInArrow(walk, f"file_path string, arrived_at timestamp_ntz, {FIELD}")
+    # Not by Arrow: its batches hold thousands of documents, whose fields take gigabytes together.
+    walk = F.udf(lambda document: [(path, *counts) for path, counts in fields_of(document).items()], f"array<struct<{FIELD}>>", useArrow=False)
+    return files.select("file_path", "arrived_at", F.inline(walk(wrapped_report(F.col("content")))))
 
 
 def field_inventory(files: DataFrame) -> DataFrame:
