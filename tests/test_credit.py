@@ -426,3 +426,17 @@ def test_reports_read_from_a_folder_and_written_as_json(spark, tmp_path):
     assert [(x["report_id"], x["total_accounts"], x["open_account_pct"]) for x in lines] == [("rpt 1+a", 2, 0.5)]
     assert "risk_score" in lines[0] and lines[0]["risk_score"] is None
     assert [r.report_id for r in spark.read.parquet(rej).collect()] == ["rpt-2.XML"]
+
+
+def test_documents_are_walked_few_at_a_time(spark):
+    from pyspark.sql import functions as F
+
+    from millrace.operators import report_fields as rf
+    # Made-up report files for the test.
+    files = (spark.range(1000).select(F.concat(F.col("id").cast("string"), F.lit(".xml")).alias("file_path"),
+                                      F.lit('<A x="1"><B>2</B><B/></A>').alias("content"), F.lit(None).cast("timestamp_ntz").alias("arrived_at")))
+    fields = rf.report_fields(files)
+    assert {r.path: (r.occurrences, r.filled, r.siblings) for r in fields.where("file_path = '7.xml'").collect()} == {
+        "A": (1, 0, 1), "A/@x": (1, 1, 1), "A/B": (2, 1, 2)}
+    plan = fields._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan  # a hundred rows at a time, not ten thousand
