@@ -9,14 +9,22 @@ from pyspark.sql.types import StructType
 
 # Files are read however late they arrive; by default Spark skips those a week older than the newest.
 ANY_AGE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+BATCH_BYTES = 1 << 30
+
+
+def batch_limit(max_files: int | None) -> dict[str, str]:
+    """How much a micro-batch takes: ``max_files`` files, or else up to a gigabyte.
+
+    Each micro-batch has a fixed cost.  Limited by size, their number follows the amount of
+    data and not the number of files that it is split into.
+    """
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet",
                 max_files: int | None = None, **options: str) -> DataFrame:
     """New files anywhere under ``landing`` as a stream, oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema).options(**ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.format(fmt).schema(schema).options(**ANY_AGE, **batch_limit(max_files))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(landing)

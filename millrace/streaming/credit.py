@@ -15,14 +15,12 @@ from millrace.functions.timefns import instant_to_utc_wall
 from millrace.operators import credit as cr
 from millrace.sources.reports import decoded_path
 from millrace.sources.sinks import read_batches, write_batch_once
-from millrace.streaming.common import ANY_AGE, run
+from millrace.streaming.common import ANY_AGE, batch_limit, run
 
 
 def report_file_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    reader = (spark.readStream.format("text").option("wholetext", "true").options(**ANY_AGE))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    files = reader.load(landing)
+    files = (spark.readStream.format("text").option("wholetext", "true").options(**ANY_AGE, **batch_limit(max_files))
+             .load(landing))
     return files.select(decoded_path(F.col("_metadata.file_path")).alias("file_path"),
                         F.col("value").alias("content"),
                         instant_to_utc_wall(F.col("_metadata.file_modification_time")).alias("arrived_at"))

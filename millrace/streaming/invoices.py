@@ -17,7 +17,7 @@ from millrace.streaming.common import file_stream, run
 
 
 def run_invoice_mart_stream(spark: SparkSession, landing: str, schema: StructType, discounts: DataFrame,
-                            log_path: str, checkpoint: str, max_files: int | None = 1):
+                            log_path: str, checkpoint: str, max_files: int | None = None):
     invoices = file_stream(spark, landing, schema, max_files=max_files)
     rows = inv.versioned_invoices(invoices, discounts)
     query = (rows.writeStream.format("parquet").option("path", log_path)
