@@ -159,3 +159,18 @@ def test_late_report_with_an_old_file_time_is_read(spark, tmp_path):
             os.utime(landing / "late.xml", (1_600_000_000, 1_600_000_000))
         credit.run_credit_report_stream(spark, str(landing), feats, rejects, ckpt)
     assert sorted(r.report_id for r in credit.read_features(spark, feats).collect()) == ["first", "late"]
+
+
+def test_number_of_batches_does_not_follow_the_number_of_files(spark, sf001, tmp_path):
+    charges = spark.read.parquet(f"{sf001}/charges.parquet")
+    landing, updates, ckpt = (str(tmp_path / x) for x in ("landing", "updates", "ckpt"))
+    charges.repartition(12).write.parquet(landing)
+    revenue.run_daily_revenue_stream(spark, landing, charges.schema, updates, ckpt)
+    reports, feats, rejects, progress = (tmp_path / x for x in ("reports", "features", "rejects", "progress"))
+    reports.mkdir()
+    for i in range(30):  # made-up report files for the test
+        (reports / f"{i}.xml").write_text(f'<Snapshot TotalAccounts="{i}"/>', encoding="utf-8")
+    credit.run_credit_report_stream(spark, str(reports), str(feats), str(rejects), str(progress))
+    assert [p.name for p in (tmp_path / "ckpt" / "commits").glob("[0-9]*")] == ["0"]
+    assert [p.name for p in (progress / "commits").glob("[0-9]*")] == ["0"]
+    assert credit.read_features(spark, str(feats)).count() == 30
