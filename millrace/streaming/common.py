@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -30,10 +30,24 @@ def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str
     return reader.load(landing)
 
 
-def run(query: StreamingQuery, available_now: bool = True) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain its input, surfacing failures."""
-    if available_now:
+def run(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start an ``availableNow`` query and wait for it to drain its input, surfacing failures.
+
+    Spark looks up the files of a micro-batch in one task per file, up to ten thousand, and reads at most 32 of them
+    in a task.  For many small files most of the time would go into starting tasks, so here a few
+    tasks per core share the lookups and a task reads up to 512 files.
+    """
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+                "spark.sql.files.openCostInBytes": str(1 << 18)}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
     return query

@@ -34,9 +34,8 @@ def run_credit_report_stream(spark: SparkSession, landing: str, features: str, r
         write_batch_once(cr.rejects(parsed), rejects, batch_id)
         parsed.unpersist()
 
-    query = (report_file_stream(spark, landing, max_files).writeStream.foreachBatch(each)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query)
+    return run(spark, report_file_stream(spark, landing, max_files).writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint))
 
 
 def read_features(spark: SparkSession, features: str) -> DataFrame:

@@ -28,6 +28,5 @@ def run_incremental_append_stream(spark: SparkSession, landing: str, schema: Str
             new = new.join(known.select("id"), "id", "left_anti")
         target.append_batch(inc.normalize_for_load(new.select(*target.base.columns)), batch_id)
 
-    query = (file_stream(spark, landing, schema, max_files=max_files).writeStream.foreachBatch(each)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query)
+    return run(spark, file_stream(spark, landing, schema, max_files=max_files).writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint))

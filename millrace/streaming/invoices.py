@@ -20,9 +20,8 @@ def run_invoice_mart_stream(spark: SparkSession, landing: str, schema: StructTyp
                             log_path: str, checkpoint: str, max_files: int | None = None):
     invoices = file_stream(spark, landing, schema, max_files=max_files)
     rows = inv.versioned_invoices(invoices, discounts)
-    query = (rows.writeStream.format("parquet").option("path", log_path)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query)
+    return run(spark, rows.writeStream.format("parquet").option("path", log_path)
+             .option("checkpointLocation", checkpoint))
 
 
 def read_invoice_mart(spark: SparkSession, log_path: str) -> DataFrame:

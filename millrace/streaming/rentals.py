@@ -71,6 +71,5 @@ def run_rental_actions_stream(spark: SparkSession, landing: str, schema: StructT
             _, state, _ = read_state(spark, state_base, initial)
             write_tables_version({"dvd": state.dvd, "rental": state.rental, "rental_queue": state.rental_queue}, f"{state_base}/whole", batch_id + 1)
 
-    query = (file_stream(spark, landing, schema, max_files=max_files).writeStream.foreachBatch(each)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query)
+    return run(spark, file_stream(spark, landing, schema, max_files=max_files).writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint))

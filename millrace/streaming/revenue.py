@@ -29,9 +29,8 @@ def run_daily_revenue_stream(spark: SparkSession, landing: str, schema: StructTy
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), updates, batch_id)
 
-    query = (daily.writeStream.outputMode("update").foreachBatch(store)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query)
+    return run(spark, daily.writeStream.outputMode("update").foreachBatch(store)
+             .option("checkpointLocation", checkpoint))
 
 
 def read_daily_revenue(spark: SparkSession, updates: str) -> DataFrame:

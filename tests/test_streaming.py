@@ -174,3 +174,18 @@ def test_number_of_batches_does_not_follow_the_number_of_files(spark, sf001, tmp
     assert [p.name for p in (tmp_path / "ckpt" / "commits").glob("[0-9]*")] == ["0"]
     assert [p.name for p in (progress / "commits").glob("[0-9]*")] == ["0"]
     assert credit.read_features(spark, str(feats)).count() == 30
+
+
+def test_many_small_report_files_share_tasks(spark, tmp_path):
+    reports, feats, rejects, progress = (tmp_path / x for x in ("reports", "features", "rejects", "progress"))
+    reports.mkdir()
+    for i in range(200):  # made-up report files for the test, of which every tenth is cut off
+        (reports / f"{i}.xml").write_text(f'<Snapshot TotalAccounts="{i}"' + ("/>" if i % 10 else ""), encoding="utf-8")
+    settings = [spark.conf.get(c) for c in ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes")]
+    query = credit.run_credit_report_stream(spark, str(reports), str(feats), str(rejects), str(progress))
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert credit.read_features(spark, str(feats)).agg(F.count("total_accounts"), F.sum("total_accounts")).first() == (180, 19900 - 1900)
+    assert sorted(int(r.report_id) for r in credit.read_rejects(spark, str(rejects)).collect()) == list(range(0, 200, 10))
+    assert settings == [spark.conf.get(c) for c in ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes")]
