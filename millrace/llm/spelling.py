@@ -5,6 +5,9 @@ disjoint chunks; one edit leaves one of them as it is, and half of the other.  W
 is the word's key, one for each quarter that the edit may hit.  A word of the same length or
 one letter longer contributes its grams at the places where these chunks can lie, at most one
 letter further on.  Equal keys are candidates, and the join itself verifies them.
+
+All joins are sort-merge joins: a vocabulary is small on disk but, with several keys for each word,
+takes a hundred times as much in memory, which Spark would otherwise broadcast through its driver.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select("word", F.inline(_keys(length, 0)))
     grams = words.select(F.col("word"), F.explode(F.concat(_keys(length, 0), _keys(length - 1, 1))).alias("key")) \
         .select(F.col("word").alias("near"), "key.*")
-    pairs = chunks.join(grams, ["length", "quarter", "rest"]).where(
+    pairs = chunks.join(grams.hint("merge"), ["length", "quarter", "rest"]).where(
         ((F.length("near") > F.length("word")) | (F.col("near") > F.col("word"))) & (F.levenshtein("word", "near", 1) == 1))
     return pairs.select("word", "near").distinct()  # a letter put into a run of itself can count for two quarters
 
@@ -76,10 +79,10 @@ def spelling_variants(words: DataFrame, min_chars: int = 5, min_count: int = 3,
                    .where(F.col("n") >= min_count), "words")
     pairs = near_words(known)
     both = pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
-    best = (both.join(known.withColumnRenamed("word", "near").withColumnRenamed("n", "near_n"), "near")
+    best = (both.join(known.withColumnRenamed("word", "near").withColumnRenamed("n", "near_n").hint("merge"), "near")
             .groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best")))
     enough = -F.col("best.col1") >= ratio * F.col("n")
-    judged = stored(known.join(best, "word", "left").select(
+    judged = stored(known.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(enough, F.col("best.near")).alias("form"), F.when(enough, -F.col("best.col1")).alias("form_n")), "forms")
 
@@ -88,6 +91,6 @@ def spelling_variants(words: DataFrame, min_chars: int = 5, min_count: int = 3,
     longest = math.log(max(1, most / min_count), ratio)  # each step has ratio times the occurrences
     for step in range(math.ceil(math.log2(max(1, longest)))):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), f"roots{step}")
-    return (judged.join(roots, "word", "left")
+        roots = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), f"roots{step}")
+    return (judged.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

@@ -59,3 +59,11 @@ def test_words_of_texts(spark):
 
 def test_empty_table(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_no_vocabulary_goes_through_the_driver(spark):
+    words = spark.createDataFrame([("apple",)] * 9 + [("aple",), ("applle",)] * 3, "word string")
+    for df in (spelling.near_words(words.distinct()), spelling.spelling_variants(words, 4)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
