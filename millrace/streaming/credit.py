@@ -29,10 +29,10 @@ def report_file_stream(spark: SparkSession, landing: str, max_files: int | None
 def run_credit_report_stream(spark: SparkSession, landing: str, features: str, rejects: str,
                              checkpoint: str, as_of: str = "2025-01-01", max_files: int | None = None):
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = cr.parse_reports(batch).persist()
-        write_batch_once(cr.credit_features(parsed, as_of), features, batch_id)
-        write_batch_once(cr.rejects(parsed), rejects, batch_id)
-        parsed.unpersist()
+        judged = cr.features_and_rejects(cr.parse_reports(batch), as_of).persist()
+        write_batch_once(judged.where(F.col("reason").isNull()).drop("reason"), features, batch_id)
+        write_batch_once(judged.where(F.col("reason").isNotNull()).select("file_path", "report_id", "reason"), rejects, batch_id)
+        judged.unpersist()
 
     return run(spark, report_file_stream(spark, landing, max_files).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint))
