@@ -57,7 +57,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
     texts and those with fewer words have no spans.
 
     Units around a short run with up to ``FREQUENT`` places are compared in one task.  For others partial minima
-    are joined back, which can be split, so a passage found everywhere is never gathered.
+    are joined back, once for all equal stretches of a document, so a passage found everywhere is never gathered.
     """
     source = docs.select((F.col(doc_id) if rank is None else rank).alias("rank"), F.col(doc_id).alias("doc"),
                          F.col(text).cast("string").alias("text"))
@@ -113,16 +113,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, rank: Column | None
              .mapInArrow(units, f"rank {kinds['rank']}, doc {kinds['doc']}, run bigint, frequent boolean, "
                                 "starts array<bigint>, ends array<bigint>, units array<bigint>"))
 
-    def single(groups: DataFrame) -> DataFrame:
-        zipped = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col("units").alias("unit"))
+    def single(groups: DataFrame, last: str = "unit") -> DataFrame:
+        zipped = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col(f"{last}s").alias(last))
         return groups.select("rank", "doc", "run", F.element_at("starts", 1).alias("group"), F.inline(zipped))
 
     place = F.struct("rank", "doc", "start", "end")
     rare = single(found.where("not frequent").repartition("run"))
     first = F.first(place).over(Window.partitionBy("run", "unit").orderBy("rank", "doc", "start"))
-    common = single(found.where("frequent"))
-    firsts = common.groupBy("unit").agg(F.min(place).alias("kept"))
-    matched = rare.withColumn("kept", first).unionByName(common.join(firsts, "unit"))
+    # Copies of a text, and lines repeated within one, have the same units around a short run: a list of units is
+    # looked up once for all of them, and a document takes up what was found once for all places of the list.
+    common = (found.where("frequent").groupBy("rank", "doc", "run", "units")
+              .agg(F.collect_set(F.struct("starts", "ends")).alias("at")))
+    firsts = (single(common.select("*", F.inline("at"))).groupBy("unit").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").drop("n"))
+    # The filter is always true; it keeps this plan equal to the others, so that Spark finds the units only once.
+    lists = (common.where(F.size("at") > 0).select("units").distinct().select("units", F.posexplode("units").alias("i", "unit")).join(firsts, "unit")
+             .groupBy("units").agg(F.map_from_entries(F.collect_list(F.struct("i", "kept"))).alias("firsts")))
+    again = (common.join(lists, "units").withColumn("kepts", F.transform("units", lambda _, i: F.col("firsts")[i]))
+             .select("rank", "doc", "run", "kepts", F.inline("at")))
+    matched = (rare.withColumn("kept", first).drop("unit")
+               .unionByName(single(again, "kept").where("kept IS NOT NULL")))
     # Units around one short run overlap, so what is found of them is one stretch.
     repeats = (matched.where(~(F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("start") < F.col("kept.end"))))
                .groupBy("doc", "run", "group").agg(F.min(F.struct("start", "kept")).alias("head"), F.max("end").alias("end"))

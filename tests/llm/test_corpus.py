@@ -121,6 +121,26 @@ def test_repeated_passages_equal_a_search_for_every_run(spark, monkeypatch, min_
     assert sorted(map(list, found)) == want and len(want) > 20
 
 
+def joined_rows(df, key):
+    """Rows that each join of ``df`` on columns named like ``key`` made; ``df`` has been collected."""
+    def nodes(plan):
+        yield plan
+        inner = {"AdaptiveSparkPlanExec": "executedPlan"}.get(kind := plan.getClass().getSimpleName(), "plan" if "QueryStage" in kind else None)
+        for child in [getattr(plan, inner)()] if inner else [plan.children().apply(i) for i in range(plan.children().size())]:
+            yield from nodes(child)
+    return [n.metrics().apply("numOutputRows").value() for n in nodes(df._jdf.queryExecution().executedPlan())
+            if "Join" in n.getClass().getSimpleName() and key in n.leftKeys().toString()]
+
+
+def test_lines_repeated_everywhere_are_looked_up_once_a_document(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 4)
+    docs = table(spark, ["la " * 300] * 20)
+    spans = passages.repeated_passages(docs)
+    assert sorted((r.doc_id, r.start, r.kept_doc_id) for r in spans.collect()) == [(0, 150, 0), *((i, 0, 0) for i in range(1, 20))]
+    rows = joined_rows(spans, "unit")
+    assert rows and max(rows) <= 20 * 2  # not one for each of the 251 places in each text
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
     docs = table(spark, ["a <|endoftext|> b", None, prose(3000), "  \n\n é"])
